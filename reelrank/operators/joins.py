@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be shipped whole to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def maybe_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` as is.
+
+    Pass ``rows`` when the count is already known; otherwise it is counted.
+    Above the limit the join stays a shuffle join, which adaptive execution
+    splits when a key is skewed.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df

@@ -8,11 +8,15 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 TABLES = ("film_catalog", "rating_import", "rating_rows", "rating_log", "search_log", "accounts", "logins",
           "people", "trailers", "item_factors", "user_factors")
 
