@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import ensure_checkpoint_dir
+
 SCORE_DECIMALS = 6
 
 
@@ -62,3 +64,29 @@ def first_per_key(df: DataFrame, keys: Sequence[str] | str, sort_key: Sequence[C
     packed = F.struct(*parts, *[F.col(c) for c in payload]).alias("_best")
     best = df.select(*keys, packed).groupBy(*keys).agg(F.min("_best").alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+
+
+def rank_within_groups(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rank",
+                       partitions: int | None = None) -> DataFrame:
+    """Full ``row_number`` of every row within its key, safe for keys holding a large share of rows.
+
+    A plain window partitioned by the key sorts each key's rows on one task.
+    Here rows are range-partitioned on (key, order) so a hot key spreads over
+    several partitions; each (partition, key) piece is numbered locally, and a
+    small table of piece sizes gives each piece its offset within the key.
+    Range boundaries come from sampling, so the numbered pieces are
+    checkpointed (reliably, to the shared checkpoint folder) before they are
+    read twice.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    spread = df.repartitionByRange(n, F.col(key), *order).withColumn("_piece", F.spark_partition_id())
+    local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", key).orderBy(*order)))
+    local = local.checkpoint(eager=True)
+    sizes = local.groupBy("_piece", key).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_piece", key, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_piece", key])
+            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_piece", "_local", "_offset"))

@@ -74,6 +74,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
