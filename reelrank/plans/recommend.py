@@ -24,10 +24,15 @@ def known_vectors(rows: DataFrame, user_factors: DataFrame) -> DataFrame:
 
 
 def folded_vectors(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                   reg: float = FOLD_IN_REG, weighted: bool = False) -> DataFrame:
-    """Folded-in factors of rating users the model does not know: (user_id, features, n_used)."""
+                   reg: float = FOLD_IN_REG, weighted: bool = False, users: DataFrame | None = None) -> DataFrame:
+    """Folded-in factors of rating users the model does not know: (user_id, features, n_used).
+
+    ``users`` (user_id) restricts the fold-in to those users.
+    """
     new_users = rows.select("user_id").distinct().join(
         user_factors.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    if users is not None:
+        new_users = new_users.join(users.select("user_id").distinct(), "user_id", "left_semi")
     ratings = (rt.dedup_rating_rows(rows).filter(F.col("rating").isNotNull())
                .select("user_id", "item_id", "rating").join(new_users, "user_id", "left_semi"))
     return fx.fold_in(ratings, item_factors, reg=reg, weighted=weighted)
@@ -39,14 +44,18 @@ def recommend_for(rows: DataFrame, vectors: DataFrame, item_factors: DataFrame,
     return fx.recommend(vectors, fx.candidate_items(rows, item_factors), exclude, k)
 
 
-def recommend_rows(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_N) -> DataFrame:
+def recommend_rows(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_N,
+                   users: DataFrame | None = None) -> DataFrame:
     """Recommendations for every rating user: stored factors when known, else folded in.
 
     One scoring pass over the union of both vector sets; ``source`` says which.
+    ``users`` (user_id) restricts the work to those users.
     """
     known = known_vectors(rows, user_factors).withColumn("source", F.lit("known"))
-    new = folded_vectors(rows, user_factors, item_factors).select("user_id", "features",
-                                                                  F.lit("new").alias("source"))
+    if users is not None:
+        known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    new = folded_vectors(rows, user_factors, item_factors, users=users).select(
+        "user_id", "features", F.lit("new").alias("source"))
     vectors = known.unionByName(new)
     recs = recommend_for(rows, vectors.select("user_id", "features"), item_factors, k)
     return recs.join(vectors.select("user_id", "source"), "user_id").select(

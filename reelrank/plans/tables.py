@@ -210,7 +210,7 @@ SELECT seq, ts, user_id, CAST(trim(item_id) AS BIGINT) AS item_id, op, rating
 FROM ({_CHECKED_CHANGES}) WHERE reason IS NULL
 """
 
-_DETAILS = """
+DETAILS_SQL = """
 SELECT * EXCLUDE (rn), coalesce(nullif(title, ''), nullif(original_title, '')) AS display_title FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY vote_count DESC NULLS LAST, popularity DESC NULLS LAST) AS rn
   FROM film_catalog) WHERE rn = 1
@@ -240,7 +240,7 @@ UNION ALL SELECT row_id, user_id, item_id, rating, created_at, updated_at FROM c
 
 ENRICHED_RATINGS_SQL = f"""
 SELECT m.user_id, m.item_id, m.rating, d.title, d.poster_path AS image, m.created_at, m.updated_at
-FROM ({MERGED_RATINGS_SQL}) m LEFT JOIN ({_DETAILS}) d ON d.id = m.item_id
+FROM ({MERGED_RATINGS_SQL}) m LEFT JOIN ({DETAILS_SQL}) d ON d.id = m.item_id
 """
 
 RATED_LIST_PAGES_SQL = f"""
@@ -251,9 +251,9 @@ SELECT user_id, item_id, position, CAST(ceil(position / 4) AS INT) AS page, CAST
        rating, title FROM r
 """
 
-ITEM_DETAILS_LOOKUP_SQL = f"""
+ITEMDETAILS_SQL_LOOKUP_SQL = f"""
 SELECT i.item_id, d.id IS NOT NULL AS found, d.display_title AS title, d.poster_path, d.overview, d.release_date
-FROM (SELECT DISTINCT item_id FROM ({_ACCEPTED})) i LEFT JOIN ({_DETAILS}) d ON d.id = i.item_id
+FROM (SELECT DISTINCT item_id FROM ({_ACCEPTED})) i LEFT JOIN ({DETAILS_SQL}) d ON d.id = i.item_id
 """
 
 SEARCH_HISTORY_SQL = f"""
@@ -272,7 +272,7 @@ SELECT f.user_key, f.hit_id, f.search_type,
        CASE WHEN f.search_type = 'movie' THEN m.poster_path ELSE p.profile_path END AS image,
        f.created_at, f.added_seq
 FROM firsts f
-LEFT JOIN ({_DETAILS}) m ON m.id = f.hit_id AND f.search_type = 'movie'
+LEFT JOIN ({DETAILS_SQL}) m ON m.id = f.hit_id AND f.search_type = 'movie'
 LEFT JOIN people p ON p.person_id = f.hit_id AND f.search_type = 'person'
 """
 
