@@ -18,10 +18,13 @@ RATING_OPS = ("rate", "delete")
 PAIR = ["user_id", "item_id"]
 
 
-def rating_change_checks(log: DataFrame, lo: float = 0.0, hi: float = 5.0, step: float = 0.5) -> DataFrame:
-    """Distinct changes with ``reason`` (null when the change can be applied) and ``item`` (parsed id).
+def rating_change_checks(log: DataFrame, lo: float = 0.0, hi: float = 5.0, step: float = 0.5,
+                         distinct: bool = True) -> DataFrame:
+    """Changes with ``reason`` (null when the change can be applied) and ``item`` (parsed id).
 
     Checks in order: bad_op, bad_item_id, missing_rating, rating_out_of_range.
+    Identical repeated rows are collapsed unless ``distinct`` is False (for
+    consumers that are insensitive to repeats, such as distinct counts).
     """
     trimmed = F.trim("item_id")
     item = F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
@@ -32,7 +35,8 @@ def rating_change_checks(log: DataFrame, lo: float = 0.0, hi: float = 5.0, step:
               .when(item.isNull(), F.lit("bad_item_id"))
               .when((F.col("op") == "rate") & r.isNull(), F.lit("missing_rating"))
               .when((F.col("op") == "rate") & off_grid, F.lit("rating_out_of_range")))
-    return log.dropDuplicates().withColumn("reason", reason).withColumn("item", item)
+    rows = log.dropDuplicates() if distinct else log
+    return rows.withColumn("reason", reason).withColumn("item", item)
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
