@@ -65,3 +65,23 @@ v AS (SELECT item_id, list(video_key ORDER BY position, video_key) AS videos FRO
 SELECT c.item_id, coalesce(v.videos, []) AS videos
 FROM (SELECT DISTINCT id AS item_id FROM film_catalog) c LEFT JOIN v USING (item_id)
 """
+
+SEARCH_CATALOG_SQL = """
+WITH d AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY vote_count DESC NULLS LAST,
+                 popularity DESC NULLS LAST) AS rn FROM film_catalog) WHERE rn = 1),
+q AS (SELECT seq, search_type, list_filter(string_split_regex(lower(query), '\\s+'), lambda w: w <> '') AS qwords
+      FROM search_log WHERE op = 'search' AND query IS NOT NULL AND length(regexp_replace(query, '\\s', '', 'g')) > 0),
+names AS (
+  SELECT 'movie' AS search_type, id, list_filter(string_split_regex(lower(title), '\\s+'), lambda w: w <> '') AS words FROM d
+  UNION ALL
+  SELECT 'person', person_id, list_filter(string_split_regex(lower(name), '\\s+'), lambda w: w <> '') FROM people),
+m AS (
+  SELECT q.seq, n.id AS hit_id,
+         CASE WHEN n.words = q.qwords THEN 'exact' WHEN n.words[1:len(q.qwords)] = q.qwords THEN 'prefix'
+              ELSE 'words' END AS match
+  FROM q JOIN names n ON n.search_type = q.search_type AND len(n.words) > 0 AND list_has_all(n.words, q.qwords)),
+r AS (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY CASE match WHEN 'exact' THEN 0 WHEN 'prefix' THEN 1
+             ELSE 2 END, hit_id) AS rank FROM m)
+SELECT seq, hit_id, rank, match FROM r WHERE rank <= 20
+"""
