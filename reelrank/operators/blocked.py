@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators.ranking import SCORE_DECIMALS, top_k_per_key
+from reelrank.session import ship_package
 
 DEFAULT_BLOCK_ROWS = 2048
 
@@ -106,6 +107,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     nq = n_queries if n_queries is not None else queries.count()
     nc = n_candidates if n_candidates is not None else candidates.count()
     spark = queries.sparkSession
+    ship_package(spark)
     if nq == 0 or nc == 0:
         return spark.createDataFrame([], _OUT_SCHEMA + ", rank int")
     bq = max(1, math.ceil(nq / block_rows))
@@ -130,3 +132,37 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     winners = rows.groupBy("ga", "gb").applyInPandas(kernel, _OUT_SCHEMA)
     order = [F.round("score", SCORE_DECIMALS).desc(), F.col("cid").asc()]
     return top_k_per_key(winners, "qid", order, k)
+
+
+def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int, exclude_self: bool = False,
+                  sparse: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Top ``k`` candidates per query and group, scoring only pairs that share ``group``.
+
+    Each group is blocked on its own (a large group gets more blocks), so no
+    task holds more than ``block_rows`` rows per side whatever the group sizes.
+    Returns (group, qid, cid, score) with each query's block winners per group
+    (ties at the cut included); callers merge groups and apply the final cut.
+    """
+    ship_package(queries.sparkSession)
+    sizes = (queries.groupBy(group).agg(F.count(F.lit(1)).alias("nq"))
+             .join(candidates.groupBy(group).agg(F.count(F.lit(1)).alias("nc")), group))
+    sizes = sizes.select(group, F.ceil(F.col("nq") / block_rows).cast("int").alias("bq"),
+                         F.ceil(F.col("nc") / block_rows).cast("int").alias("bc"))
+    # one row per group: bounded by the number of groups the caller defines
+    sizes = F.broadcast(sizes)
+    keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
+    vals = F.col("vals").cast("array<double>")
+
+    def block(n: str):
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    q_rows = queries.join(sizes, group).select(
+        group, block("bq").alias("ga"), F.explode(F.sequence(F.lit(0), F.col("bc") - 1)).alias("gb"),
+        F.lit(0).alias("side"), F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("other"),
+        keys.alias("keys"), vals.alias("vals"))
+    c_rows = candidates.join(sizes, group).select(
+        group, F.explode(F.sequence(F.lit(0), F.col("bq") - 1)).alias("ga"), block("bc").alias("gb"),
+        F.lit(1).alias("side"), F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("other"),
+        keys.alias("keys"), vals.alias("vals"))
+    kernel = _make_kernel(k, exclude_self, sparse)
+    return q_rows.unionByName(c_rows).groupBy(group, "ga", "gb").applyInPandas(kernel, _OUT_SCHEMA)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.blocked import DEFAULT_BLOCK_ROWS, blocked_top_k
 from reelrank.operators.joins import maybe_broadcast
+from reelrank.session import ship_package
 
 
 def dot(u: str | Column, v: str | Column) -> Column:
@@ -99,6 +100,7 @@ def fold_in(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.4, weigh
     pair.  V'V and V'r are plain sums, aggregated map-side (a heavy rater causes
     no skew); only the small solve per user runs in Python.
     """
+    ship_package(ratings.sparkSession)
     rank = rank or factor_rank(item_factors)
     itf = item_factors.select(F.col("id").alias("item_id"), "features")
     rows = ratings.filter(F.col("rating").isNotNull()).join(itf, "item_id")
