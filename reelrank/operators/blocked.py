@@ -103,13 +103,15 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     ``keys`` (array<string>, parallel to vals) when ``sparse``.  ``exclude`` has
     ``(qid, cid)`` pairs never to return.  Returns ``(qid, cid, score)`` with the
     ``rank`` column: score rounded to 6 places descending, then ``cid``.
+    ``n_queries``/``n_candidates`` only size the blocks; upper bounds will do,
+    and passing them saves counting the inputs.
     """
     nq = n_queries if n_queries is not None else queries.count()
     nc = n_candidates if n_candidates is not None else candidates.count()
     spark = queries.sparkSession
     ship_package(spark)
     if nq == 0 or nc == 0:
-        return spark.createDataFrame([], _OUT_SCHEMA + ", rank int")
+        return spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(0).cast("int"))
     bq = max(1, math.ceil(nq / block_rows))
     bc = max(1, math.ceil(nc / block_rows))
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")

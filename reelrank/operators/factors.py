@@ -118,7 +118,8 @@ def fold_in(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.4, weigh
 # ---- recommendations -----------------------------------------------------------
 
 def recommend(user_vectors: DataFrame, item_vectors: DataFrame, exclude: DataFrame, k: int = 10,
-              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+              block_rows: int = DEFAULT_BLOCK_ROWS, n_users: int | None = None,
+              n_items: int | None = None) -> DataFrame:
     """Top ``k`` items per user by dot product, never an excluded (user, item) pair.
 
     ``user_vectors`` is (user_id, features), ``item_vectors`` (item_id, features),
@@ -127,7 +128,7 @@ def recommend(user_vectors: DataFrame, item_vectors: DataFrame, exclude: DataFra
     q = user_vectors.select(F.col("user_id").alias("id"), F.col("features").cast("array<double>").alias("vals"))
     c = item_vectors.select(F.col("item_id").alias("id"), F.col("features").cast("array<double>").alias("vals"))
     x = exclude.select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid"))
-    out = blocked_top_k(q, c, k, exclude=x, block_rows=block_rows)
+    out = blocked_top_k(q, c, k, exclude=x, block_rows=block_rows, n_queries=n_users, n_candidates=n_items)
     return out.select(F.col("qid").alias("user_id"), F.col("cid").alias("item_id"), "score", "rank")
 
 

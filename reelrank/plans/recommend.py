@@ -38,28 +38,37 @@ def folded_vectors(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
     return fx.fold_in(ratings, item_factors, reg=reg, weighted=weighted)
 
 
-def recommend_for(rows: DataFrame, vectors: DataFrame, item_factors: DataFrame, k: int = TOP_N) -> DataFrame:
-    """Top ``k`` unrated, rated-by-anyone items with a factor for each (user_id, features) row."""
+def recommend_for(rows: DataFrame, vectors: DataFrame, item_factors: DataFrame, k: int = TOP_N,
+                  n_users: int | None = None) -> DataFrame:
+    """Top ``k`` unrated, rated-by-anyone items with a factor for each (user_id, features) row.
+
+    Block counts are sized from cheap upper bounds (distinct rating users, item
+    factor rows) so the vectors, which may come from a fold-in, are computed once.
+    """
     exclude = rows.select("user_id", "item_id")
-    return fx.recommend(vectors, fx.candidate_items(rows, item_factors), exclude, k)
+    if n_users is None:
+        n_users = rows.select("user_id").distinct().count()
+    return fx.recommend(vectors, fx.candidate_items(rows, item_factors), exclude, k,
+                        n_users=n_users, n_items=item_factors.count())
 
 
 def recommend_rows(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_N,
                    users: DataFrame | None = None) -> DataFrame:
     """Recommendations for every rating user: stored factors when known, else folded in.
 
-    One scoring pass over the union of both vector sets; ``source`` says which.
+    One scoring pass over the union of both vector sets; ``source`` says which
+    (a user is 'known' exactly when the stored model has a row for it).
     ``users`` (user_id) restricts the work to those users.
     """
-    known = known_vectors(rows, user_factors).withColumn("source", F.lit("known"))
+    known = known_vectors(rows, user_factors)
     if users is not None:
         known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    new = folded_vectors(rows, user_factors, item_factors, users=users).select(
-        "user_id", "features", F.lit("new").alias("source"))
-    vectors = known.unionByName(new)
-    recs = recommend_for(rows, vectors.select("user_id", "features"), item_factors, k)
-    return recs.join(vectors.select("user_id", "source"), "user_id").select(
-        "user_id", "item_id", "score", "rank", "source")
+    new = folded_vectors(rows, user_factors, item_factors, users=users).select("user_id", "features")
+    n_users = (users if users is not None else rows).select("user_id").distinct().count()
+    recs = recommend_for(rows, known.unionByName(new), item_factors, k, n_users=n_users)
+    ids = user_factors.select(F.col("id").alias("user_id"), F.lit("known").alias("_route"))
+    return recs.join(ids, "user_id", "left").select(
+        "user_id", "item_id", "score", "rank", F.coalesce("_route", F.lit("new")).alias("source"))
 
 
 def _tables(spark: SparkSession, data_dir: str):
