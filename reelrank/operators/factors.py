@@ -148,7 +148,7 @@ def unrated_counts(rows: DataFrame, item_factors: DataFrame) -> DataFrame:
     """
     pairs = rows.select("user_id", "item_id").distinct()
     factor_ids = item_factors.select(F.col("id").alias("item_id"), F.lit(1).alias("_f"))
-    flags = pairs.select("item_id").distinct().join(factor_ids, "item_id", "left").cache()
+    flags = pairs.select("item_id").distinct().join(factor_ids, "item_id", "left")
     totals = flags.agg(F.count(F.lit(1)).alias("all"), F.count("_f").alias("scored")).first()
     per_user = (pairs.join(maybe_broadcast(flags, totals["all"]), "item_id")
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("own"), F.count("_f").alias("own_f")))
