@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import rescale
 from reelrank.operators.blocked import DEFAULT_BLOCK_ROWS, blocked_top_k
 from reelrank.operators.joins import maybe_broadcast
 from reelrank.session import ship_package
@@ -159,4 +160,4 @@ def preference_weights(ratings: DataFrame, item_factors: DataFrame, lo: float =
     """Per rating: the rating scaled to 0..1 times the sum of the item's factor components."""
     itf = item_factors.select(F.col("id").alias("item_id"), array_sum("features").alias("_fsum"))
     return (ratings.filter(F.col("rating").isNotNull()).join(itf, "item_id")
-            .select("user_id", "item_id", ((F.col("rating") - lo) / (hi - lo) * F.col("_fsum")).alias("weight")))
+            .select("user_id", "item_id", (rescale("rating", (lo, hi), (0.0, 1.0)) * F.col("_fsum")).alias("weight")))

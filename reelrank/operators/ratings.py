@@ -41,6 +41,11 @@ def dedup_rating_rows(rows: DataFrame) -> DataFrame:
                       "dup_rows")
 
 
+def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group (one total row when ``by`` is empty), e.g. the size of each split."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def latest_rows(rows: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` rows with the greatest row_id (a top-n, not a full sort)."""
     return rows.orderBy(F.col("row_id").desc()).limit(n)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
 from reelrank.operators.serving import scores_json
-from reelrank.session import run_folder
+from reelrank.session import ensure_checkpoint_dir, run_folder
 from reelrank.sources.store import write_table
 from reelrank.sources.tables import read_table
 
@@ -60,9 +60,13 @@ def recommend_rows(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
     (a user is 'known' exactly when the stored model has a row for it).
     ``users`` (user_id) restricts the work to those users.
     """
+    if users is not None:
+        # read three times below; a user list is small next to the ratings, so it is checkpointed once
+        ensure_checkpoint_dir(rows.sparkSession)
+        users = users.select("user_id").distinct().checkpoint(eager=True)
     known = known_vectors(rows, user_factors)
     if users is not None:
-        known = known.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        known = known.join(users, "user_id", "left_semi")
     new = folded_vectors(rows, user_factors, item_factors, users=users).select("user_id", "features")
     n_users = (users if users is not None else rows).select("user_id").distinct().count()
     recs = recommend_for(rows, known.unionByName(new), item_factors, k, n_users=n_users)

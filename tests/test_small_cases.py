@@ -135,3 +135,22 @@ def test_scalars(spark):
     row = spark.createDataFrame([("a,,b,", "abc", dt.date(2024, 1, 5))], "g string, k string, d date").select(
         tokenize_tags("g").alias("t"), surrogate_id("k").alias("i"), long_date("d").alias("l")).first()
     assert row.t == ["a", "", "b", ""] and row.i == 151000329 and row.l == "January 5, 2024"
+
+
+def test_csv_round_trip_with_quotes(spark, tmp_path):
+    from reelrank.sources.files import csv_scan, csv_sink
+    # made-up catalog rows with quotes and commas inside fields
+    df = spark.createDataFrame([(1, 'The "Big" One', "Drama, Crime"), (2, "Plain", None)],
+                               "id long, title string, genres string")
+    csv_sink(df, str(tmp_path / "cat"))
+    back = csv_scan(spark, str(tmp_path / "cat"), "id long, title string, genres string")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    inferred = csv_scan(spark, str(tmp_path / "cat"))
+    assert inferred.columns == ["id", "title", "genres"]
+
+
+def test_row_counts(spark):
+    from reelrank.operators.ratings import row_counts
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "split string")
+    assert {r.split: r.rows for r in row_counts(df, ["split"]).collect()} == {"a": 2, "b": 1}
+    assert row_counts(df).first().rows == 3
