@@ -28,8 +28,9 @@ def col(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column, kind: str = "double") -> Column:
-    """Text read as a decimal number after trimming spaces; null if unparsable."""
-    return F.trim(col(c)).try_cast(kind)
+    """Text read as a decimal number after trimming spaces; null if unparsable, NaN or infinite."""
+    x = F.trim(col(c)).try_cast(kind)
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def tokenize_tags(c: str | Column, sep: str = ",") -> Column:
@@ -51,7 +52,12 @@ def bucket_category(c: str | Column, keep: Iterable[str] = KEPT_LANGUAGES, other
 def rescale(c: str | Column, source: tuple[float, float], target: tuple[float, float]) -> Column:
     """Linear map of ``source`` range onto ``target`` range (stars to 0..1, votes to stars...)."""
     (a, b), (x, y) = source, target
-    return (col(c) - F.lit(a)) / F.lit(b - a) * F.lit(y - x) + F.lit(x)
+    return (col(c) - F.lit(a)) * F.lit(y - x) / F.lit(b - a) + F.lit(x)
+
+
+def star_scale(vote: str | Column) -> Column:
+    """A 0-10 catalog vote on the 0-5 star scale (one division, so 6.8 gives exactly 3.4)."""
+    return col(vote) / F.lit((VOTE_MAX - VOTE_MIN) / (STAR_MAX - STAR_MIN))
 
 
 def surrogate_id(c: str | Column) -> Column:
