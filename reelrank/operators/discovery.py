@@ -28,31 +28,36 @@ def search_names(movie_titles: DataFrame, people: DataFrame) -> DataFrame:
 def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
     """Up to ``k`` ranked hits per search: every query word must be a word of the name.
 
-    Each search is joined to the names containing its rarest word only (an
-    inverted index), then checked for the remaining words, so a common word
-    never pairs every search with every name.  Match classes: exact (same word
-    list), prefix (name starts with the query's words), words (all present).
+    Searches are first reduced to distinct (type, word list) queries, so a query
+    typed by many users is answered once.  Each distinct query is joined to the
+    names containing its rarest word only (an inverted index), then checked for
+    the remaining words, so a common word never pairs every query with every
+    name.  Match classes: exact (same word list), prefix (name starts with the
+    query's words), words (all present).  Answers (at most ``k`` per query) are
+    then joined back to the searches.
     """
     q = (searches.filter((F.col("op") == "search") & ~is_blank("query"))
          .select("seq", "search_type", words("query").alias("qwords")))
+    distinct = q.select("search_type", "qwords").distinct()
     name_words = names.select("search_type", "id", F.explode(F.array_distinct("words")).alias("word"))
     df = name_words.groupBy("search_type", "word").agg(F.count(F.lit(1)).alias("df"))
-    qw = q.select("seq", "search_type", F.explode(F.array_distinct("qwords")).alias("word"))
+    qw = distinct.select("search_type", "qwords", F.explode(F.array_distinct("qwords")).alias("word"))
     rarest = (qw.join(df, ["search_type", "word"], "left")
-              .groupBy("seq", "search_type")
+              .groupBy("search_type", "qwords")
               .agg(F.count_if(F.col("df").isNull()).alias("missing"),
                    F.min_by("word", F.struct("df", "word")).alias("word"))
               .filter(F.col("missing") == 0).drop("missing"))
-    cands = rarest.join(name_words, ["search_type", "word"]).select("seq", "search_type", "id")
-    checked = (cands.join(q, ["seq", "search_type"]).join(names, ["search_type", "id"])
+    cands = rarest.join(name_words, ["search_type", "word"]).select("search_type", "qwords", "id")
+    checked = (cands.join(names, ["search_type", "id"])
                .filter(F.size(F.array_except("qwords", "words")) == 0))
     prefix = F.slice("words", 1, F.size("qwords")) == F.col("qwords")
     match = (F.when(F.col("words") == F.col("qwords"), F.lit("exact"))
              .when(prefix, F.lit("prefix")).otherwise(F.lit("words")))
-    scored = checked.select("seq", F.col("id").alias("hit_id"), match.alias("match"))
+    scored = checked.select("search_type", "qwords", F.col("id").alias("hit_id"), match.alias("match"))
     order_key = F.when(F.col("match") == "exact", 0).when(F.col("match") == "prefix", 1).otherwise(2)
-    return top_k_per_key(scored, "seq", [order_key.asc(), F.col("hit_id").asc()], k).select(
-        "seq", "hit_id", "rank", "match")
+    answers = top_k_per_key(scored, ["search_type", "qwords"], [order_key.asc(), F.col("hit_id").asc()], k)
+    return (q.join(answers, ["search_type", "qwords"])
+            .select("seq", "hit_id", "rank", "match"))
 
 
 def weekly_activity(accepted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
-from reelrank.operators.serving import scores_json
+from reelrank.operators.serving import export_scores
 from reelrank.session import ensure_checkpoint_dir, run_folder
 from reelrank.sources.store import write_table
 from reelrank.sources.tables import read_table
@@ -113,10 +113,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendations_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's recommendations as one JSON object from item id to score, as JSON lines."""
     recs = recommend_rows(*_tables(spark, data_dir))
-    out = scores_json(recs, "user_id", "item_id", "score")
-    path = f"{run_folder(spark, 'recommendations_json_export')}/json"
-    out.write.mode("overwrite").json(path)
-    return spark.read.schema("user_id long, scores string").json(path)
+    return export_scores(recs, "user_id", "item_id", "score", f"{run_folder(spark, 'recommendations_json_export')}/json")
 
 
 # ---- reference SQL (DuckDB dialect) used by the tests to check the jobs ------

@@ -49,13 +49,16 @@ def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     log again finds that position and returns the published table unchanged.
     """
     log_path = table_path(data_dir, "rating_log")
-    table = workspace(spark, "tables", "ratings", _key(log_path))
+    table = workspace(spark, "tables", "ratings", _key(table_path(data_dir, "rating_rows") + "|" + log_path))
     position = read_table(spark, data_dir, "rating_log").agg(F.max("seq")).first()[0]
     last = latest_commit(spark, table)
     if last is not None and last.get("log") == log_path and last.get("position") == position:
         return read_version(spark, table, last)
     version = (last["version"] + 1) if last else 1
-    record = publish_version(merged_ratings(spark, data_dir), table, version, {"log": log_path, "position": position})
+    rejects = ch.quarantined(checked_rating_changes(spark, data_dir))
+    rejects.write.mode("overwrite").parquet(f"{table}/quarantine/v{version:012d}")
+    record = publish_version(merged_ratings(spark, data_dir), table, version,
+                             {"log": log_path, "position": position, "quarantine": f"{table}/quarantine/v{version:012d}"})
     return read_version(spark, table, record)
 
 
