@@ -18,14 +18,35 @@ from reelrank.operators.joins import maybe_broadcast
 from reelrank.session import ship_package
 
 
-def dot(u: str | Column, v: str | Column) -> Column:
-    """Dot product of two numeric arrays in double precision."""
+def dot(u: str | Column, v: str | Column, rank: int | None = None) -> Column:
+    """Dot product of two numeric arrays in double precision.
+
+    With a known ``rank`` (both arrays that long) it is written out as a plain
+    sum of products, which whole-stage code generation compiles; otherwise it
+    is an array fold.
+    """
     u = F.col(u) if isinstance(u, str) else u
     v = F.col(v) if isinstance(v, str) else v
+    if rank:
+        terms = [u[i].cast("double") * v[i].cast("double") for i in range(rank)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return total
     return F.aggregate(F.zip_with(u, v, lambda a, b: a.cast("double") * b.cast("double")),
                        F.lit(0.0), lambda acc, x: acc + x)
 
 
+def common_rank(*factor_tables: DataFrame) -> int | None:
+    """The factor count shared by every row of the tables, or None when lengths differ."""
+    sizes = set()
+    for t in factor_tables:
+        lo, hi = t.agg(F.min(F.size("features")), F.max(F.size("features"))).first()
+        if lo is not None:
+            sizes.update({lo, hi})
+    return sizes.pop() if len(sizes) == 1 else None
+
+
 def array_sum(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
@@ -41,8 +62,9 @@ def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataF
     """Add ``prediction`` (user . item) to (user_id, item_id, ...) rows; pairs missing a side are dropped."""
     uf = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     itf = item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
+    rank = common_rank(user_factors, item_factors)
     return (pairs.join(uf, "user_id").join(itf, "item_id")
-            .select(*pairs.columns, dot("_uf", "_if").alias("prediction")))
+            .select(*pairs.columns, dot("_uf", "_if", rank).alias("prediction")))
 
 
 def rmse(predictions: DataFrame, by: list[str] | None = None, label: str = "rating",
