@@ -33,6 +33,16 @@ def quarantine_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(bad, f"{run_folder(spark, 'quarantine_rating_changes')}/quarantine")
 
 
+def rating_change_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of ``ts``: distinct changes accepted and rejected per reason ('accepted' when valid).
+
+    A data-quality watch on the web API's change log.
+    """
+    checked = checked_rating_changes(spark, data_dir)
+    return (checked.groupBy(F.to_date("ts").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("changes")))
+
+
 def merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ratings table after the whole change log (lazy, not published)."""
     rows = read_table(spark, data_dir, "rating_rows")
@@ -204,6 +214,11 @@ SELECT *, CASE
 FROM (SELECT DISTINCT * FROM rating_log)
 """
 
+RATING_CHANGE_QUALITY_DAILY_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, coalesce(reason, 'accepted') AS outcome, count(*) AS changes
+FROM ({_CHECKED_CHANGES}) GROUP BY 1, 2
+"""
+
 QUARANTINED_CHANGES_SQL = f"""
 SELECT seq, ts, user_id, item_id, op, rating, reason FROM ({_CHECKED_CHANGES}) WHERE reason IS NOT NULL
 """
