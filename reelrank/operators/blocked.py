@@ -2,8 +2,9 @@
 
 Queries and candidates are hashed into blocks.  Each query row is sent to every
 candidate block of its query block and each candidate row to every query block,
-so each (query block, candidate block) group holds at most ``block_rows`` rows
-per side.  Inside the group one matrix product scores all pairs, excluded pairs
+so each (query block, candidate block) group holds about ``block_rows`` queries
+and ``candidate_block_rows`` candidates.  Inside the group, chunks of queries
+are scored against the candidates with one matrix product each, excluded pairs
 are masked, and only each query's best ``k`` (plus ties) leave the task.  A
 per-query ``row_number`` then merges the block winners.  Memory per task is
 bounded by the block size, groups are balanced by hashing, and a heavy user's
@@ -28,6 +29,10 @@ from reelrank.operators.ranking import SCORE_DECIMALS, top_k_per_key
 from reelrank.session import ship_package
 
 DEFAULT_BLOCK_ROWS = 2048
+# Candidate blocks are larger: each query row is copied once per candidate block,
+# so fewer, larger candidate blocks keep that copy count low; the kernel scores
+# queries in chunks, so memory stays bounded.
+DEFAULT_CANDIDATE_BLOCK_ROWS = 16384
 
 _GROUP_SCHEMA = T.StructType([
     T.StructField("ga", T.IntegerType()), T.StructField("gb", T.IntegerType()),
@@ -54,38 +59,49 @@ def _sparse_pair(q: pd.DataFrame, c: pd.DataFrame) -> tuple[np.ndarray, np.ndarr
     return m[: len(q)], m[len(q):]
 
 
-def _make_kernel(k: int, exclude_self: bool, sparse: bool):
+def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 512):
     slack = 0.5 * 10.0 ** (-SCORE_DECIMALS)
+    empty = pd.DataFrame({"qid": pd.Series(dtype="int64"), "cid": pd.Series(dtype="int64"),
+                          "score": pd.Series(dtype="float64")})
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["side"] == 0]
         c = pdf[pdf["side"] == 1]
         if len(q) == 0 or len(c) == 0:
-            return pd.DataFrame({"qid": pd.Series(dtype="int64"), "cid": pd.Series(dtype="int64"),
-                                 "score": pd.Series(dtype="float64")})
+            return empty
         qids = q["id"].to_numpy(np.int64)
         cids = c["id"].to_numpy(np.int64)
         qm, cm = _sparse_pair(q, c) if sparse else (_dense(q), _dense(c))
-        scores = qm @ cm.T
-        valid = np.isfinite(scores)
-        if exclude_self:
-            valid &= qids[:, None] != cids[None, :]
         x = pdf[pdf["side"] == 2]
+        excluded = np.zeros((0, 2), dtype=np.int64)
         if len(x):
             qpos = pd.Series(np.arange(len(qids)), index=qids)
             cpos = pd.Series(np.arange(len(cids)), index=cids)
             qi = qpos.reindex(x["id"].to_numpy(np.int64)).to_numpy()
             ci = cpos.reindex(x["other"].to_numpy(np.int64)).to_numpy()
             ok = ~(np.isnan(qi) | np.isnan(ci))
-            valid[qi[ok].astype(np.int64), ci[ok].astype(np.int64)] = False
-        rounded = np.where(valid, np.round(scores, SCORE_DECIMALS), -np.inf)
-        kk = min(k, rounded.shape[1])
-        kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1]
-        # keep the k best and everything tied with the k-th (a half unit of slack
-        # absorbs any rounding difference with the final Spark-side ranking)
-        keep = valid & (rounded >= (kth - slack)[:, None])
-        r, cc = np.nonzero(keep)
-        return pd.DataFrame({"qid": qids[r], "cid": cids[cc], "score": scores[r, cc]})
+            excluded = np.stack([qi[ok], ci[ok]], axis=1).astype(np.int64)
+            excluded = excluded[np.argsort(excluded[:, 0], kind="stable")]
+        kk = min(k, len(cids))
+        parts = []
+        # score the queries in chunks so memory stays at chunk_rows x candidates
+        for start in range(0, len(qids), chunk_rows):
+            stop = min(start + chunk_rows, len(qids))
+            scores = qm[start:stop] @ cm.T
+            valid = np.isfinite(scores)
+            if exclude_self:
+                valid &= qids[start:stop, None] != cids[None, :]
+            if len(excluded):
+                lo, hi = np.searchsorted(excluded[:, 0], [start, stop])
+                valid[excluded[lo:hi, 0] - start, excluded[lo:hi, 1]] = False
+            rounded = np.where(valid, np.round(scores, SCORE_DECIMALS), -np.inf)
+            kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1]
+            # keep the k best and everything tied with the k-th (half a unit of slack
+            # absorbs any rounding difference with the final Spark-side ranking)
+            keep = valid & (rounded >= (kth - slack)[:, None])
+            r, cc = np.nonzero(keep)
+            parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": scores[r, cc]}))
+        return pd.concat(parts, ignore_index=True) if parts else empty
 
     return kernel
 
@@ -96,7 +112,8 @@ def _block_of(col: str, n_blocks: int):
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None = None,
                   exclude_self: bool = False, sparse: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  n_queries: int | None = None, n_candidates: int | None = None) -> DataFrame:
+                  n_queries: int | None = None, n_candidates: int | None = None,
+                  candidate_block_rows: int | None = None, chunk_rows: int = 512) -> DataFrame:
     """Top ``k`` candidates per query by dot product.
 
     ``queries`` and ``candidates`` have ``id`` and ``vals`` (array<double>), plus
@@ -113,7 +130,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     if nq == 0 or nc == 0:
         return spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(0).cast("int"))
     bq = max(1, math.ceil(nq / block_rows))
-    bc = max(1, math.ceil(nc / block_rows))
+    bc = max(1, math.ceil(nc / (candidate_block_rows or max(block_rows, DEFAULT_CANDIDATE_BLOCK_ROWS))))
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
     vals = F.col("vals").cast("array<double>")
     q_rows = queries.select(_block_of("id", bq).alias("ga"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("gb"),
@@ -130,7 +147,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
                                 F.lit(None).cast("array<string>").alias("keys"),
                                 F.lit(None).cast("array<double>").alias("vals"))
         rows = rows.unionByName(x_rows)
-    kernel = _make_kernel(k, exclude_self, sparse)
+    kernel = _make_kernel(k, exclude_self, sparse, chunk_rows)
     winners = rows.groupBy("ga", "gb").applyInPandas(kernel, _OUT_SCHEMA)
     order = [F.round("score", SCORE_DECIMALS).desc(), F.col("cid").asc()]
     return top_k_per_key(winners, "qid", order, k)

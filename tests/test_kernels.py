@@ -16,7 +16,8 @@ def test_blocked_top_k_equals_brute_force(spark):
     qdf = spark.createDataFrame([(i, q[i].tolist()) for i in range(37)], "id long, vals array<double>")
     cdf = spark.createDataFrame([(j, c[j].tolist()) for j in range(53)], "id long, vals array<double>")
     xdf = spark.createDataFrame(sorted(excl), "qid long, cid long")
-    got = sorted(tuple(r) for r in blocked_top_k(qdf, cdf, 5, exclude=xdf, block_rows=8).collect())
+    got = sorted(tuple(r) for r in blocked_top_k(qdf, cdf, 5, exclude=xdf, block_rows=8, candidate_block_rows=8,
+                                                 chunk_rows=3).collect())
     want = []
     for i in range(37):
         scored = sorted(((round(float(q[i] @ c[j]), 6), j) for j in range(53) if (i, j) not in excl),
