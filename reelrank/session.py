@@ -70,15 +70,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
-
-    Operators that run pandas code in tasks call this; it zips the package on
-    the driver and hands it to ``SparkContext.addPyFile``, which distributes it
-    with the job.  Where the package is installed on every executor it is
-    harmless.
+    """Make this package importable by Python workers of a local session.
+
+    Operators that run pandas code in tasks call this.  In local mode the
+    workers run beside the driver but need not share its working folder, so
+    the package is zipped and handed to ``SparkContext.addPyFile`` (once per
+    application).  On a cluster the package is deployed with the job
+    (``spark-submit --py-files`` or installed on the executors) and nothing is
+    done here.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not (sc.master or "").startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package)
