@@ -17,6 +17,8 @@ from reelrank.sources.store import latest_commit, publish_version, read_version,
 from reelrank.sources.tables import read_table, table_path
 
 RATED_PAGE_SIZE = 4
+# Bumped whenever the merge rules change, so tables published by older rules are not reused.
+MERGE_FORMAT = 2
 
 
 def checked_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     log again finds that position and returns the published table unchanged.
     """
     log_path = table_path(data_dir, "rating_log")
-    table = workspace(spark, "tables", "ratings", _key(table_path(data_dir, "rating_rows") + "|" + log_path))
+    table = workspace(spark, "tables", "ratings",
+                      _key(f"{table_path(data_dir, 'rating_rows')}|{log_path}|{MERGE_FORMAT}"))
     position = read_table(spark, data_dir, "rating_log").agg(F.max("seq")).first()[0]
     last = latest_commit(spark, table)
     if last is not None and last.get("log") == log_path and last.get("position") == position:
