@@ -154,3 +154,32 @@ def test_row_counts(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "split string")
     assert {r.split: r.rows for r in row_counts(df, ["split"]).collect()} == {"a": 2, "b": 1}
     assert row_counts(df).first().rows == 3
+
+
+def test_account_admission_rules(spark):
+    from reelrank.operators.accounts import admit_accounts, last_logins
+    # made-up signups: an incomplete row, a taken name, a taken email (case matters), and a row whose
+    # name is claimed by an earlier complete row that was itself rejected for its email
+    t = [dt.datetime(2024, 1, 1, h) for h in range(8)]
+    rows = [("k1", "ann", "a@x", None, True, t[0]), ("k2", "", "b@x", None, True, t[1]),
+            ("k3", "ann", "c@x", None, True, t[2]), ("k4", "bob", "a@x", None, True, t[3]),
+            ("k5", "bob", "d@x", None, True, t[4]), ("k6", "cy", "A@x", None, True, t[5])]
+    got = {r.user_key: (r.accepted, r.reject_reason) for r in
+           admit_accounts(spark.createDataFrame(rows, SCHEMAS["accounts"])).collect()}
+    assert got == {"k1": (True, None), "k2": (False, "missing_field"), "k3": (False, "username_taken"),
+                   "k4": (False, "email_taken"), "k5": (False, "username_taken"), "k6": (True, None)}
+    users = admit_accounts(spark.createDataFrame(rows, SCHEMAS["accounts"])).filter("accepted")
+    logins = spark.createDataFrame([(1, t[6], "a@x", True), (2, t[7], "a@x", False), (3, t[7], "A@x ", True)],
+                                   SCHEMAS["logins"])
+    last = {r.user_key: (r.last_login, r.logins) for r in last_logins(users, logins).collect()}
+    assert last == {"k1": (t[6], 1), "k6": (t[5], 0)}
+
+
+def test_zero_vectors_never_appear(spark):
+    cat_df = _catalog(spark, [(1, "A", "Drama", "8", "False", "en"), (2, "B", "Drama", "8", "False", "en"),
+                              (3, "C", "Crime", "6", "False", "en")])
+    feats, _ = build_item_features(cat.clean_catalog(cat_df))
+    # items 1 and 2 are equal in every feature: they tie at 1 and are ordered by id
+    got = {(r.target_id, r.item_id): (round(r.similarity, 6), r.rank) for r in similar_items(feats, None, 5).collect()}
+    assert got[(1, 2)] == (1.0, 1) and got[(2, 1)] == (1.0, 1)
+    assert all(t != i for t, i in got)
