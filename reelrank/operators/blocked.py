@@ -28,11 +28,9 @@ from pyspark.sql import types as T
 from reelrank.operators.ranking import SCORE_DECIMALS, top_k_per_key
 from reelrank.session import ship_package
 
-DEFAULT_BLOCK_ROWS = 2048
-# Candidate blocks are larger: each query row is copied once per candidate block,
-# so fewer, larger candidate blocks keep that copy count low; the kernel scores
-# queries in chunks, so memory stays bounded.
+DEFAULT_BLOCK_ROWS = 16384
 DEFAULT_CANDIDATE_BLOCK_ROWS = 16384
+MIN_BLOCK_ROWS = 256
 
 _GROUP_SCHEMA = T.StructType([
     T.StructField("ga", T.IntegerType()), T.StructField("gb", T.IntegerType()),
@@ -59,7 +57,7 @@ def _sparse_pair(q: pd.DataFrame, c: pd.DataFrame) -> tuple[np.ndarray, np.ndarr
     return m[: len(q)], m[len(q):]
 
 
-def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 512):
+def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256):
     slack = 0.5 * 10.0 ** (-SCORE_DECIMALS)
     empty = pd.DataFrame({"qid": pd.Series(dtype="int64"), "cid": pd.Series(dtype="int64"),
                           "score": pd.Series(dtype="float64")})
@@ -106,6 +104,30 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 512
     return kernel
 
 
+def block_counts(nq: int, nc: int, max_q: int, max_c: int, target_groups: int) -> tuple[int, int]:
+    """Query and candidate block counts.
+
+    Every query row is copied once per candidate block and every candidate row
+    once per query block, so blocks are as large as allowed (the kernel scores
+    queries in chunks, so memory does not grow with the query block).  Blocks
+    are halved, the larger side first, only until there are about
+    ``target_groups`` groups to keep every core busy.
+    """
+    bq_rows, bc_rows = max_q, max_c
+    while True:
+        bq, bc = max(1, math.ceil(nq / bq_rows)), max(1, math.ceil(nc / bc_rows))
+        if bq * bc >= target_groups or (bq_rows <= MIN_BLOCK_ROWS and bc_rows <= MIN_BLOCK_ROWS):
+            return bq, bc
+        if bq_rows >= bc_rows and bq_rows > MIN_BLOCK_ROWS and bq < nq:
+            bq_rows //= 2
+        elif bc_rows > MIN_BLOCK_ROWS and bc < nc:
+            bc_rows //= 2
+        elif bq_rows > MIN_BLOCK_ROWS and bq < nq:
+            bq_rows //= 2
+        else:
+            return bq, bc
+
+
 def _block_of(col: str, n_blocks: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n_blocks)).cast("int")
 
@@ -113,7 +135,7 @@ def _block_of(col: str, n_blocks: int):
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None = None,
                   exclude_self: bool = False, sparse: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
                   n_queries: int | None = None, n_candidates: int | None = None,
-                  candidate_block_rows: int | None = None, chunk_rows: int = 512) -> DataFrame:
+                  candidate_block_rows: int | None = None, chunk_rows: int = 256) -> DataFrame:
     """Top ``k`` candidates per query by dot product.
 
     ``queries`` and ``candidates`` have ``id`` and ``vals`` (array<double>), plus
@@ -129,8 +151,8 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     ship_package(spark)
     if nq == 0 or nc == 0:
         return spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(0).cast("int"))
-    bq = max(1, math.ceil(nq / block_rows))
-    bc = max(1, math.ceil(nc / (candidate_block_rows or max(block_rows, DEFAULT_CANDIDATE_BLOCK_ROWS))))
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bq, bc = block_counts(nq, nc, block_rows, candidate_block_rows or DEFAULT_CANDIDATE_BLOCK_ROWS, target)
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
     vals = F.col("vals").cast("array<double>")
     q_rows = queries.select(_block_of("id", bq).alias("ga"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("gb"),
@@ -154,7 +176,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
 
 
 def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int, exclude_self: bool = False,
-                  sparse: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  sparse: bool = False, block_rows: int = 2048) -> DataFrame:
     """Top ``k`` candidates per query and group, scoring only pairs that share ``group``.
 
     Each group is blocked on its own (a large group gets more blocks), so no
