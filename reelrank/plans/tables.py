@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +71,10 @@ def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_version(spark, table, last)
     version = (last["version"] + 1) if last else 1
     rejects = ch.quarantined(checked_rating_changes(spark, data_dir))
-    rejects.write.mode("overwrite").parquet(f"{table}/quarantine/v{version:012d}")
+    rejected = f"{table}/quarantine/v{version:012d}-{uuid.uuid4().hex[:8]}"
+    rejects.write.mode("errorifexists").parquet(rejected)
     record = publish_version(merged_ratings(spark, data_dir), table, version,
-                             {"log": log_path, "position": position, "quarantine": f"{table}/quarantine/v{version:012d}"})
+                             {"log": log_path, "position": position, "quarantine": rejected})
     return read_version(spark, table, record)
 
 
@@ -142,8 +145,8 @@ def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = admitted(spark, data_dir).drop("created_at")
     folder = run_folder(spark, "load_accounts")
     users = write_table(out, f"{folder}/admission")
-    users.filter("accepted").write.mode("overwrite").parquet(f"{folder}/users")
-    users.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{folder}/rejected")
+    users.filter("accepted").write.mode("errorifexists").parquet(f"{folder}/users")
+    users.filter(~F.col("accepted")).write.mode("errorifexists").parquet(f"{folder}/rejected")
     return users
 
 

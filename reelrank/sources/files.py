@@ -22,6 +22,6 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV with a header, quotes escaped by doubling (readable by ``csv_scan``)."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').option("quote", '"').csv(path)
+    df.write.mode(mode).option("header", "true").option("escape", '"').option("quote", '"').csv(path)

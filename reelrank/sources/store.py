@@ -2,19 +2,20 @@
 
 Everything goes through Spark's own readers and writers, so the same code works
 on HDFS, object stores or a local folder.  A table is only visible once its
-marker (or commit record) is written, and a new version never overwrites a path
-that readers may be using.
+marker (or commit record) is written.  Nothing is overwritten or removed:
+versions, markers and commit records are new folders, and the newest record
+wins.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _params_text(params: dict) -> str:
@@ -22,9 +23,9 @@ def _params_text(params: dict) -> str:
 
 
 def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Write one small JSON record as a single text file folder."""
+    """Write one small JSON record as a single text file folder at a new ``path``."""
     (spark.createDataFrame([(json.dumps(record, sort_keys=True, default=str),)], "value string")
-     .coalesce(1).write.mode("overwrite").text(path))
+     .coalesce(1).write.mode("errorifexists").text(path))
 
 
 def read_json_records(spark: SparkSession, path: str, recursive: bool = False) -> list[dict]:
@@ -37,15 +38,22 @@ def read_json_records(spark: SparkSession, path: str, recursive: bool = False) -
     return [json.loads(r.value) for r in rows if r.value]
 
 
+def write_marker(spark: SparkSession, path: str, record: dict) -> None:
+    """Add a completion marker under ``path``; the newest marker is the one that counts."""
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_json_record(spark, f"{path}/_markers/{stamp}", {**record, "_stamp": stamp})
+
+
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    recs = read_json_records(spark, f"{path}/_marker")
-    return recs[0] if recs else None
+    """The newest completion marker under ``path``, or None."""
+    recs = read_json_records(spark, f"{path}/_markers", recursive=True)
+    return max(recs, key=lambda r: r["_stamp"]) if recs else None
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a fresh ``path`` and return the table read back (lineage cut)."""
+    """Write ``df`` to a new ``path`` (never over existing data) and return the table read back."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -66,11 +74,10 @@ def materialize_once(spark: SparkSession, path: str, params: dict, build: Callab
     if marker and not refresh and marker.get("params") == _params_text(params):
         return spark.read.parquet(marker["data"])
     version = f"{path}/v-{uuid.uuid4().hex[:12]}"
-    build().write.mode("overwrite").parquet(f"{version}/data")
+    build().write.mode("errorifexists").parquet(f"{version}/data")
     if extra is not None:
         extra(version)
-    write_json_record(spark, f"{path}/_marker", {"params": _params_text(params), "data": f"{version}/data",
-                                                   "version": version})
+    write_marker(spark, path, {"params": _params_text(params), "data": f"{version}/data", "version": version})
     return spark.read.parquet(f"{version}/data")
 
 
@@ -96,12 +103,12 @@ def publish_version(df: DataFrame, table: str, version: int, meta: dict | None =
     """
     spark = df.sparkSession
     data = f"{table}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data)
     record = {"version": version, "data": data, **(meta or {})}
-    write_json_record(spark, f"{table}/_commits/{version:012d}", record)
+    write_json_record(spark, f"{table}/_commits/{version:012d}-{uuid.uuid4().hex[:8]}", record)
     return record
 
 
@@ -111,8 +118,3 @@ def read_version(spark: SparkSession, table: str, record: dict | None = None) ->
         return None
     return spark.read.parquet(record["data"])
 
-
-def export_json_lines(df: DataFrame, path: str, column: str) -> DataFrame:
-    """Write one JSON object per line (the text of ``column``) and read the files back."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
-    return df.sparkSession.read.text(path)

@@ -5,18 +5,21 @@ days), so a row up to three days late still counts.  Rates are deduplicated per
 (week, item, user) and counted per (week, item); both are stateful operators
 whose state is dropped once the watermark passes the week.  In append mode a
 week is emitted once, when it closes, and each emitted week is ranked in a
-``foreachBatch`` and appended to the output folder under its batch id, so a
-replayed batch overwrites its own output instead of adding to it.
+``foreachBatch`` and written to a new folder named in a per-batch marker; a
+batch replayed after a restart finds its marker and adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators import changes as ch
 from reelrank.operators.ranking import top_k_per_key
+from reelrank.sources.store import read_json_records, write_json_record
 
 LATENESS = "3 days"
 # Weeks start on Monday; epoch day 0 (1970-01-01) is a Thursday, 4 days before Monday 1970-01-05.
@@ -40,11 +43,27 @@ def rank_closed_weeks(counts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def start_trending(changes: DataFrame, output: str, checkpoint: str, k: int = 20, **trigger) -> StreamingQuery:
-    """Run the weekly trending stream, appending each closed week's top ``k`` under ``output``."""
+    """Run the weekly trending stream, adding each closed week's top ``k`` under ``output``."""
+    spark = changes.sparkSession
+    done = {r["batch_id"] for r in read_json_records(spark, f"{output}/_done", recursive=True)}
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rank_closed_weeks(batch, k).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        if batch_id in done:
+            return
+        data = f"{output}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rank_closed_weeks(batch, k).write.mode("errorifexists").parquet(data)
+        write_json_record(spark, f"{output}/_done/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}",
+                          {"batch_id": batch_id, "data": data})
+        done.add(batch_id)
 
     counts = weekly_user_counts(changes)
     writer = counts.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_trending(spark: SparkSession, output: str) -> DataFrame:
+    """All weeks emitted so far under ``output``: (week, item_id, users, rank)."""
+    paths = sorted({r["data"] for r in read_json_records(spark, f"{output}/_done", recursive=True)})
+    if not paths:
+        return spark.createDataFrame([], "week date, item_id long, users long, rank int")
+    return spark.read.parquet(*paths).select("week", "item_id", "users", "rank")
