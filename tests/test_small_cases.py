@@ -183,3 +183,15 @@ def test_zero_vectors_never_appear(spark):
     got = {(r.target_id, r.item_id): (round(r.similarity, 6), r.rank) for r in similar_items(feats, None, 5).collect()}
     assert got[(1, 2)] == (1.0, 1) and got[(2, 1)] == (1.0, 1)
     assert all(t != i for t, i in got)
+
+
+def test_cosine_column_matches_numpy(spark):
+    import numpy as np
+    from reelrank.operators.similarity import cosine
+    rows = [([1.0, 2.0, 0.0], [2.0, 1.0, 1.0]), ([0.0, 0.0], [1.0, 1.0]), ([-1.0, 3.0], [2.0, -6.0])]
+    df = spark.createDataFrame(rows, "a array<double>, b array<double>")
+    got = [r.c for r in df.select(cosine(F.col("a"), F.col("b")).alias("c")).collect()]
+    a, b = np.array(rows[0][0]), np.array(rows[0][1])
+    assert got[0] == pytest.approx(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
+    assert got[1] is None  # a zero vector has no cosine
+    assert got[2] == pytest.approx(-1.0)
