@@ -21,12 +21,12 @@ def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_items_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's 20 items rated by the most distinct users."""
-    return dv.trending_weekly(dv.weekly_activity(accepted_changes(spark, data_dir)), TRENDING_K)
+    return dv.trending_weekly(dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False)), TRENDING_K)
 
 
 def trending_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly trending items with HyperLogLog distinct-user estimates."""
-    return dv.trending_weekly_approx(dv.weekly_activity(accepted_changes(spark, data_dir)), TRENDING_K)
+    return dv.trending_weekly_approx(dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False)), TRENDING_K)
 
 
 def featured_pick_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

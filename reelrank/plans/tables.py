@@ -23,12 +23,14 @@ RATED_PAGE_SIZE = 4
 MERGE_FORMAT = 2
 
 
-def checked_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ch.rating_change_checks(read_table(spark, data_dir, "rating_log"))
+def checked_rating_changes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    return ch.rating_change_checks(read_table(spark, data_dir, "rating_log"), distinct=distinct)
 
 
-def accepted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ch.accepted_rating_changes(checked_rating_changes(spark, data_dir))
+def accepted_changes(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Applicable changes; ``distinct=False`` skips collapsing repeated deliveries (a shuffle of
+    the whole log) for consumers that repeats cannot change, such as distinct counts."""
+    return ch.accepted_rating_changes(checked_rating_changes(spark, data_dir, distinct))
 
 
 def quarantine_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def rated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_details_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display details of every item the accepted rating changes mention."""
-    ids = accepted_changes(spark, data_dir).select("item_id").distinct()
+    ids = accepted_changes(spark, data_dir, distinct=False).select("item_id").distinct()
     details = catalog_detail_rows(spark, data_dir).select(
         "item_id", F.col("display_title").alias("title"), "poster_path", "overview", "release_date",
         F.lit(True).alias("found"))

@@ -49,3 +49,16 @@ def test_featured_pick_is_uniform(spark):
     assert set(counts) == set(range(1, 21))
     for c in counts.values():
         assert abs(c / 20000 - 1 / 20) <= 0.5 / 20
+
+
+def test_distinct_estimate_exact_small_and_close_large(spark):
+    from pyspark.sql import functions as F
+    from reelrank.operators.discovery import distinct_estimate
+    # group 1: 300 users, each repeated; group 2: 50,000 users; group 3: one user many times
+    rows = (spark.range(0, 600).select(F.lit(1).alias("g"), (F.col("id") % 300).alias("u"))
+            .unionByName(spark.range(0, 50000).select(F.lit(2).alias("g"), F.col("id").alias("u")))
+            .unionByName(spark.range(0, 1000).select(F.lit(3).alias("g"), F.lit(7).cast("long").alias("u")))
+            .repartition(7))
+    got = {r.g: r.estimate for r in distinct_estimate(rows, ["g"], "u", k=1024).collect()}
+    assert got[1] == 300 and got[3] == 1
+    assert abs(got[2] - 50000) / 50000 < 0.1
