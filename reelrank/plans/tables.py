@@ -198,7 +198,9 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "search_log")
     searches = (log.filter((F.col("op") == "search") & ~is_blank("query")).groupBy("user_key")
                 .agg(F.count(F.lit(1)).alias("searches")))
-    history = search_history(spark, data_dir).groupBy("user_key").agg(F.count(F.lit(1)).alias("history"))
+    # counting entries needs no titles or images, so the history is not joined to the details
+    entries = ch.history_effects(ch.search_history_events(log))
+    history = entries.groupBy("user_key").agg(F.count(F.lit(1)).alias("history"))
     logins = acc.last_logins(users, read_table(spark, data_dir, "logins"))
     zero = F.lit(0).cast("bigint")
     return (users.select("user_key", "int_id").join(ratings, "int_id", "left")
