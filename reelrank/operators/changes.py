@@ -108,16 +108,20 @@ def search_history_events(log: DataFrame) -> DataFrame:
     return adds.filter(F.col("hit_id").isNotNull()).unionByName(deletes)
 
 
-def history_effects(events: DataFrame) -> DataFrame:
+def history_effects(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per (user_key, hit_id): the entry that stands after all events, if any.
 
     The first add after the last delete wins (later adds of a held id do nothing).
+    Entries are keyed by id alone, so a person and a movie with one id share an
+    entry; pass ``keys=["user_key", "hit_id", "search_type"]`` to keep them
+    apart.  A delete removes the id's entries whatever their type.
     Columns: user_key, hit_id, search_type, created_at, added_seq.
     """
+    keys = keys or HISTORY_KEY
     deletes = events.filter(F.col("kind") == "delete").groupBy(*HISTORY_KEY).agg(F.max("seq").alias("last_delete"))
     adds = (events.filter(F.col("kind") == "add").join(deletes, HISTORY_KEY, "left")
             .filter(F.col("last_delete").isNull() | (F.col("seq") > F.col("last_delete"))))
-    first = adds.groupBy(*HISTORY_KEY).agg(F.min_by(F.struct("search_type", "ts", "seq"), "seq").alias("e"))
+    first = adds.groupBy(*keys).agg(F.min_by(F.struct("search_type", "ts", "seq"), "seq").alias("e"))
     return first.select(*HISTORY_KEY, F.col("e.search_type").alias("search_type"), F.col("e.ts").alias("created_at"),
                         F.col("e.seq").alias("added_seq"))
 

@@ -195,3 +195,12 @@ def test_cosine_column_matches_numpy(spark):
     assert got[0] == pytest.approx(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
     assert got[1] is None  # a zero vector has no cosine
     assert got[2] == pytest.approx(-1.0)
+
+
+def test_history_keyed_by_type_keeps_both_entries(spark):
+    log = spark.createDataFrame([(1, T[0], "u", "search", "movie", "x", [7], None),
+                                 (2, T[1], "u", "search", "person", "x", [7], None)], SCHEMAS["search_log"])
+    typed = ch.history_effects(ch.search_history_events(log), ["user_key", "hit_id", "search_type"])
+    assert sorted(r.search_type for r in typed.collect()) == ["movie", "person"]
+    log2 = log.unionByName(spark.createDataFrame([(3, T[2], "u", "delete", None, None, None, 7)], SCHEMAS["search_log"]))
+    assert ch.history_effects(ch.search_history_events(log2), ["user_key", "hit_id", "search_type"]).count() == 0
