@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from reelrank.session import ensure_checkpoint_dir
 
 SCORE_DECIMALS = 6
+# Largest key list shipped whole to every task in rank_within_groups.
+BROADCAST_KEYS = 2_000_000
 
 
 def score_order(score: str = "score", item: str = "item_id") -> list[Column]:
@@ -67,26 +69,38 @@ def first_per_key(df: DataFrame, keys: Sequence[str] | str, sort_key: Sequence[C
 
 
 def rank_within_groups(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rank",
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, max_group_rows: int = 100_000) -> DataFrame:
     """Full ``row_number`` of every row within its key, safe for keys holding a large share of rows.
 
-    A plain window partitioned by the key sorts each key's rows on one task.
-    Here rows are range-partitioned on (key, order) so a hot key spreads over
-    several partitions; each (partition, key) piece is numbered locally, and a
-    small table of piece sizes gives each piece its offset within the key.
-    Range boundaries come from sampling, so the numbered pieces are
-    checkpointed (reliably, to the shared checkpoint folder) before they are
-    read twice.
+    Keys with at most ``max_group_rows`` rows are numbered by a plain window
+    (each such group fits one task).  Larger keys (at most rows / max_group_rows
+    of them) are range-partitioned on (key, order)
+    so each spreads over several partitions; every (partition, key) piece is
+    numbered locally, and a small table of piece sizes gives each piece its
+    offset within the key.  Range boundaries come from sampling, so the
+    numbered pieces are checkpointed (reliably, to the shared checkpoint
+    folder) before they are read twice.
     """
     spark = df.sparkSession
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = sizes.filter(F.col("_n") > max_group_rows).select(key)
+    n_heavy = heavy.count()
+    plain = Window.partitionBy(key).orderBy(*order)
+    if n_heavy == 0:
+        return df.withColumn(rank_col, F.row_number().over(plain).cast("int"))
+    # at most rows / max_group_rows keys; shipped whole only below the broadcast limit
+    heavy = F.broadcast(heavy) if n_heavy <= BROADCAST_KEYS else heavy
+    light = df.join(heavy, key, "left_anti").withColumn(rank_col, F.row_number().over(plain).cast("int"))
+    big = df.join(heavy, key, "left_semi")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
-    spread = df.repartitionByRange(n, F.col(key), *order).withColumn("_piece", F.spark_partition_id())
+    spread = big.repartitionByRange(n, F.col(key), *order).withColumn("_piece", F.spark_partition_id())
     local = spread.withColumn("_local", F.row_number().over(Window.partitionBy("_piece", key).orderBy(*order)))
     local = local.checkpoint(eager=True)
-    sizes = local.groupBy("_piece", key).agg(F.count(F.lit(1)).alias("_size"))
+    piece_sizes = local.groupBy("_piece", key).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_piece", key, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_piece", key])
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_piece", "_local", "_offset"))
+    offsets = piece_sizes.select("_piece", key, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = (local.join(offsets, ["_piece", key])
+              .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+              .drop("_piece", "_local", "_offset"))
+    return light.unionByName(ranked.select(*light.columns))

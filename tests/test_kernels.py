@@ -32,6 +32,7 @@ def test_rank_within_groups_with_a_hot_key(spark):
     rows = [(0 if rng.random() < 0.7 else int(rng.integers(1, 20)), int(rng.integers(0, 50)), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, v long, item long")
     order = [F.col("v").desc(), F.col("item").asc()]
-    got = sorted(tuple(r) for r in rank_within_groups(df, "k", order, "pos", partitions=6).collect())
+    got = sorted(tuple(r) for r in rank_within_groups(df, "k", order, "pos", partitions=6,
+                                                      max_group_rows=500).collect())
     plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert got == sorted(tuple(r) for r in plain.collect())
