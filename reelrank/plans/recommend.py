@@ -39,13 +39,17 @@ def folded_vectors(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
 
 
 def recommend_for(rows: DataFrame, vectors: DataFrame, item_factors: DataFrame, k: int = TOP_N,
-                  n_users: int | None = None) -> DataFrame:
+                  n_users: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """Top ``k`` unrated, rated-by-anyone items with a factor for each (user_id, features) row.
 
     Block counts are sized from cheap upper bounds (distinct rating users, item
     factor rows) so the vectors, which may come from a fold-in, are computed once.
+    ``users`` (when the vectors cover only some users) limits the exclusions
+    shipped to the scoring tasks to those users' ratings.
     """
     exclude = rows.select("user_id", "item_id")
+    if users is not None:
+        exclude = exclude.join(users, "user_id", "left_semi")
     if n_users is None:
         n_users = rows.select("user_id").distinct().count()
     return fx.recommend(vectors, fx.candidate_items(rows, item_factors), exclude, k,
@@ -69,7 +73,7 @@ def recommend_rows(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
         known = known.join(users, "user_id", "left_semi")
     new = folded_vectors(rows, user_factors, item_factors, users=users).select("user_id", "features")
     n_users = (users if users is not None else rows).select("user_id").distinct().count()
-    recs = recommend_for(rows, known.unionByName(new), item_factors, k, n_users=n_users)
+    recs = recommend_for(rows, known.unionByName(new), item_factors, k, n_users=n_users, users=users)
     ids = user_factors.select(F.col("id").alias("user_id"), F.lit("known").alias("_route"))
     return recs.join(ids, "user_id", "left").select(
         "user_id", "item_id", "score", "rank", F.coalesce("_route", F.lit("new")).alias("source"))
