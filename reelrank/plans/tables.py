@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,6 @@ def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key(text: str) -> str:
-    import hashlib
     return hashlib.md5(text.encode()).hexdigest()[:16]
 
 
