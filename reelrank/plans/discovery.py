@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import discovery as dv
-from reelrank.plans.tables import accepted_changes, accepted_users, catalog_detail_rows
+from reelrank.plans.tables import LOAD_ACCOUNTS_SQL, accepted_changes, accepted_users, catalog_detail_rows
 from reelrank.sources.tables import read_table
 
 TRENDING_K = 20
@@ -85,3 +85,16 @@ r AS (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY CASE match WHEN 'ex
              ELSE 2 END, hit_id) AS rank FROM m)
 SELECT seq, hit_id, rank, match FROM r WHERE rank <= 20
 """
+
+FEATURED_PICK_SQL = f"""
+WITH t AS ({TRENDING_ITEMS_WEEKLY_SQL}),
+latest AS (SELECT item_id, rank FROM t WHERE week = (SELECT max(week) FROM t)),
+n AS (SELECT count(*) AS n FROM latest),
+u AS (SELECT user_key, accepted FROM ({LOAD_ACCOUNTS_SQL})),
+picks AS (
+  SELECT u.user_key,
+         CAST(floor(('0x' || substr(md5(concat_ws('|', '0', u.user_key)), 1, 13))::BIGINT / 4503599627370496.0 * n.n)
+              AS BIGINT) + 1 AS pos
+  FROM u, n WHERE u.accepted)
+SELECT p.user_key, l.item_id FROM picks p LEFT JOIN latest l ON l.rank = p.pos
+"""

@@ -30,6 +30,12 @@ def test_trending_approx_within_bounds(spark, sf_small):
         assert len(by_week.get(w, set()) & (want | tied)) >= min(18, len(want))
 
 
+def test_featured_pick_matches_sql(spark, sf_small):
+    got = dv.featured_pick_per_user(spark, sf_small).collect()
+    want = duck(sf_small).sql(dv.FEATURED_PICK_SQL).fetchall()
+    assert_same_rows(got, want)
+
+
 def test_featured_pick_laws(spark, sf_small):
     picks = dv.featured_pick_per_user(spark, sf_small).collect()
     users = {r.user_key for r in tb.accepted_users(spark, sf_small).collect()}
