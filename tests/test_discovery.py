@@ -1,6 +1,6 @@
 from collections import Counter
 
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 from reelrank.plans import discovery as dv
 from reelrank.plans import tables as tb

@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 from reelrank.plans import recommend as rc
 
