@@ -189,7 +189,7 @@ def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int,
              .join(candidates.groupBy(group).agg(F.count(F.lit(1)).alias("nc")), group))
     sizes = sizes.select(group, F.ceil(F.col("nq") / block_rows).cast("int").alias("bq"),
                          F.ceil(F.col("nc") / block_rows).cast("int").alias("bc"))
-    # one row per group: bounded by the number of groups the caller defines
+    # one row per group: bounded by the number of groups the caller defines (tables * 2^bits for SimHash)
     sizes = F.broadcast(sizes)
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
     vals = F.col("vals").cast("array<double>")
