@@ -20,9 +20,10 @@ ALLOW, BLOCK = "allow", "block"
 
 # Terms that block a URL on their own, and terms that do so in company.
 STRICT_TERMS = ("porn", "porno", "xxx", "casino", "viagra", "cialis", "hentai", "escorts", "camgirls", "milf", "warez", "phishing")
-SOFT_TERMS = ("adult", "sex", "sexy", "nude", "naked", "erotic", "fetish", "dating", "escort", "cam", "bet", "betting", "poker",
+SOFT_TERMS = ("adult", "sex", "sexy", "nude", "naked", "erotic", "fetish", "dating", "escort", "cam", "bet", "bets", "betting", "poker",
               "slots", "jackpot", "gambling", "win", "bonus", "pills", "pharmacy", "cheap", "replica", "crack", "keygen",
-              "torrent", "nulled", "loan", "payday", "free", "hot", "x")
+              "torrent", "nulled", "loan", "payday", "free", "hot", "x",
+              "ads", "track", "tracker", "spam", "farm")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
