@@ -18,6 +18,9 @@ KEPT_LANGUAGES = ("en", "cn", "ja", "kr")
 # Image host prefixes used by the client for posters and backdrops.
 POSTER_BASE = "https://images.invalid/w500"
 
+# A decimal number, without the type suffixes and hexadecimal forms that a cast would also read.
+DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # Rating scale of users (stars) and of the catalog (votes).
 STAR_MIN, STAR_MAX = 0.0, 5.0
 VOTE_MIN, VOTE_MAX = 0.0, 10.0
@@ -29,7 +32,8 @@ def col(c: str | Column) -> Column:
 
 def parse_number(c: str | Column, kind: str = "double") -> Column:
     """Text read as a decimal number after trimming spaces; null if unparsable, NaN or infinite."""
-    x = F.trim(col(c)).try_cast(kind)
+    text = F.trim(col(c))
+    x = F.when(text.rlike(DECIMAL), text).try_cast(kind)
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
@@ -72,7 +76,7 @@ def first_nonempty(*cols: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """True when null, empty or only white space."""
-    return col(c).isNull() | (F.length(F.regexp_replace(col(c), r"\s", "")) == 0)
+    return col(c).isNull() | (F.length(F.regexp_replace(col(c), r"(?U)\s", "")) == 0)
 
 
 def unit_hash(seed: int, *cols: str | Column) -> Column:
@@ -84,6 +88,17 @@ def unit_hash(seed: int, *cols: str | Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 13), 16, 10).cast("double") / F.lit(float(16**13))
 
 
+def utc_day(ts: str | Column) -> Column:
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_monday(ts: str | Column) -> Column:
+    """Monday of a timestamp's week in UTC (1970-01-01 was a Thursday)."""
+    days = F.unix_date(utc_day(ts))
+    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
+
+
 def long_date(c: str | Column) -> Column:
     """Long date such as ``January 5, 2024``."""
     return F.date_format(col(c), "MMMM d, yyyy")

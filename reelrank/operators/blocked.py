@@ -5,7 +5,7 @@ candidate block of its query block and each candidate row to every query block,
 so each (query block, candidate block) group holds about ``block_rows`` queries
 and ``candidate_block_rows`` candidates.  Inside the group, chunks of queries
 are scored against the candidates with one matrix product each, excluded pairs
-are masked, and only each query's best ``k`` (plus ties) leave the task.  A
+are masked, and only each query's best ``k`` leave the task.  A
 per-query ``row_number`` then merges the block winners.  Memory per task is
 bounded by the block size, groups are balanced by hashing, and a heavy user's
 exclusions are spread over the candidate blocks.
@@ -38,7 +38,13 @@ _GROUP_SCHEMA = T.StructType([
     T.StructField("other", T.LongType()), T.StructField("keys", T.ArrayType(T.StringType())),
     T.StructField("vals", T.ArrayType(T.DoubleType())),
 ])
-_OUT_SCHEMA = "qid long, cid long, score double"
+_OUT_SCHEMA = "qid long, cid long, score double, rounded double"
+_SCALE = 10.0 ** SCORE_DECIMALS
+
+
+def round_half_up(scores: np.ndarray) -> np.ndarray:
+    """Scores as they are ranked: 6 places, halves away from zero (with room for the last bits of a product)."""
+    return np.copysign(np.floor(np.abs(scores) * _SCALE + 0.5 + 1e-8), scores) / _SCALE + 0.0
 
 
 def _dense(part: pd.DataFrame) -> np.ndarray:
@@ -58,13 +64,12 @@ def _sparse_pair(q: pd.DataFrame, c: pd.DataFrame) -> tuple[np.ndarray, np.ndarr
 
 
 def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256):
-    slack = 0.5 * 10.0 ** (-SCORE_DECIMALS)
     empty = pd.DataFrame({"qid": pd.Series(dtype="int64"), "cid": pd.Series(dtype="int64"),
-                          "score": pd.Series(dtype="float64")})
+                          "score": pd.Series(dtype="float64"), "rounded": pd.Series(dtype="float64")})
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["side"] == 0]
-        c = pdf[pdf["side"] == 1]
+        c = pdf[pdf["side"] == 1].sort_values("id")
         if len(q) == 0 or len(c) == 0:
             return empty
         qids = q["id"].to_numpy(np.int64)
@@ -92,13 +97,13 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             if len(excluded):
                 lo, hi = np.searchsorted(excluded[:, 0], [start, stop])
                 valid[excluded[lo:hi, 0] - start, excluded[lo:hi, 1]] = False
-            rounded = np.where(valid, np.round(scores, SCORE_DECIMALS), -np.inf)
-            kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1]
-            # keep the k best and everything tied with the k-th (half a unit of slack
-            # absorbs any rounding difference with the final Spark-side ranking)
-            keep = valid & (rounded >= (kth - slack)[:, None])
+            rounded = np.where(valid, round_half_up(np.where(valid, scores, 0.0)), -np.inf)
+            kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1:kk]
+            # of the candidates tied with the k-th, those with the smallest ids (they come first) fill up to k
+            better, tied = rounded > kth, valid & (rounded == kth)
+            keep = better | (tied & (np.cumsum(tied, axis=1) <= kk - better.sum(axis=1, keepdims=True)))
             r, cc = np.nonzero(keep)
-            parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": scores[r, cc]}))
+            parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": scores[r, cc], "rounded": rounded[r, cc]}))
         return pd.concat(parts, ignore_index=True) if parts else empty
 
     return kernel
@@ -150,7 +155,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     spark = queries.sparkSession
     ship_package(spark)
     if nq == 0 or nc == 0:
-        return spark.createDataFrame([], _OUT_SCHEMA).withColumn("rank", F.lit(0).cast("int"))
+        return spark.createDataFrame([], _OUT_SCHEMA).drop("rounded").withColumn("rank", F.lit(0).cast("int"))
     target = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bq, bc = block_counts(nq, nc, block_rows, candidate_block_rows or DEFAULT_CANDIDATE_BLOCK_ROWS, target)
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
@@ -171,8 +176,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
         rows = rows.unionByName(x_rows)
     kernel = _make_kernel(k, exclude_self, sparse, chunk_rows)
     winners = rows.groupBy("ga", "gb").applyInPandas(kernel, _OUT_SCHEMA)
-    order = [F.round("score", SCORE_DECIMALS).desc(), F.col("cid").asc()]
-    return top_k_per_key(winners, "qid", order, k)
+    return top_k_per_key(winners, "qid", [F.col("rounded").desc(), F.col("cid").asc()], k).drop("rounded")
 
 
 def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int, exclude_self: bool = False,
@@ -181,8 +185,8 @@ def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int,
 
     Each group is blocked on its own (a large group gets more blocks), so no
     task holds more than ``block_rows`` rows per side whatever the group sizes.
-    Returns (group, qid, cid, score) with each query's block winners per group
-    (ties at the cut included); callers merge groups and apply the final cut.
+    Returns (qid, cid, score, rounded) with each query's ``k`` winners per block;
+    callers merge groups and apply the final cut by ``rounded``, then ``cid``.
     """
     ship_package(queries.sparkSession)
     sizes = (queries.groupBy(group).agg(F.count(F.lit(1)).alias("nq"))

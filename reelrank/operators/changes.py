@@ -27,7 +27,7 @@ def rating_change_checks(log: DataFrame, lo: float = 0.0, hi: float = 5.0, step:
     consumers that are insensitive to repeats, such as distinct counts).
     """
     trimmed = F.trim("item_id")
-    item = F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
+    item = F.when(trimmed.rlike(r"\A[0-9]+\z"), trimmed.try_cast("bigint"))
     r = F.col("rating")
     scaled = r / F.lit(step)
     off_grid = F.isnan(r) | (r < lo) | (r > hi) | (scaled != F.floor(scaled))

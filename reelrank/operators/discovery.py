@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import is_blank, unit_hash
+from reelrank.functions.columns import is_blank, unit_hash, utc_monday
 from reelrank.operators.ranking import top_k_per_key
-from reelrank.session import ship_package
-
-MATCH_ORDER = {"exact": 0, "prefix": 1, "words": 2}
 
 
 def words(c) -> F.Column:
     """Lower-cased (Unicode) words split on white space, empty pieces removed."""
-    return F.filter(F.split(F.lower(c), r"\s+"), lambda w: w != "")
+    return F.filter(F.split(F.lower(c), r"(?U)\s+"), lambda w: w != "")
 
 
 def search_names(movie_titles: DataFrame, people: DataFrame) -> DataFrame:
@@ -65,7 +61,7 @@ def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFr
 def weekly_activity(accepted: DataFrame) -> DataFrame:
     """Rate changes with the Monday (UTC) of their ``ts`` week: (week, item_id, user_id)."""
     return (accepted.filter(F.col("op") == "rate")
-            .select(F.to_date(F.date_trunc("week", "ts")).alias("week"), "item_id", "user_id"))
+            .select(utc_monday("ts").alias("week"), "item_id", "user_id"))
 
 
 def trending_weekly(activity: DataFrame, k: int = 20) -> DataFrame:
@@ -76,51 +72,14 @@ def trending_weekly(activity: DataFrame, k: int = 20) -> DataFrame:
         "week", "item_id", "users", "rank")
 
 
-SKETCH_SIZE = 4096
-
-
-def _smallest_hashes(key_cols: list[str], k: int):
-    """Per partition: the k smallest distinct user hashes of each group (a bottom-k sketch)."""
-    def run(batches):
-        state = None
-        for pdf in batches:
-            merged = pdf if state is None else pd.concat([state, pdf], ignore_index=True)
-            merged = merged.drop_duplicates(key_cols + ["h"]).sort_values(key_cols + ["h"])
-            state = merged[merged.groupby(key_cols, sort=False).cumcount() < k]
-        if state is not None and len(state):
-            yield state
-    return run
+def trending_weekly_approx(activity: DataFrame, k: int = 20, log_nominal: int = 14) -> DataFrame:
+    """As ``trending_weekly`` with distinct users estimated by a theta sketch per week and item.
 
-
-def distinct_estimate(rows: DataFrame, keys: list[str], value: str, k: int = SKETCH_SIZE) -> DataFrame:
-    """Estimated distinct ``value`` count per key: exact up to ``k``, bottom-k estimate beyond.
-
-    Each partition keeps only the k smallest distinct 64-bit hashes per key
-    (pandas, map side), the shuffle carries at most k rows per key and
-    partition, and a per-key ``dense_rank`` (cut before the shuffle as well)
-    keeps the k smallest overall.  With d kept hashes, the count is d when d < k;
-    otherwise (k - 1) / u, u being the k-th smallest hash scaled to (0, 1),
-    whose relative error is about 1 / sqrt(k).  Memory per key is bounded by k
-    whatever the skew.
-    """
-    hashed = rows.select(*keys, F.xxhash64(value).alias("h"))
-    schema = hashed.schema
-    ship_package(rows.sparkSession)
-    sketches = hashed.mapInPandas(_smallest_hashes(keys, k), schema)
-    w = Window.partitionBy(*keys).orderBy("h")
-    kept = sketches.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k)
-    per_key = kept.groupBy(*keys).agg(F.max("_r").alias("d"), F.max("h").alias("hk"))
-    u = (F.col("hk").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    estimate = F.when(F.col("d") < k, F.col("d")).otherwise(F.round(F.lit(k - 1.0) / u).cast("bigint"))
-    return per_key.select(*keys, estimate.cast("bigint").alias("estimate"))
-
-
-def trending_weekly_approx(activity: DataFrame, k: int = 20, sketch: int = SKETCH_SIZE) -> DataFrame:
-    """As ``trending_weekly`` with sketched distinct-user counts (bounded memory per week and item).
-
-    Counts are exact up to ``sketch`` users per week and item.
+    Sketches keep up to ``2 ** log_nominal`` hashes each and merge before the shuffle: exact for smaller
+    counts, about 0.8% off for larger ones by default.
     """
-    counts = distinct_estimate(activity, ["week", "item_id"], "user_id", sketch).withColumnRenamed("estimate", "users")
+    counts = activity.groupBy("week", "item_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_nominal)).cast("bigint").alias("users"))
     return top_k_per_key(counts, "week", [F.col("users").desc(), F.col("item_id").asc()], k).select(
         "week", "item_id", "users", "rank")
 

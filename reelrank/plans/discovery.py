@@ -25,7 +25,7 @@ def trending_items_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly trending items with sketched distinct-user counts (exact up to 4096 users per week and item)."""
+    """Weekly trending items with distinct-user counts from theta sketches."""
     return dv.trending_weekly_approx(dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False)), TRENDING_K)
 
 

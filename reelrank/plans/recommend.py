@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
+from reelrank.operators.ranking import score_order, top_k
 from reelrank.operators.serving import export_scores
 from reelrank.session import ensure_checkpoint_dir, run_folder
 from reelrank.sources.store import write_table
@@ -114,6 +115,21 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(recs, f"{run_folder(spark, 'recommend_all_users')}/recommendations")
 
 
+def recommend_one_user(spark: SparkSession, data_dir: str, user_id: int = 164788251) -> DataFrame:
+    """Top 10 unseen items for one given user, as the service asks for them."""
+    rows, uf, itf = _tables(spark, data_dir)
+    own = rows.filter(F.col("user_id") == user_id)
+    known = uf.filter(F.col("id") == user_id).select(
+        F.col("features").cast("array<double>").alias("vector"), F.lit("known").alias("source"))
+    new = folded_vectors(own, uf, itf).select(F.col("features").alias("vector"), F.lit("new").alias("source"))
+    vector = F.broadcast(known.unionByName(new).limit(1))  # a known user is never folded in
+    seen = own.select("item_id").distinct()
+    items = fx.candidate_items(rows, itf).join(seen, "item_id", "left_anti")
+    score = F.aggregate(F.zip_with(F.col("features").cast("array<double>"), "vector", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    scored = items.crossJoin(vector).select("item_id", score.alias("score"), "source")
+    return top_k(scored, score_order(), TOP_N).select(F.lit(user_id).cast("long").alias("user_id"), "item_id", "score", "rank", "source")
+
+
 def recommendations_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's recommendations as one JSON object from item id to score, as JSON lines."""
     recs = recommend_rows(*_tables(spark, data_dir))

@@ -5,18 +5,17 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import is_blank
+from reelrank.functions.columns import is_blank, utc_day
 from reelrank.operators import accounts as acc
 from reelrank.operators import catalog as cat
 from reelrank.operators import changes as ch
 from reelrank.operators import ratings as rt
-from reelrank.operators.ranking import rank_within_groups
 from reelrank.plans.ratings import DEDUP_RATING_ROWS_SQL
 from reelrank.session import run_folder, workspace
-from reelrank.sources.store import latest_commit, publish_version, read_version, write_table
+from reelrank.sources.store import fingerprint, latest_commit, publish_version, read_version, write_table
 from reelrank.sources.tables import read_table, table_path
 
 RATED_PAGE_SIZE = 4
@@ -46,7 +45,7 @@ def rating_change_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame
     A data-quality watch on the web API's change log.
     """
     checked = checked_rating_changes(spark, data_dir)
-    return (checked.groupBy(F.to_date("ts").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+    return (checked.groupBy(utc_day("ts").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("changes")))
 
 
@@ -62,22 +61,23 @@ def merged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the live ratings and publish the next table version.
 
-    The version's commit records the applied log position; applying the same
-    log again finds that position and returns the published table unchanged.
+    The version's commit records fingerprints of both inputs; as long as neither
+    has changed (late changes count, whatever their ``seq``), the published table
+    is returned as it is.
     """
     log_path = table_path(data_dir, "rating_log")
     table = workspace(spark, "tables", "ratings",
                       _key(f"{table_path(data_dir, 'rating_rows')}|{log_path}|{MERGE_FORMAT}"))
-    position = read_table(spark, data_dir, "rating_log").agg(F.max("seq")).first()[0]
+    inputs = [fingerprint(read_table(spark, data_dir, name)) for name in ("rating_log", "rating_rows")]
     last = latest_commit(spark, table)
-    if last is not None and last.get("log") == log_path and last.get("position") == position:
+    if last is not None and last.get("inputs") == inputs:
         return read_version(spark, table, last)
     version = (last["version"] + 1) if last else 1
     rejects = ch.quarantined(checked_rating_changes(spark, data_dir))
     rejected = f"{table}/quarantine/v{version:012d}-{uuid.uuid4().hex[:8]}"
     rejects.write.mode("errorifexists").parquet(rejected)
     record = publish_version(merged_ratings(spark, data_dir), table, version,
-                             {"log": log_path, "position": position, "quarantine": rejected})
+                             {"log": log_path, "inputs": inputs, "quarantine": rejected})
     return read_version(spark, table, record)
 
 
@@ -102,11 +102,10 @@ def enrich_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rated_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's rated items newest first, with page numbers of four per page."""
-    rows = enriched_ratings(spark, data_dir)
-    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_within_groups(rows, "user_id", [F.col("created_at").desc_nulls_last(), F.col("item_id").asc()],
-                                "position")
-    return (ranked.join(counts, "user_id")
+    of_user = Window.partitionBy("user_id")
+    newest_first = of_user.orderBy(F.col("created_at").desc_nulls_last(), F.col("item_id").asc())
+    return (enriched_ratings(spark, data_dir)
+            .withColumns({"position": F.row_number().over(newest_first), "_n": F.count(F.lit(1)).over(of_user)})
             .select("user_id", "item_id", "position",
                     F.ceil(F.col("position") / RATED_PAGE_SIZE).cast("int").alias("page"),
                     F.ceil(F.col("_n") / RATED_PAGE_SIZE).cast("int").alias("pages"), "rating", "title"))

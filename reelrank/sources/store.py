@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _params_text(params: dict) -> str:
@@ -50,6 +51,11 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     return max(recs, key=lambda r: r["_stamp"]) if recs else None
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Row count and sum of row hashes: changes whenever rows are added, removed or altered, in any order."""
+    return "-".join(map(str, df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new ``path`` (never over existing data) and return the table read back."""
     spark = df.sparkSession

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.functions.columns import utc_day
 from reelrank.operators import changes as ch
 from reelrank.operators.ranking import top_k_per_key
 from reelrank.sources.store import read_json_records, write_json_record
@@ -37,7 +38,7 @@ def weekly_user_counts(changes: DataFrame, lateness: str = LATENESS) -> DataFram
 
 
 def rank_closed_weeks(counts: DataFrame, k: int = 20) -> DataFrame:
-    weekly = counts.select(F.to_date(F.col("w.start")).alias("week"), "item_id", "users")
+    weekly = counts.select(utc_day("w.start").alias("week"), "item_id", "users")
     return top_k_per_key(weekly, "week", [F.col("users").desc(), F.col("item_id").asc()], k).select(
         "week", "item_id", "users", "rank")
 

@@ -57,14 +57,29 @@ def test_featured_pick_is_uniform(spark):
         assert abs(c / 20000 - 1 / 20) <= 0.5 / 20
 
 
-def test_distinct_estimate_exact_small_and_close_large(spark):
+def test_sketched_users_exact_when_few_and_close_when_many(spark):
     from pyspark.sql import functions as F
-    from reelrank.operators.discovery import distinct_estimate
-    # group 1: 300 users, each repeated; group 2: 50,000 users; group 3: one user many times
-    rows = (spark.range(0, 600).select(F.lit(1).alias("g"), (F.col("id") % 300).alias("u"))
-            .unionByName(spark.range(0, 50000).select(F.lit(2).alias("g"), F.col("id").alias("u")))
-            .unionByName(spark.range(0, 1000).select(F.lit(3).alias("g"), F.lit(7).cast("long").alias("u")))
-            .repartition(7))
-    got = {r.g: r.estimate for r in distinct_estimate(rows, ["g"], "u", k=1024).collect()}
+    from reelrank.operators.discovery import trending_weekly_approx
+    # item 1: 300 users, each repeated; item 2: 50,000 users; item 3: one user many times
+    rows = (spark.range(0, 600).select(F.lit(1).alias("item_id"), (F.col("id") % 300).alias("user_id"))
+            .unionByName(spark.range(0, 50000).select(F.lit(2).alias("item_id"), F.col("id").alias("user_id")))
+            .unionByName(spark.range(0, 1000).select(F.lit(3).alias("item_id"), F.lit(7).cast("long").alias("user_id")))
+            .withColumn("week", F.lit("2024-01-01").cast("date")).repartition(7))
+    got = {r.item_id: r.users for r in trending_weekly_approx(rows).collect()}
     assert got[1] == 300 and got[3] == 1
-    assert abs(got[2] - 50000) / 50000 < 0.1
+    assert abs(got[2] - 50000) / 50000 < 0.05
+
+
+def test_weeks_and_days_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from reelrank.functions.columns import utc_day, utc_monday
+    # just before and after midnight UTC between a Sunday and a Monday, and before 1970
+    df = spark.createDataFrame([(1704671999,), (1704672000,), (-1,)], "s long").select("s", F.timestamp_seconds("s").alias("ts"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows = df.select(utc_day("ts").cast("string"), utc_monday("ts").cast("string")).collect()
+            assert [tuple(r) for r in rows] == [("2024-01-07", "2024-01-01"), ("2024-01-08", "2024-01-08"), ("1969-12-31", "1969-12-29")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -36,3 +36,70 @@ def test_rank_within_groups_with_a_hot_key(spark):
                                                       max_group_rows=500).collect())
     plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert got == sorted(tuple(r) for r in plain.collect())
+
+
+def test_identical_items_give_k_rows_each(spark):
+    items = spark.range(3000).select("id", F.array(F.lit("a")).alias("keys"), F.array(F.lit(1.0)).alias("vals"))
+    got = blocked_top_k(items, items, 20, exclude_self=True, sparse=True)
+    assert got.count() == 60_000
+    assert [r.cid for r in got.filter("qid = 5").orderBy("rank").collect()] == [*range(5), *range(6, 21)]
+
+
+def test_exact_half_is_rounded_up_before_the_cut(spark):
+    q = spark.createDataFrame([(1, [1.0])], "id long, vals array<double>")
+    c = spark.createDataFrame([(9, [0.007813]), (5, [0.0078125])], "id long, vals array<double>")
+    assert [r.cid for r in blocked_top_k(q, c, 1).collect()] == [5]
+
+
+def test_numbers_and_ids_are_read_strictly(spark):
+    from reelrank.functions.columns import is_blank, parse_number
+    from reelrank.operators.changes import rating_change_checks
+    df = spark.createDataFrame([(x,) for x in ("7.5", " .5 ", "7.5d", "0x1p3", "1e1", "NaN", "7.5\n")], "v string")
+    assert [r[0] for r in df.select(parse_number("v")).collect()] == [7.5, 0.5, None, None, 10.0, None, None]
+    log = spark.createDataFrame([(1, "12\n"), (2, " 12 ")], "seq long, item_id string").selectExpr(
+        "seq", "timestamp_seconds(0) ts", "1L user_id", "item_id", "'delete' op", "cast(null as double) rating")
+    assert {r.seq: r.reason for r in rating_change_checks(log).collect()} == {1: "bad_item_id", 2: None}
+    assert spark.createDataFrame([("\u00a0\u3000 ",)], "q string").select(is_blank("q")).first()[0]
+
+
+def test_one_user_equals_the_batch(spark, sf_small):
+    from reelrank.plans import recommend
+    everyone = recommend.recommend_rows(*recommend._tables(spark, sf_small)).persist()
+    for source in ("known", "new"):
+        user = everyone.filter(F.col("source") == source).agg(F.min("user_id")).first()[0]
+        want = [(r.item_id, r.rank, round(r.score, 9), r.source) for r in everyone.filter(F.col("user_id") == user).orderBy("rank").collect()]
+        got = [(r.item_id, r.rank, round(r.score, 9), r.source) for r in recommend.recommend_one_user(spark, sf_small, user).orderBy("rank").collect()]
+        assert got == want
+    everyone.unpersist()
+
+
+def test_late_changes_reach_the_published_ratings(spark, sf_tiny, tmp_path):
+    from reelrank.plans import tables
+    log = spark.read.parquet(f"{sf_tiny}/rating_log.parquet")
+    spark.read.parquet(f"{sf_tiny}/rating_rows.parquet").write.parquet(f"{tmp_path}/rating_rows.parquet")
+    log.filter("seq % 5 != 0").write.parquet(f"{tmp_path}/rating_log.parquet")
+    first = tables.apply_rating_changes(spark, str(tmp_path))
+    assert tables.apply_rating_changes(spark, str(tmp_path)).inputFiles() == first.inputFiles()
+    log.filter("seq % 5 = 0").write.mode("append").parquet(f"{tmp_path}/rating_log.parquet")
+    again = sorted(map(tuple, tables.apply_rating_changes(spark, str(tmp_path)).collect()), key=repr)
+    assert again == sorted(map(tuple, tables.merged_ratings(spark, str(tmp_path)).collect()), key=repr)
+
+
+def test_stream_offers_newly_rated_items_to_users_touched_before(spark, tmp_path):
+    from reelrank.plans.recommend import recommend_rows
+    from reelrank.streaming.refresh import RecommendationRefresher
+    rows = spark.createDataFrame([(1, 1, 10, 4.0), (2, 2, 11, 3.0)], "row_id long, user_id long, item_id long, rating double").selectExpr(
+        "*", "timestamp_seconds(0) created_at", "timestamp_seconds(0) updated_at")
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id long, features array<float>")
+    items = spark.createDataFrame([(i, [1.0 + i, 1.0]) for i in (10, 11, 12)], "id long, features array<float>")
+    refresher = RecommendationRefresher(spark, f"{tmp_path}/home", rows, users, items, n_buckets=2)
+    log = "seq long, ts timestamp, user_id long, item_id string, op string, rating double"
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    batches = [[(1, t, 1, "10", "rate", 5.0)], [(2, t, 2, "12", "rate", 5.0)], [(3, t, 2, "12", "delete", None)]]
+    for batch in batches:
+        spark.createDataFrame(batch, log).write.mode("append").parquet(f"{tmp_path}/log")
+        refresher.start(spark.readStream.schema(log).parquet(f"{tmp_path}/log"), f"{tmp_path}/checkpoint").awaitTermination()
+        now = refresher.ratings.store.read(refresher.ratings.store.latest(), "ratings")
+        want = sorted(map(tuple, recommend_rows(now, users, items).filter("user_id = 1").collect()))
+        assert sorted(map(tuple, refresher.recommendations().filter("user_id = 1").collect())) == want
