@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.text import text_or_empty
 from reelrank.session import ship_package
 
-SENTENCE_CUT, HARD_CUT = 2, 16  # penalties in tokens of padding
+SENTENCE_CUT, HARD_CUT = 1, 8  # penalties in tokens of padding
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
