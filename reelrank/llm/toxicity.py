@@ -137,17 +137,19 @@ def learn_stems(examples: list[tuple[bool, str]], clean_weight: float, support:
     first, the longest of equals, until the next would add fewer than ``support`` documents.
     """
     beginnings = lambda words: {w[:n] for w in words.split(" ") for n in lengths if n <= len(w)}
-    toxic = [beginnings(words) for is_toxic, words in examples if is_toxic]
-    counts = Counter(b for doc in toxic for b in doc)
-    counts = {b: n for b, n in counts.items() if n >= support}
+    toxic = [words for is_toxic, words in examples if is_toxic]
+    counts: Counter[str] = Counter()
+    for words in toxic:
+        counts.update(beginnings(words))
+    counts = Counter({b: n for b, n in counts.items() if n >= support})
     clean: Counter[str] = Counter()
     for is_toxic, words in examples:
         if not is_toxic:
             clean.update(b for b in beginnings(words) if b in counts)
     marking = {b for b, n in counts.items() if n >= precision * (n + clean_weight * clean[b])}
     docs_of = defaultdict(set)
-    for i, doc in enumerate(toxic):
-        for b in doc & marking:
+    for i, words in enumerate(toxic):
+        for b in beginnings(words) & marking:
             docs_of[b].add(i)
     queue = [(-len(docs), -len(b), b) for b, docs in docs_of.items()]
     heapq.heapify(queue)
