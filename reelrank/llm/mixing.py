@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.text import SPACE, let, staged, text_or_empty, words
 
-BINS = 65_536  # key ranges per source whose sizes are added up before any document is ordered
+BINS = 4096  # key ranges per source whose sizes are added up before any document is ordered
 
 
 def quality_weight(text: Column) -> Column:
