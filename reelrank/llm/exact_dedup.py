@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.text import fold_ascii, let, staged, text_or_empty
+from reelrank.llm.text import fold_ascii, let, staged, text_or_empty, with_ids
 
 MIN_CHUNK, MAX_CHUNK = 1024, 4096
 
@@ -50,7 +50,8 @@ def find_exact_duplicates(docs: DataFrame, recipes: DataFrame | None = None) ->
 
     Texts count as equal when they are identical after lower-casing A-Z; a null text counts as empty, and
     all empty texts are copies of each other.  The greatest ``doc_id`` of a group stays.  Rows that repeat a
-    ``doc_id`` with the same text are all marked kept if that id stays.  Other columns are ignored.
+    ``doc_id`` with the same text are all marked kept if that id stays.  A row without ``doc_id`` stays only if
+    no copy has one.  Other columns are ignored.
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
     recipes = staged(chunk_recipes(docs), "chunk-recipes") if recipes is None else recipes
@@ -67,6 +68,8 @@ def find_exact_duplicates(docs: DataFrame, recipes: DataFrame | None = None) ->
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; of rows repeating a ``doc_id`` and text all stay."""
-    kept = find_exact_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents that stay, with all their columns.
+
+    Rows are told apart by ``doc_id`` only: those that repeat one, or have none, stay together if any of them does.
+    """
+    return with_ids(docs, find_exact_duplicates(docs).filter("kept").select("doc_id").distinct())

@@ -83,5 +83,5 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed table: every document as often as the mix takes it, with all its columns."""
     times = mix_sources(docs, **options).filter("times > 0").groupBy("doc_id").agg(F.max("times").alias("times"))
-    again = times.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return docs.join(again, docs["doc_id"] == again["taken_id"]).select([docs[c] for c in docs.columns])
+    again = times.select(F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), F.col("times"))).alias("_copy"))
+    return docs.join(again, docs["doc_id"].eqNullSafe(again["_taken_id"])).select([docs[c] for c in docs.columns])

@@ -181,7 +181,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, window: int = 1024, end_id:
 
     Every document is followed by ``end_id``.  A piece is a stretch of one document within one sequence:
     doc_id, start (tokens of the document before it), length, ids_crc32 (of its ids as little-endian 32-bit
-    numbers), doc_tokens, sequence_id, offset in the sequence.  Null and empty texts are a lone end id.
+    numbers), doc_tokens, sequence_id, offset in the sequence.  Null and empty texts are a lone end id;
+    a null doc_id is reported as -1.
     Repeated rows are packed as often as they occur; an empty table gives no rows; other columns are ignored.
 
     Tasks pack ``together`` documents at a time and number sequences from their partition's id, so at most one
@@ -197,4 +198,4 @@ def pack_documents(docs: DataFrame, ranks_path: str, window: int = 1024, end_id:
                 yield packer.pack(rows["doc_id"].tolist(), rows["text"].tolist())
         yield packer.pack([], [], last=True)
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInPandas(pack, PIECES)
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), text_or_empty().alias("text")).mapInPandas(pack, PIECES)

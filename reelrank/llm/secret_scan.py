@@ -11,7 +11,6 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -107,16 +106,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        listed = lambda finds: ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in finds)
-        for batch in batches:
-            finds = [find_secrets(t) for t in batch["text"]]
-            out = {"doc_id": batch["doc_id"]}
-            for k in range(3):
-                out[f"n_{KINDS[k]}"] = [sum(kind == k for _, kind, _ in f) for f in finds]
-            out["base"] = [listed(x for x in f if x[1] < 3) for f in finds]
-            out["spans"] = [listed(f) for f in finds]
-            yield pd.DataFrame(out)
-
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInPandas(
-        scan, "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string")
+    listed = lambda finds: ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in finds)
+
+    @F.pandas_udf("n_assign long, n_access long, n_hex long, base string, spans string")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        finds = [find_secrets(t) for t in texts]
+        return pd.DataFrame({
+            **{f"n_{KINDS[k]}": [sum(kind == k for _, kind, _ in f) for f in finds] for k in range(3)},
+            "base": [listed(x for x in f if x[1] < 3) for f in finds],
+            "spans": [listed(f) for f in finds]})
+
+    return docs.select("doc_id", scan(text_or_empty()).alias("found")).select("doc_id", "found.*")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import component_roots
-from reelrank.llm.text import staged, text_or_empty
+from reelrank.llm.text import staged, text_or_empty, with_ids
 from reelrank.session import ship_package
 
 BITS = 64
@@ -56,13 +56,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, fingerprint) for every whole text; a null text counts as empty."""
     ship_package(docs.sparkSession)
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(
-                [text_fingerprint(bytes(t), shingle) for t in batch["text"]], dtype=np.int64)})
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_fingerprint(bytes(t), shingle) for t in texts], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text")).mapInPandas(
-        compute, "doc_id long, fingerprint long")
+    return docs.select("doc_id", fingerprint(text_or_empty().cast("binary")).alias("fingerprint"))
 
 
 # ---- how to split the bits ---------------------------------------------------
@@ -194,7 +192,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
     Documents are linked when their fingerprints differ in at most ``distance`` bits; a group is everything
     reachable over such links and is named by its smallest ``doc_id``.  Null and empty texts, and texts of
     white space, have fingerprint zero and are linked like any others.  Repeated rows fall into one group;
-    other columns are ignored.  Returns doc_id, fingerprint (16 hexadecimal digits), component_id.
+    rows without ``doc_id`` name a group only if no other row does; other columns are ignored.  Returns doc_id,
+    fingerprint (16 hexadecimal digits), component_id.
     """
     found = staged(fingerprints(docs, shingle), "fingerprints")
     distinct = staged(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -208,5 +207,5 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns."""
-    kept = near_duplicate_groups(docs, shingle, distance).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(docs, shingle, distance)
+    return with_ids(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())

@@ -39,6 +39,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``ids``; null matches null."""
+    ids = ids.toDF("_wanted_id")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_wanted_id"]), "left_semi")
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 

@@ -44,13 +44,13 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def find_terms(automaton: ahocorasick.Automaton, url: str) -> set[tuple[str, bool]]:
-    """(term, strict) for the vocabulary's terms that stand as whole words in ``url``."""
+def find_terms(automaton: ahocorasick.Automaton, url: str) -> set[str]:
+    """The vocabulary's terms that stand as whole words in ``url``."""
     found = set()
-    for end, (term, strict) in automaton.iter(url):
+    for end, term in automaton.iter(url):
         start = end - len(term) + 1
         if not (start and url[start - 1].isalnum()) and not url[end + 1:end + 2].isalnum():
-            found.add((term, strict))
+            found.add(term)
     return found
 
 
@@ -64,22 +64,18 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], strict: tuple[str, ...]
     """
     ship_package(pages.sparkSession)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<string>")
+    def terms_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
-        for terms, is_strict in ((soft, False), (strict, True)):
-            for term in terms:
-                automaton.add_word(term, (term, is_strict))
+        for term in {*strict, *soft}:
+            automaton.add_word(term, term)
         automaton.make_automaton()
-        for batch in batches:
-            found = [find_terms(automaton, (host + path).lower()) for host, path in zip(batch["host"], batch["path"])]
-            batch["terms"] = [sorted(term for term, _ in terms) for terms in found]
-            batch["verdict"] = [BLOCK if any(s for _, s in terms) or len(terms) >= soft_needed else ALLOW for terms in found]
-            yield batch[["page_id", "host", "path", "rule", "verdict", "terms"]]
+        for urls in batches:
+            yield pd.Series([sorted(find_terms(automaton, url)) for url in urls], dtype="object")
 
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    ruled = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    page_id = pages.schema["page_id"].dataType.simpleString()
-    judged = ruled.mapInPandas(judge, f"page_id {page_id}, host string, path string, rule string, verdict string, terms array<string>")
-    by_rule = F.create_map(*[F.lit(x) for item in rules.items() for x in item]) if rules else F.create_map().cast("map<string,string>")
-    return judged.withColumn("verdict", F.coalesce(F.try_element_at(by_rule, F.col("rule")), "verdict"))
+    found = parts.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules), "terms": terms_in(F.lower(F.concat("host", "path")))})
+    vocabulary = F.when(F.arrays_overlap("terms", F.array(*map(F.lit, strict))) | (F.size("terms") >= soft_needed), BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], vocabulary)
+    return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "terms")
