@@ -130,11 +130,12 @@ def matches(text: str, matcher: StemMatcher) -> set[tuple[int, int, bool]]:
 
 
 def learn_stems(examples: list[tuple[bool, str]], clean_weight: float, support: int = 3, precision: float = 0.9,
-                lengths: range = range(4, 13)) -> list[str]:
+                frequent: float = 0.02, lengths: range = range(4, 13)) -> list[str]:
     """Word beginnings that mark toxic documents, from (toxic, space-joined distinct words) examples.
 
     Of all beginnings with the wanted precision, the one in most toxic documents not yet covered is taken
-    first, the longest of equals, until the next would add fewer than ``support`` documents.
+    first, the longest of equals, until the next would add fewer than ``support`` documents.  Others in at least
+    the share ``frequent`` of the toxic documents follow, as elsewhere they may occur alone.
     """
     beginnings = lambda words: {w[:n] for w in words.split(" ") for n in lengths if n <= len(w)}
     toxic = [words for is_toxic, words in examples if is_toxic]
@@ -165,6 +166,11 @@ def learn_stems(examples: list[tuple[bool, str]], clean_weight: float, support:
             continue
         stems.append(b)
         covered |= docs_of[b]
+    for b in sorted(docs_of, key=lambda b: (-len(docs_of[b]), -len(b), b)):
+        if len(docs_of[b]) < max(support, frequent * len(toxic)):
+            break
+        if not any(b.startswith(s) or s.startswith(b) for s in stems):
+            stems.append(b)
     return stems
 
 
@@ -205,7 +211,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     def observe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = StemMatcher(stems)
         for batch in batches:
-            rows = [(toxic, *m) for toxic, text in zip(batch["toxic"], batch["text"]) for m in matches(text, matcher) or {(-1, 0, False)}]
+            rows = []
+            for toxic, text in zip(batch["toxic"], batch["text"]):
+                found = matches(text, matcher)
+                # an exact match explains the label, so misspelled ones are judged by documents without any
+                telling = {m for m in found if m[1] == EXACT} or found or {(-1, 0, False)}
+                rows += [(toxic, *m) for m in telling]
             yield pd.DataFrame(rows, columns=["toxic", "stem", "kind", "quoted"])
 
     seen: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0])
