@@ -68,7 +68,8 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
                           "score": pd.Series(dtype="float64"), "rounded": pd.Series(dtype="float64")})
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["side"] == 0]
+        # in order of their ids, so that products round alike however the rows arrived
+        q = pdf[pdf["side"] == 0].sort_values("id")
         c = pdf[pdf["side"] == 1].sort_values("id")
         if len(q) == 0 or len(c) == 0:
             return empty

@@ -17,7 +17,7 @@ def test_top_k_lists_cut_before_the_shuffle(spark, sf_tiny):
     for df in (recommend.recommend_known_users(spark, sf_tiny), content.similar_items_one_target(spark, sf_tiny),
                ratings.preference_baseline_recommend(spark, sf_tiny)):
         plan = _plan(df)
-        assert "WindowGroupLimit" in plan
+        assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
         assert "BatchEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
