@@ -17,6 +17,8 @@ KEPT_LANGUAGES = ("en", "cn", "ja", "kr")
 
 # Image host prefixes used by the client for posters and backdrops.
 POSTER_BASE = "https://images.invalid/w500"
+ORIGINAL_BASE = "https://images.invalid/original"
+VIDEO_BASE = "https://www.youtube.com/watch?v="
 
 # A decimal number, without the type suffixes and hexadecimal forms that a cast would also read.
 DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"

@@ -23,7 +23,7 @@ def search_names(movie_titles: DataFrame, people: DataFrame) -> DataFrame:
     return movies.unionByName(persons).filter(F.size("words") > 0)
 
 
-def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
+def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20, shown: DataFrame | None = None) -> DataFrame:
     """Up to ``k`` ranked hits per search: every query word must be a word of the name.
 
     Searches are first reduced to distinct (type, word list) queries, so a query
@@ -33,6 +33,9 @@ def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFr
     name.  Match classes: exact (same word list), prefix (name starts with the
     query's words), words (all present).  Answers (at most ``k`` per query) are
     then joined back to the searches.
+
+    ``shown`` (search_type, hit_id and any further columns) adds its columns to
+    the ranked hits and hides those it lacks; ranks stay as they were.
     """
     q = (searches.filter((F.col("op") == "search") & ~is_blank("query"))
          .select("seq", "search_type", words("query").alias("qwords")))
@@ -54,8 +57,12 @@ def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFr
     scored = checked.select("search_type", "qwords", F.col("id").alias("hit_id"), match.alias("match"))
     order_key = F.when(F.col("match") == "exact", 0).when(F.col("match") == "prefix", 1).otherwise(2)
     answers = top_k_per_key(scored, ["search_type", "qwords"], [order_key.asc(), F.col("hit_id").asc()], k)
+    extra = []
+    if shown is not None:
+        answers = answers.join(shown, ["search_type", "hit_id"])
+        extra = [c for c in shown.columns if c != "hit_id"]
     return (q.join(answers, ["search_type", "qwords"])
-            .select("seq", "hit_id", "rank", "match"))
+            .select("seq", "hit_id", "rank", "match", *extra))
 
 
 def weekly_activity(accepted: DataFrame) -> DataFrame:

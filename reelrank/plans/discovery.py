@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import ORIGINAL_BASE, first_nonempty, image_url
 from reelrank.operators import discovery as dv
-from reelrank.plans.tables import LOAD_ACCOUNTS_SQL, accepted_changes, accepted_users, catalog_detail_rows
+from reelrank.plans.tables import DETAILS_SQL, LOAD_ACCOUNTS_SQL, accepted_changes, accepted_users, catalog_detail_rows
 from reelrank.sources.tables import read_table
 
 TRENDING_K = 20
@@ -19,6 +20,19 @@ def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.search_catalog(read_table(spark, data_dir, "search_log"), names)
 
 
+def search_results_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result page of every logged search: hits with name and picture, hiding those without a picture."""
+    titles, people = catalog_detail_rows(spark, data_dir), read_table(spark, data_dir, "people")
+    movies = titles.select(F.lit("movie").alias("search_type"), F.col("item_id").alias("hit_id"),
+                           F.col("title").alias("name"), F.col("poster_path").alias("picture"))
+    persons = people.select(F.lit("person").alias("search_type"), F.col("person_id").alias("hit_id"), "name",
+                            F.col("profile_path").alias("picture"))
+    pictured = movies.unionByName(persons).filter(first_nonempty("picture").isNotNull())
+    hits = dv.search_catalog(read_table(spark, data_dir, "search_log"), dv.search_names(titles, people), shown=pictured)
+    return hits.select("seq", "rank", "hit_id", F.upper("search_type").alias("type_label"), "name",
+                       image_url("picture", ORIGINAL_BASE).alias("image_url"))
+
+
 def trending_items_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's 20 items rated by the most distinct users."""
     return dv.trending_weekly(dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False)), TRENDING_K)
@@ -29,12 +43,17 @@ def trending_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.trending_weekly_approx(dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False)), TRENDING_K)
 
 
+def latest_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest week of the weekly trending lists; only that week's changes are counted."""
+    activity = dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False))
+    latest = activity.agg(F.max("week")).first()[0]
+    return dv.trending_weekly(activity.filter(F.col("week") == F.lit(latest)), TRENDING_K)
+
+
 def featured_pick_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """One featured item per admitted user, drawn from the latest week's trending list."""
-    trending = trending_items_weekly(spark, data_dir)
-    latest = trending.agg(F.max("week")).first()[0]
-    # the latest week's list holds at most TRENDING_K rows: a bounded report
-    picks = [r.item_id for r in trending.filter(F.col("week") == latest).orderBy("rank").collect()] if latest else []
+    # one week's list holds at most TRENDING_K rows: a bounded report
+    picks = [r.item_id for r in latest_trending(spark, data_dir).orderBy("rank").collect()]
     return dv.featured_pick(accepted_users(spark, data_dir).select("user_key"), picks, PICK_SEED)
 
 
@@ -86,6 +105,19 @@ r AS (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY CASE match WHEN 'ex
 SELECT seq, hit_id, rank, match FROM r WHERE rank <= 20
 """
 
+SEARCH_RESULTS_SERVED_SQL = f"""
+WITH h AS ({SEARCH_CATALOG_SQL}),
+s AS (SELECT h.seq, h.rank, h.hit_id, l.search_type FROM h JOIN search_log l USING (seq)),
+d AS ({DETAILS_SQL}),
+named AS (
+  SELECT s.seq, s.rank, s.hit_id, upper(s.search_type) AS type_label,
+         CASE s.search_type WHEN 'movie' THEN d.title ELSE p.name END AS name,
+         CASE s.search_type WHEN 'movie' THEN d.poster_path ELSE p.profile_path END AS picture
+  FROM s LEFT JOIN d ON d.id = s.hit_id LEFT JOIN people p ON p.person_id = s.hit_id)
+SELECT seq, rank, hit_id, type_label, name, 'https://images.invalid/original' || picture AS image_url
+FROM named WHERE picture <> ''
+"""
+
 FEATURED_PICK_SQL = f"""
 WITH t AS ({TRENDING_ITEMS_WEEKLY_SQL}),
 latest AS (SELECT item_id, rank FROM t WHERE week = (SELECT max(week) FROM t)),

@@ -232,7 +232,7 @@ QUARANTINED_CHANGES_SQL = f"""
 SELECT seq, ts, user_id, item_id, op, rating, reason FROM ({_CHECKED_CHANGES}) WHERE reason IS NOT NULL
 """
 
-_ACCEPTED = f"""
+ACCEPTED_CHANGES_SQL = f"""
 SELECT seq, ts, user_id, CAST(trim(item_id) AS BIGINT) AS item_id, op, rating
 FROM ({_CHECKED_CHANGES}) WHERE reason IS NULL
 """
@@ -246,7 +246,7 @@ SELECT * EXCLUDE (rn), coalesce(nullif(title, ''), nullif(original_title, '')) A
 MERGED_RATINGS_SQL = f"""
 WITH snap AS ({DEDUP_RATING_ROWS_SQL}),
 base AS (SELECT max(row_id) AS b FROM rating_rows),
-acc AS ({_ACCEPTED}),
+acc AS ({ACCEPTED_CHANGES_SQL}),
 dels AS (SELECT user_id, item_id, max(seq) AS last_delete FROM acc WHERE op = 'delete' GROUP BY 1, 2),
 rates AS (SELECT a.* FROM acc a LEFT JOIN dels d USING (user_id, item_id)
           WHERE a.op = 'rate' AND (d.last_delete IS NULL OR a.seq > d.last_delete)),
@@ -280,7 +280,7 @@ SELECT user_id, item_id, position, CAST(ceil(position / 4) AS INT) AS page, CAST
 
 ITEM_DETAILS_LOOKUP_SQL = f"""
 SELECT i.item_id, d.id IS NOT NULL AS found, d.display_title AS title, d.poster_path, d.overview, d.release_date
-FROM (SELECT DISTINCT item_id FROM ({_ACCEPTED})) i LEFT JOIN ({DETAILS_SQL}) d ON d.id = i.item_id
+FROM (SELECT DISTINCT item_id FROM ({ACCEPTED_CHANGES_SQL})) i LEFT JOIN ({DETAILS_SQL}) d ON d.id = i.item_id
 """
 
 SEARCH_HISTORY_SQL = f"""
