@@ -29,26 +29,25 @@ def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
      .coalesce(1).write.mode("errorifexists").text(path))
 
 
-def read_json_records(spark: SparkSession, path: str, recursive: bool = False) -> list[dict]:
-    """Read small JSON records; an absent path gives an empty list."""
+def newest_json_record(spark: SparkSession, path: str) -> dict | None:
+    """The record in the folder under ``path`` whose name sorts last, or None."""
     try:
-        reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
-        rows = reader.text(path).collect()
-    except AnalysisException:
-        return []
-    return [json.loads(r.value) for r in rows if r.value]
+        records = spark.read.option("recursiveFileLookup", "true").text(path)
+    except AnalysisException:  # nothing was written there yet
+        return None
+    newest = records.filter("value <> ''").agg(F.max_by("value", "_metadata.file_path")).first()[0]
+    return json.loads(newest) if newest else None
 
 
 def write_marker(spark: SparkSession, path: str, record: dict) -> None:
     """Add a completion marker under ``path``; the newest marker is the one that counts."""
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    write_json_record(spark, f"{path}/_markers/{stamp}", {**record, "_stamp": stamp})
+    write_json_record(spark, f"{path}/_markers/{stamp}", record)
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """The newest completion marker under ``path``, or None."""
-    recs = read_json_records(spark, f"{path}/_markers", recursive=True)
-    return max(recs, key=lambda r: r["_stamp"]) if recs else None
+    return newest_json_record(spark, f"{path}/_markers")
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -89,15 +88,9 @@ def materialize_once(spark: SparkSession, path: str, params: dict, build: Callab
 
 # ---- versioned tables -------------------------------------------------------
 
-def commits(spark: SparkSession, table: str) -> list[dict]:
-    """Commit records of a versioned table, oldest first."""
-    recs = read_json_records(spark, f"{table}/_commits", recursive=True)
-    return sorted(recs, key=lambda r: r["version"])
-
-
 def latest_commit(spark: SparkSession, table: str) -> dict | None:
-    recs = commits(spark, table)
-    return recs[-1] if recs else None
+    """The commit record of a table's highest version."""
+    return newest_json_record(spark, f"{table}/_commits")
 
 
 def publish_version(df: DataFrame, table: str, version: int, meta: dict | None = None,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.functions.columns import utc_day
 from reelrank.operators import changes as ch
 from reelrank.operators.ranking import top_k_per_key
-from reelrank.sources.store import read_json_records, write_json_record
+from reelrank.sources.store import newest_json_record, write_json_record
 
 LATENESS = "3 days"
 # Weeks start on Monday; epoch day 0 (1970-01-01) is a Thursday, 4 days before Monday 1970-01-05.
@@ -46,16 +47,15 @@ def rank_closed_weeks(counts: DataFrame, k: int = 20) -> DataFrame:
 def start_trending(changes: DataFrame, output: str, checkpoint: str, k: int = 20, **trigger) -> StreamingQuery:
     """Run the weekly trending stream, adding each closed week's top ``k`` under ``output``."""
     spark = changes.sparkSession
-    done = {r["batch_id"] for r in read_json_records(spark, f"{output}/_done", recursive=True)}
+    # batches come in the order of their ids
+    done = (newest_json_record(spark, f"{output}/_done") or {"batch_id": -1})["batch_id"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in done:
+        if batch_id <= done:
             return
-        data = f"{output}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rank_closed_weeks(batch, k).write.mode("errorifexists").parquet(data)
-        write_json_record(spark, f"{output}/_done/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}",
-                          {"batch_id": batch_id, "data": data})
-        done.add(batch_id)
+        attempt = f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rank_closed_weeks(batch, k).write.mode("errorifexists").parquet(f"{output}/data/{attempt}")
+        write_json_record(spark, f"{output}/_done/{attempt}", {"batch_id": batch_id})
 
     counts = weekly_user_counts(changes)
     writer = counts.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
@@ -64,7 +64,11 @@ def start_trending(changes: DataFrame, output: str, checkpoint: str, k: int = 20
 
 def read_trending(spark: SparkSession, output: str) -> DataFrame:
     """All weeks emitted so far under ``output``: (week, item_id, users, rank)."""
-    paths = sorted({r["data"] for r in read_json_records(spark, f"{output}/_done", recursive=True)})
-    if not paths:
+    attempt = F.regexp_extract("_metadata.file_path", r"(batch=[^/]+)/[^/]+$", 1).alias("attempt")
+    files = spark.read.option("recursiveFileLookup", "true")
+    try:
+        finished = files.text(f"{output}/_done").select(attempt).distinct()
+    except AnalysisException:  # no batch is finished yet
         return spark.createDataFrame([], "week date, item_id long, users long, rank int")
-    return spark.read.parquet(*paths).select("week", "item_id", "users", "rank")
+    weeks = files.schema("week date, item_id long, users long, rank int").parquet(f"{output}/data")
+    return weeks.select("*", attempt).join(finished, "attempt", "left_semi").drop("attempt")

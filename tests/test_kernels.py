@@ -92,7 +92,7 @@ def test_stream_offers_newly_rated_items_to_users_touched_before(spark, tmp_path
         "*", "timestamp_seconds(0) created_at", "timestamp_seconds(0) updated_at")
     users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id long, features array<float>")
     items = spark.createDataFrame([(i, [1.0 + i, 1.0]) for i in (10, 11, 12)], "id long, features array<float>")
-    refresher = RecommendationRefresher(spark, f"{tmp_path}/home", rows, users, items, n_buckets=2)
+    refresher = RecommendationRefresher(spark, f"{tmp_path}/home", rows, users, items, max_folders=2)
     log = "seq long, ts timestamp, user_id long, item_id string, op string, rating double"
     import datetime as dt
     t = dt.datetime(2024, 1, 1)
@@ -100,6 +100,6 @@ def test_stream_offers_newly_rated_items_to_users_touched_before(spark, tmp_path
     for batch in batches:
         spark.createDataFrame(batch, log).write.mode("append").parquet(f"{tmp_path}/log")
         refresher.start(spark.readStream.schema(log).parquet(f"{tmp_path}/log"), f"{tmp_path}/checkpoint").awaitTermination()
-        now = refresher.ratings.store.read(refresher.ratings.store.latest(), "ratings")
+        now = refresher.ratings.ratings()
         want = sorted(map(tuple, recommend_rows(now, users, items).filter("user_id = 1").collect()))
         assert sorted(map(tuple, refresher.recommendations().filter("user_id = 1").collect())) == want
