@@ -24,8 +24,9 @@ def rotate_perspectives(turns: DataFrame, part: int = PART) -> DataFrame:
 
     ``turns`` has conv_id, turn, role (the speaker's name, or ``system``) and text.  ``masks`` lists the
     [start, end) ranges of ``text``, in code points, that the perspective's speaker said, end marker
-    included: these are to be learned.  Long dialogues go on in further parts, ``part`` turn numbers each, so
-    that no example grows without bound; a part in which the participant is silent gives no example.
+    included: these are to be learned.  Long dialogues go on in further parts, ``part`` turn numbers each.
+    Every participant gets every part, also those in which they are silent, and each part begins with the
+    system turns of the parts before it; ``n_turns`` leaves these repetitions out.
 
     Repeated rows count once.  A null role is a speaker named ``unknown``, a null text an empty turn, and
     turns without a number come first, in a part of their own (-1).  Turns with equal numbers are ordered by
@@ -34,7 +35,11 @@ def rotate_perspectives(turns: DataFrame, part: int = PART) -> DataFrame:
     said = turns.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / part), F.lit(-1)).cast("long").alias("part"), F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("speaker"), text_or_empty().alias("text")).distinct()
-    dialogues = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    turn, system = F.struct("part", "turn", "speaker", "text"), F.col("speaker") == "system"
+    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    shared = said.groupBy(F.col("conv_id").alias("_conv_id")).agg(
+        F.collect_set(F.when(~system, F.col("speaker"))).alias("speakers"), F.array_sort(F.collect_list(F.when(system, turn))).alias("system"))
+    dialogues = parts.join(shared, F.col("conv_id").eqNullSafe(F.col("_conv_id")))
 
     def segment(turn: Column, who: Column) -> Column:
         own, system = turn["speaker"] == who, turn["speaker"] == "system"
@@ -49,8 +54,8 @@ def rotate_perspectives(turns: DataFrame, part: int = PART) -> DataFrame:
         return F.struct(F.array_join(F.transform(segments, lambda s: s["text"]), "").alias("text"),
                         F.transform(F.filter(ranges, lambda r: r["own"]), lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))).alias("masks"))
 
-    speakers = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
-    views = dialogues.withColumn("perspective", F.explode(F.filter(speakers, lambda s: s != "system")))
-    rendered = let(F.transform("turns", lambda t: segment(t, F.col("perspective"))), render)
+    views = dialogues.withColumn("perspective", F.explode("speakers"))
+    shown = F.concat(F.filter("system", lambda t: t["part"] < F.col("part")), "turns")
+    rendered = let(F.transform(shown, lambda t: segment(t, F.col("perspective"))), render)
     return (views.select("conv_id", "perspective", "part", rendered.alias("r"), F.size("turns").cast("long").alias("n_turns"))
             .select("conv_id", "perspective", "part", "r.text", "r.masks", "n_turns"))

@@ -171,8 +171,11 @@ def test_every_participant_gets_the_dialogue(spark):
     # an invented dialogue
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 70, None, "late"), (2, 0, "system", "x")]
     rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
-    assert {(r.conv_id, r.perspective, r.part) for r in rows} == {(1, "ann", 0), (1, "bob", 0), (1, "unknown", 1)}
-    ann = next(r for r in rows if r.perspective == "ann")
+    assert {(r.conv_id, r.perspective, r.part) for r in rows} == {(1, who, part) for who in ("ann", "bob", "unknown") for part in (0, 1)}
+    late = {r.perspective: r.text for r in rows if r.part == 1}
+    assert late["ann"] == late["bob"] == "<|system|>\nBe kind.<|end|>\n<|user name=unknown|>\nlate<|end|>\n"
+    assert late["unknown"] == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nlate<|end|>\n"
+    ann = next(r for r in rows if r.perspective == "ann" and r.part == 0)
     assert ann.text == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi é<|end|>\n<|user name=bob|>\n<|end|>\n<|assistant|>\nBye<|end|>\n"
     assert [ann.text[m.start:m.end] for m in ann.masks] == ["Hi é<|end|>", "Bye<|end|>"]
 
