@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.pii import running_total
 from reelrank.llm.text import let, text_or_empty
+from reelrank.operators.ranking import rank_within_groups
 
-PART = 64  # turn numbers covered by one example
+PART = 64  # turns of a dialogue in one example
 
 
 def _turn_start(role: Column, name: Column) -> Column:
@@ -24,22 +25,25 @@ def rotate_perspectives(turns: DataFrame, part: int = PART) -> DataFrame:
 
     ``turns`` has conv_id, turn, role (the speaker's name, or ``system``) and text.  ``masks`` lists the
     [start, end) ranges of ``text``, in code points, that the perspective's speaker said, end marker
-    included: these are to be learned.  Long dialogues go on in further parts, ``part`` turn numbers each.
+    included: these are to be learned.  Long dialogues go on in further parts, ``part`` turns each.
     Every participant gets every part, also those in which they are silent, and each part begins with the
     system turns of the parts before it; ``n_turns`` leaves these repetitions out.
 
     Repeated rows count once.  A null role is a speaker named ``unknown``, a null text an empty turn, and
-    turns without a number come first, in a part of their own (-1).  Turns with equal numbers are ordered by
-    speaker and text.  Dialogues with system turns only, and empty tables, give no rows.
+    turns without a number come first.  Turns with equal numbers are ordered by speaker and text.  Turns without
+    a conv_id are taken as one dialogue.  Dialogues with system turns only, and empty tables, give no rows.
     """
     said = turns.select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / part), F.lit(-1)).cast("long").alias("part"), F.col("turn").cast("long").alias("turn"),
+        F.struct("conv_id").alias("dialogue"), F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("speaker"), text_or_empty().alias("text")).distinct()
-    turn, system = F.struct("part", "turn", "speaker", "text"), F.col("speaker") == "system"
-    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-    shared = said.groupBy(F.col("conv_id").alias("_conv_id")).agg(
+    # a struct, as a null key would match nothing
+    ranked = rank_within_groups(said, "dialogue", [F.col("turn"), F.col("speaker"), F.col("text")], "place")
+    placed = ranked.withColumn("part", F.floor((F.col("place") - 1) / part).cast("long"))
+    turn, system = F.struct("place", "part", "speaker", "text"), F.col("speaker") == "system"
+    parts = placed.groupBy("dialogue", "part").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    shared = placed.groupBy("dialogue").agg(
         F.collect_set(F.when(~system, F.col("speaker"))).alias("speakers"), F.array_sort(F.collect_list(F.when(system, turn))).alias("system"))
-    dialogues = parts.join(shared, F.col("conv_id").eqNullSafe(F.col("_conv_id")))
+    dialogues = parts.join(shared, "dialogue")
 
     def segment(turn: Column, who: Column) -> Column:
         own, system = turn["speaker"] == who, turn["speaker"] == "system"
@@ -57,5 +61,5 @@ def rotate_perspectives(turns: DataFrame, part: int = PART) -> DataFrame:
     views = dialogues.withColumn("perspective", F.explode("speakers"))
     shown = F.concat(F.filter("system", lambda t: t["part"] < F.col("part")), "turns")
     rendered = let(F.transform(shown, lambda t: segment(t, F.col("perspective"))), render)
-    return (views.select("conv_id", "perspective", "part", rendered.alias("r"), F.size("turns").cast("long").alias("n_turns"))
+    return (views.select("dialogue.conv_id", "perspective", "part", rendered.alias("r"), F.size("turns").cast("long").alias("n_turns"))
             .select("conv_id", "perspective", "part", "r.text", "r.masks", "n_turns"))

@@ -170,7 +170,7 @@ def test_url_rules_and_terms(spark):
 def test_every_participant_gets_the_dialogue(spark):
     # an invented dialogue
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 70, None, "late"), (2, 0, "system", "x")]
-    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), part=4).collect()
     assert {(r.conv_id, r.perspective, r.part) for r in rows} == {(1, who, part) for who in ("ann", "bob", "unknown") for part in (0, 1)}
     late = {r.perspective: r.text for r in rows if r.part == 1}
     assert late["ann"] == late["bob"] == "<|system|>\nBe kind.<|end|>\n<|user name=unknown|>\nlate<|end|>\n"
@@ -180,6 +180,19 @@ def test_every_participant_gets_the_dialogue(spark):
     assert [ann.text[m.start:m.end] for m in ann.masks] == ["Hi é<|end|>", "Bye<|end|>"]
 
 
+def test_turns_without_numbers_fill_parts(spark):
+    # invented turns, more than one task should number
+    turns = spark.range(100_100).select(F.lit(None).cast("long").alias("conv_id"), F.lit(None).cast("int").alias("turn"),
+                                        F.when(F.col("id") % 2 == 0, "ann").otherwise("bob").alias("role"), F.format_string("%06d", "id").alias("text"))
+    few = spark.createDataFrame([(1, None, "cleo", "b"), (1, 0, "cleo", "c"), (1, None, "cleo", "a")], "conv_id long, turn int, role string, text string")
+    rows = chat.rotate_perspectives(turns.union(few)).select("conv_id", "perspective", "part", "n_turns", F.regexp_extract_all("text", F.lit(r"\n(\w+)<"), 1).alias("said")).collect()
+    for who in ("ann", "bob"):
+        own = sorted((r for r in rows if r.perspective == who), key=lambda r: r.part)
+        assert max(r.n_turns for r in own) == 64 and [r.part for r in own] == list(range(len(own)))
+        assert [int(t) for r in own for t in r.said] == [*range(0, 100_100, 2), *range(1, 100_100, 2)]
+    assert [(r.conv_id, r.said) for r in rows if r.perspective == "cleo"] == [(1, ["a", "b", "c"])]
+
+
 def test_targets_are_shared_by_weight_and_capped():
     got = mixing.allot_targets({"a": 100, "b": 1000, None: 1000, "c": 0})
     assert got["a"] == 200 and got["c"] == 0 and sum(got.values()) == pytest.approx(3150)
