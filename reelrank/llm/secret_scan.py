@@ -24,7 +24,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
+# Lines in either base64 alphabet, from where a DER sequence or OpenSSH's format name may begin.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?=M[A-P]|b3Blbn)([A-Za-z0-9+/_-]{40,})(?:\r?\n[A-Za-z0-9+/_-]+)*")
+BASE64_END = re.compile(r"(?![A-Za-z0-9+/])={0,2}")
 ARMOR = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----")
 
 
@@ -71,6 +74,42 @@ def is_key(data: bytes) -> bool:
     return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 and any(len(c) >= 16 for _, c in inner[1:])
 
 
+def key_size(data: bytes) -> int | None:
+    """Bytes of the key that ``data`` begins with, by the lengths it states; None if an OpenSSH key is cut off."""
+    if not data.startswith(b"openssh-key-v1\0"):
+        size = data[1] & 0x7F if data[1] & 0x80 else 0
+        return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
+    at, fields = 15, 3  # cipher, key derivation and its options; then a number of public keys, these, and the private part
+    while fields and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        fields -= 1
+    fields, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
+    while fields and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        fields -= 1
+    return None if fields else at
+
+
+def base64_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every key in base64.  Where it ends is told by its own length, as text may follow on the next line."""
+    found, at = [], 0
+    while run := BASE64.search(text, at):
+        at = run.end(1)
+        digits = re.sub(r"[\r\n]", "", run[0])
+        size = key_size(_decoded(digits[:len(digits) // 4 * 4]))
+        left = len(digits) if size is None else (4 * size + 2) // 3
+        if left > len(digits) or not is_key(_decoded(digits[:left - (left % 4 == 1)])):
+            continue
+        for line in re.finditer(r"[^\r\n]+", run[0]):
+            if left <= len(line[0]):
+                break
+            left -= len(line[0])
+        if end := BASE64_END.match(text, run.start() + line.start() + left):
+            found.append((run.start(), end.end()))
+            at = end.end()
+    return found
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part of a dotted token decodes to a header naming its algorithm."""
     try:
@@ -89,9 +128,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     for m in HEX.finditer(text):
         found.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
-            found.append((m.start(), 3, m.end()))
-    found += [(m.start(), 3, m.end()) for m in BASE64.finditer(text) if is_key(_decoded(m[0]))]
+    found += [(m.start(), 3, m.end()) for m in HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
+    found += [(start, 3, end) for start, end in base64_keys(text)]
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(found)

@@ -1,5 +1,6 @@
 """Text operators against plain versions, on small made-up documents with odd rows among them."""
 
+import base64
 import hashlib
 import os
 import random
@@ -151,6 +152,27 @@ def test_secrets_need_structure():
     assert secret_scan.find_secrets(text) == [(2, 0, 22), (36, 1, 52), (53, 2, 85)]
 
 
+@pytest.mark.parametrize("size", [40, 41, 42, 100, 101, 102])
+def test_encoded_keys_amid_text(size):
+    # made-up keys: a version number and key material
+    body = bytes([0x02, 0x01, 0x00, 0x04, size]) + b"\xfb\xff\xbe" * (size // 3) + bytes(size % 3) + bytes([0x05, 0x00])
+    key = bytes([0x30, len(body)]) + body
+    name = lambda part: len(part).to_bytes(4, "big") + part
+    openssh = b"openssh-key-v1\0" + name(b"none") * 2 + name(b"") + (1).to_bytes(4, "big") + name(bytes(51)) + name(b"\xfb" * size)
+    keys = lambda text: [text[start:end] for start, kind, end in secret_scan.find_secrets(text) if kind == 3]
+    for data in (key, openssh):
+        for encode in (base64.b64encode, base64.urlsafe_b64encode):
+            padded = encode(data).decode()
+            for whole in (padded, padded.rstrip("=")):
+                wrapped = "\n".join(whole[i:i + 64] for i in range(0, len(whole), 64))
+                for text in (whole, wrapped):
+                    assert keys(f"Then\n{text}\nordinary words follow") == [text]
+                    assert keys(f"{text}\n{text}\n-----END PRIVATE KEY-----") == [text, text]
+    assert keys(f"é {key.hex().upper()}\nword") == [key.hex().upper()] and keys(key.hex()) == [key.hex()]
+    assert all(kind == 3 for _, kind, _ in secret_scan.find_secrets(key.hex().upper()))
+    assert keys(base64.b64encode(key).decode()[:50] + "\nwords") == keys("M" * 5000) == keys("MA" * 40 + "\nMIIE") == []
+
+
 def test_secret_scan_of_odd_rows(docs):
     rows = secret_scan.scan_secrets(docs).collect()
     assert len(rows) == docs.count() and all(r.spans == "" for r in rows)
