@@ -2,12 +2,14 @@
 
 A rule names a host and the beginning of a path (``example.org/fr/``) and holds for the host and all its
 subdomains; the longest rule that fits decides.  Other URLs are blocked for one strict term or for several
-different soft terms in its host and path.  Terms count only as whole words: ``sex`` is not found in ``essex``.
+different soft terms anywhere after ``://``; search words and redirection targets count too.  Terms count only
+as whole words: ``sex`` is not found in ``essex``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -24,14 +26,16 @@ SOFT_TERMS = ("adult", "sex", "sexy", "nude", "naked", "erotic", "fetish", "dati
               "slots", "jackpot", "gambling", "win", "bonus", "pills", "pharmacy", "cheap", "replica", "crack", "keygen",
               "torrent", "nulled", "loan", "payday", "free", "hot", "x",
               "ads", "track", "tracker", "spam", "farm")
+# Ordinary values of parameters, as in ``ref=x``; they count in host and path only.
+NOT_IN_QUERY = frozenset({"x"})
 
 
-def url_parts(url: Column) -> tuple[Column, Column]:
-    """Host (A-Z lower-cased) and path of a URL; both empty without ``://``."""
-    pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
+    """Host (A-Z lower-cased), path, and query with fragment of a URL; all empty without ``://``."""
+    pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)"
     url = F.coalesce(url, F.lit(""))
     host = F.regexp_extract(url, pattern, 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.regexp_extract(url, pattern, 2)
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.regexp_extract(url, pattern, 2), F.regexp_extract(url, pattern, 3)
 
 
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -65,17 +69,18 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], strict: tuple[str, ...]
     ship_package(pages.sparkSession)
 
     @F.pandas_udf("array<string>")
-    def terms_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def terms_in(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
         for term in {*strict, *soft}:
             automaton.add_word(term, term)
         automaton.make_automaton()
-        for urls in batches:
-            yield pd.Series([sorted(find_terms(automaton, url)) for url in urls], dtype="object")
+        for places, queries in batches:
+            yield pd.Series([sorted(find_terms(automaton, place) | (find_terms(automaton, unquote(query).lower()) - NOT_IN_QUERY if query else set()))
+                             for place, query in zip(places, queries)], dtype="object")
 
-    host, path = url_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    found = parts.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules), "terms": terms_in(F.lower(F.concat("host", "path")))})
+    host, path, query = url_parts(F.col("url"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
+    found = parts.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules), "terms": terms_in(F.lower(F.concat("host", "path")), F.col("query"))})
     vocabulary = F.when(F.arrays_overlap("terms", F.array(*map(F.lit, strict))) | (F.size("terms") >= soft_needed), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], vocabulary)
     return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "terms")

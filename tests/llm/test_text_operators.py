@@ -181,7 +181,9 @@ def test_secret_scan_of_odd_rows(docs):
 def test_url_rules_and_terms(spark):
     urls = {None: "allow", "no scheme": "allow", "http://a.net/x": "block", "https://M.Example.NET/en/1": "allow", "http://example.net": "allow",
             "http://b.org/fr/x?y": "allow", "http://casino.b.org/": "block", "http://www.essex.org/": "allow", "http://free-bets.org/": "block",
-            "http://free.org/?q=bets": "allow", "http://xexample.com/de/": "allow", "http://w.example.com/de/": "block"}
+            "http://free.org/?q=bets": "block", "http://xexample.com/de/": "allow", "http://w.example.com/de/": "block",
+            "http://a.org/search?q=Casino": "block", "http://a.org/go?to=http://porn.b.org/": "block", "http://a.org/go?to=http%3A%2F%2Fporn.b.org": "block",
+            "http://a.org/#casino": "block", "http://free.org/?ref=x": "allow", "http://free.org/x": "block"}
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: r for r in url_filter.filter_urls(pages, rules).collect()}
