@@ -31,12 +31,14 @@ SENTENCE_CUT, HARD_CUT = 1, 8  # penalties in tokens of padding
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+# The vocabulary's one special token; rank files leave it out.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 # How a byte-level BPE splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class BytePairTokenizer(dict):
-    """Token ids of whole texts by the merge ranks in a ``.tiktoken`` file; names of special tokens are ordinary text.
+    """Token ids of whole texts by the merge ranks in a ``.tiktoken`` file; a spelled-out end-of-text mark is one token.
 
     Remembers the ids of up to ``remember`` words.  The split never joins characters across a single space that
     stands before a word, so texts are put together from words; where such a space follows or ends other white
@@ -52,7 +54,8 @@ class BytePairTokenizer(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.ends_sentence = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.end_of_text = np.array([END_OF_TEXT_ID], dtype="<u4").tobytes()
+        self.ends_sentence = np.zeros(max(*ranks.values(), END_OF_TEXT_ID) + 1, dtype=bool)
         self.starts_word = self.ends_sentence.copy()
         for token, rank in ranks.items():
             self.ends_sentence[rank] = token.endswith((b".", b"!", b"?"))
@@ -67,10 +70,13 @@ class BytePairTokenizer(dict):
         ids = self[word] = self._ids(" " + word)
         return ids
 
+    def _plain(self, text: str) -> bytes:
+        first, *words = [text] if self.SPACES.search(text) else text.split(" ")
+        return b"".join([self._ids(first), *map(self.__getitem__, words)])
+
     def encode(self, text: str) -> np.ndarray:
         """The text's ids, followed by the end id."""
-        first, *words = [text] if self.SPACES.search(text) else text.split(" ")
-        return np.frombuffer(b"".join([self._ids(first), *map(self.__getitem__, words), self.end]), dtype="<u4")
+        return np.frombuffer(self.end_of_text.join(map(self._plain, text.split(END_OF_TEXT))) + self.end, dtype="<u4")
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """Positions just after a sentence's last token."""

@@ -238,6 +238,8 @@ def test_mix_comes_near_its_targets(docs):
 
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
+    odd = ["<|endoftext|>", "One text. <|endoftext|> Another <|endoftext|><|endoftext|>  text\n<|endoftext|>\n end <|endoftext|", "a  <|endoftext|>b"]
+    docs = docs.union(docs.sparkSession.createDataFrame([(1000 + i, t, "s", "k", 0, "t") for i, t in enumerate(odd)], SCHEMA))
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
