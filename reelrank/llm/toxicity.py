@@ -24,7 +24,8 @@ from reelrank.llm.text import staged, text_or_empty
 from reelrank.session import ship_package
 
 WORD = re.compile(r"\w[\w@$!*]*")
-QUOTES = re.compile(r"\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
+QUOTE_MARKS = re.compile(r"[\"“”«»„\n]")
+CLOSING = {'"': '"', "“": "”", "«": "»", "„": "“"}
 REPORTING = frozenset("said says called quoted wrote reported word term insult slur dit disait appelé sagte nannte wort dijo llamó palabra".split())
 EXACT, MISSPELLED, LOOSE = 0, 1, 2  # the last: a misspelled stem inside a longer word
 UNSEEN_RATE = {EXACT: 0.9, MISSPELLED: 0.6, LOOSE: 0.1}
@@ -111,13 +112,31 @@ class ToxicityModel:
         return self.rates.get((stem, kind, quoted), self.kinds[kind, quoted])
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the outermost quotations, in order; marks are paired within a line from left to right."""
+    found: list[tuple[int, int]] = []
+    opened: dict[str, int] = {}  # awaited closing marks and where their quotations began
+    for mark in QUOTE_MARKS.finditer(text):
+        if mark[0] == "\n":
+            opened.clear()
+        elif mark[0] in opened:
+            start = opened[mark[0]]
+            while found and found[-1][0] > start:
+                found.pop()
+            found.append((start, mark.end()))
+            opened = {closing: at for closing, at in opened.items() if at < start}
+        elif mark[0] in CLOSING:
+            opened.setdefault(CLOSING[mark[0]], mark.start())
+    return found
+
+
 def matches(text: str, matcher: StemMatcher) -> set[tuple[int, int, bool]]:
     """Kinds of matches in a text: (stem, exact or misspelled, reported rather than said)."""
     text = text.lower()
     hits = {w: m for w in set(WORD.findall(text)) if (m := matcher.match(w))}
     if not hits:
         return set()
-    quotes = [m.span() for m in QUOTES.finditer(text)]
+    quotes = quotations(text)
     found, before, at = set(), [], 0
     for word in WORD.finditer(text):
         if hit := hits.get(word[0]):

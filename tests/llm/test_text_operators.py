@@ -284,6 +284,15 @@ def test_stems_match_with_one_edit():
     assert toxicity.matches("You utter GROBNIK!", matcher) == {(0, 0, False)}
 
 
+def test_quotations_of_any_length():
+    matcher = toxicity.StemMatcher(["grobnik"])  # an invented insult
+    long = "plain words " * 60
+    assert toxicity.matches(f'"{long} grobnik {long}" they went on', matcher) == {(0, 0, True)}
+    assert toxicity.matches(f'"{long}" you are a grobnik and "{long}"', matcher) == {(0, 0, False)}
+    quoted = lambda text: [text[start:end] for start, end in toxicity.quotations(text)]
+    assert quoted('“a "b" c” d "" e "f\n" g „h“ “i "j"') == ['“a "b" c”', '""', '" g „h“ “i "'] and quoted('“a "b" „c“') == ['"b"', "„c“"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(2)
     rows = []
