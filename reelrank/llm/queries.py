@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import chat, exact_dedup, mixing, packing, pii, quality, secret_scan, simhash, toxicity, url_filter
+from reelrank.llm import (chat, exact_dedup, lexical, merkle, mixing, packing, pii, quality, secret_scan, simhash, token_counts,
+                          toxicity, url_filter)
 from reelrank.llm.text import read_documents
 
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
+MOST_TOKENS = 4096
 TOXIC_FROM = 0.3
 
 # Rules on hosts and their subdomains, from the whole network down to one site's language section.
@@ -78,3 +81,28 @@ def secret_finds(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, also judged by the source they come from."""
     return quality.judge_quality(read_documents(spark, data_dir))
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
+    counted = token_counts.count_tokens(read_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MOST_TOKENS).alias("over_limit"))
+
+
+def row_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether each one's proof still leads to the root.
+
+    As a self-test, one in seven documents is checked with a character count that is off by one.
+    """
+    docs = read_documents(spark, data_dir)
+    digest = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("digest"), F.when(altered, digest(F.col("n_chars") + 1)).alias("altered"))
+    proved = merkle.prove_rows(leaves, "lang", ["doc_id"]).withColumn("folded_root", merkle.folded_root(F.coalesce("altered", "digest"), F.col("steps")))
+    return proved.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", merkle.proof_digest(F.col("steps")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, to find where a benchmark leaked into the corpus."""
+    return lexical.rank_documents(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.session import run_folder
@@ -55,3 +55,20 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], job: str) -> DataFrame:
+    """``rows`` with their ``place`` in their group, from 0, by ``order``; written and read back.
+
+    Rows are sorted in ranges over the whole table and each range only learns how many rows of its groups lie
+    before it, so a group of any size is spread over tasks.  Rows that tie in all of ``order`` should be equal.
+    A null group is a group like any other.
+    """
+    key = F.struct(group)  # a null key would match nothing
+    at = staged(rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order).withColumn("_at", F.monotonically_increasing_id()), job)
+    at = at.withColumns({"_group": key, "_range": F.shiftright("_at", 33)})
+    ranges = at.groupBy("_group", "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_group", "_range", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return (at.join(offsets, ["_group", "_range"]).withColumn("place", F.col("_at") + F.col("_offset"))
+            .drop("_group", "_range", "_at", "_offset"))
