@@ -16,6 +16,14 @@ from reelrank.operators.ranking import rank_within_groups
 PART = 64  # turns of a dialogue in one example
 
 
+def escape_markers(text: Column) -> Column:
+    """``text`` in which no turn can begin or end: ``<|`` becomes ``<\\|``, and one more backslash is added to any there.
+
+    Taking one backslash out of every ``<\\|`` gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def _turn_start(role: Column, name: Column) -> Column:
     return F.concat(F.lit("<|"), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("|>\n"))
 
@@ -29,13 +37,16 @@ def rotate_perspectives(turns: DataFrame, part: int = PART) -> DataFrame:
     Every participant gets every part, also those in which they are silent, and each part begins with the
     system turns of the parts before it; ``n_turns`` leaves these repetitions out.
 
+    Markers inside texts are escaped (``escape_markers``), and ``<``, ``|``, ``>`` and line breaks in speakers' names
+    become ``_``, so nothing a speaker says or is called can pass for another turn.
+
     Repeated rows count once.  A null role is a speaker named ``unknown``, a null text an empty turn, and
     turns without a number come first.  Turns with equal numbers are ordered by speaker and text.  Turns without
     a conv_id are taken as one dialogue.  Dialogues with system turns only, and empty tables, give no rows.
     """
     said = turns.select(
         F.struct("conv_id").alias("dialogue"), F.col("turn").cast("long").alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("speaker"), text_or_empty().alias("text")).distinct()
+        F.translate(F.coalesce("role", F.lit("unknown")), "<|>\r\n", "_____").alias("speaker"), escape_markers(text_or_empty()).alias("text")).distinct()
     # a struct, as a null key would match nothing
     ranked = rank_within_groups(said, "dialogue", [F.col("turn"), F.col("speaker"), F.col("text")], "place")
     placed = ranked.withColumn("part", F.floor((F.col("place") - 1) / part).cast("long"))

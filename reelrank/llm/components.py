@@ -1,8 +1,8 @@
 """Connected components of a graph given as links, by alternating star operations.
 
 Each round hangs neighbours under the smallest node they know, first those above a node, then those below
-it; long chains shrink by half or more each time.  Work is joins and ``min`` aggregates over links, so a
-node with very many links is pre-aggregated and its join can be split.
+it; long chains shrink by half or more each time.  Work is joins and ``min`` aggregates over links.  The
+aggregates are written before they are joined, as Spark can then split the join of a node with very many links.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from reelrank.llm.text import staged
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every greater neighbour of a node under the smallest node among itself and its neighbours."""
     both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
-    least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    least = staged(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least")), "least-neighbours")
     return (both.filter("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
             .filter("high != low").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours under the smallest of these."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = staged(links.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
     moved = links.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.union(least.select("high", F.col("least").alias("low"))).filter("high != low").distinct()
 
@@ -43,6 +43,6 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = staged(links, "links")
     before, now = None, _state(links)
     while now != before:
-        links = staged(_small_star(_large_star(links)), "links")
+        links = staged(_small_star(staged(_large_star(links), "links")), "links")
         before, now = now, _state(links)
     return links.toDF("node", "root")

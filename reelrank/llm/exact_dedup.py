@@ -62,7 +62,8 @@ def find_exact_duplicates(docs: DataFrame, recipes: DataFrame | None = None) ->
                .agg(F.array_sort(F.collect_set(F.struct("at", "number"))).alias("numbers")))
     verified = recipes.drop("digests").join(numbers, ["doc_id", "text_sha256"], "left").withColumn(
         "numbers", F.coalesce("numbers", F.array().cast("array<struct<at:int,number:int>>")))
-    groups = verified.groupBy("recipe", "numbers").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # read back, so that the join can split a group with very many copies
+    groups = staged(verified.groupBy("recipe", "numbers").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "copy-groups")
     return (verified.join(groups, ["recipe", "numbers"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 

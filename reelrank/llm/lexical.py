@@ -26,7 +26,7 @@ from reelrank.llm.text import staged, text_or_empty
 from reelrank.operators.ranking import top_k_per_key
 from reelrank.session import run_folder, ship_package
 
-BLOCK_TERMS = 2_000_000  # terms (with repeats) after which a block of documents is closed
+BLOCK_TERMS = 400_000  # terms (with repeats) after which a block of documents is closed
 TOGETHER = 500           # searches answered in one pass over the index
 NO_ID = -(1 << 63)       # stands for a missing id inside tasks
 UNIT = 1_000_000_000     # impacts are whole numbers below UNIT / 1000
@@ -35,7 +35,7 @@ UNIT = 1_000_000_000     # impacts are whole numbers below UNIT / 1000
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 BLOCK = ("doc_ids array<long>, terms array<string>, documents_with array<int>, term_runs array<int>, "
-         "run_m array<long>, run_tf array<long>, run_postings array<int>, postings array<int>, m array<long>")
+         "run_stratum array<int>, run_tf array<int>, run_postings array<int>, postings array<int>, stratum_m array<long>")
 
 
 def terms_of(text: bytes) -> list[bytes]:
@@ -65,13 +65,15 @@ def index_block(doc_ids: list[int], lengths: list[int], term_ids: array, terms:
     # equal (term, document) pairs are occurrences of one posting
     pairs, tf = np.unique(rank[np.array(term_ids)] * len(order) + np.repeat(place, lengths), return_counts=True)
     term, doc = np.divmod(pairs, len(order))
-    by = np.lexsort((doc, tf, m[order][doc], term))
+    strata, stratum = np.unique(m[order], return_inverse=True)
+    by = np.lexsort((doc, tf, stratum[doc], term))
     term, doc, tf = term[by], doc[by], tf[by]
-    keys = np.stack([term, m[order][doc], tf])
+    keys = np.stack([term, stratum[doc], tf])
     starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
     return {"doc_ids": np.array(doc_ids, dtype=np.int64)[order], "terms": [terms[i].decode() for i in alphabetic],
             "documents_with": np.bincount(term, minlength=len(terms)), "term_runs": np.bincount(term[starts], minlength=len(terms)),
-            "run_m": keys[1][starts], "run_tf": keys[2][starts], "run_postings": np.diff(np.append(starts, len(doc))), "postings": doc, "m": m[order]}
+            "run_stratum": keys[1][starts], "run_tf": keys[2][starts], "run_postings": np.diff(np.append(starts, len(doc))), "postings": doc,
+            "stratum_m": strata}
 
 
 def build_index(docs: DataFrame, block_terms: int = BLOCK_TERMS) -> tuple[DataFrame, int]:
@@ -124,9 +126,8 @@ class BlockSearch:
         self.block = block
         self.run_starts = np.cumsum(block.term_runs) - block.term_runs
         self.posting_starts = np.cumsum(block.run_postings) - block.run_postings
-        self.impact = UNIT * block.run_tf // (1000 * block.run_tf + 12 * block.run_m)
-        strata = np.unique(block.m)
-        self.strata, self.stratum = len(strata), np.searchsorted(strata, block.run_m)
+        self.strata, self.stratum, tf = len(block.stratum_m), block.run_stratum, block.run_tf.astype(np.int64)
+        self.impact = UNIT * tf // (1000 * tf + 12 * block.stratum_m[self.stratum])
         # the last run of a term in a stratum has its highest tf
         term = np.repeat(np.arange(len(block.term_runs)), block.term_runs)
         self.highest = np.append((self.stratum[1:] != self.stratum[:-1]) | (term[1:] != term[:-1]), True)
@@ -155,7 +156,7 @@ class BlockSearch:
             chosen[now] = True
             chosen = chosen[stratum]
             sizes = self.block.run_postings[runs[chosen]]
-            scores = np.zeros(len(self.block.m), dtype=np.int64)
+            scores = np.zeros(len(self.block.doc_ids), dtype=np.int64)
             np.add.at(scores, self.block.postings[_ranges(self.posting_starts[runs[chosen]], sizes)], np.repeat(values[chosen], sizes))
             found = np.flatnonzero(scores >= least)
             scores, ids = np.append(best[0], scores[found]), np.append(best[1], self.block.doc_ids[found])

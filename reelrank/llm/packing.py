@@ -34,6 +34,7 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 # The vocabulary's one special token; rank files leave it out.
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 # How a byte-level BPE splits text before merging bytes.
+SPACE_CHARACTERS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -46,6 +47,7 @@ class BytePairTokenizer(dict):
     """
 
     SPACES = re.compile(r"\s (?!\S)")
+    LONG_SPACE = re.compile(f"[{SPACE_CHARACTERS}]{{10000,}}")
 
     def __init__(self, ranks_path: str, end_id: int = 0, remember: int = 500_000):
         super().__init__()
@@ -62,7 +64,16 @@ class BytePairTokenizer(dict):
             self.starts_word[rank] = token.startswith((b" ", b"\n"))
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        ids, at = array("I"), 0
+        # The library's split runs out of stack on very long white space.  It would keep such a run together, less
+        # its last character if more text follows.
+        for run in self.LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.encoding.encode_ordinary(text[at:run.start()]))
+            ids.extend(self.encoding._encode_single_piece(text[run.start():end]))
+            at = end
+        ids.extend(self.encoding.encode_ordinary(text[at:]))
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.remember:

@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Matches that pass their format's own check are always reported.  The other candidates (numbers that fail the
-check, national phone numbers) are put to weak labelers: the strict format, lists of known beginnings or
-endings, and words before the match.  Expectation-maximisation over the labelers' votes in the whole corpus
-estimates how far each can be trusted; its posteriors train a span classifier that also sees the neighbouring
-characters, and the candidates it accepts are reported too.
+check, national phone numbers) are put to weak labelers: how such data is usually written, lists of known
+beginnings or endings, and words before the match.  Expectation-maximisation over the labelers' votes on these
+candidates in the whole corpus estimates how far each can be trusted; its posteriors train a span classifier that
+also sees the neighbouring characters, and the candidates it accepts are reported too.  Matches that pass the check
+take no part in the training: they would only teach that everything else is false.
 
 Texts are read once, with built-in functions only.  Models are fitted to counts of vote patterns, whose
 number is fixed by the features, not by the corpus.
@@ -36,6 +37,7 @@ class Kind:
     hint: str                            # texts without this substring pattern hold no match
     pattern: str
     passes: Callable[[Column], Column]   # the format's own check
+    usual: str                           # how such data is usually written, apart from the check
     known: str                           # gazetteer pattern on the match
     context: str                         # words just before a match
 
@@ -64,15 +66,15 @@ def _phone_passes(match: Column) -> Column:
 # Possessive quantifiers and anchors at the start of a run keep matching linear in the length of the text.
 KINDS = (
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-         lambda m: F.lit(True), rf"(?i)\.(?:{HOST_ENDINGS})$", r"(?i)mail|contact|write|reach|address"),
+         lambda m: F.lit(True), r"@", rf"(?i)\.(?:{HOST_ENDINGS})$", r"(?i)mail|contact|write|reach|address"),
     Kind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-         lambda m: m.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), r"^(?!0|127\.|2[4-9][0-9]\.)", r"(?i)\bip\b|host|server|login|from"),
+         lambda m: m.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$", r"^(?!0|127\.|2[4-9][0-9]\.)", r"(?i)\bip\b|host|server|login|from"),
     Kind("card", "[0-9][ -]?[0-9]", r"[0-9](?:[\x20-]?[0-9])++",
-         _card_passes, rf"^(?:{CARD_ISSUERS})", r"(?i)card|visa|master|credit|debit|payment"),
+         _card_passes, r"^[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$", rf"^(?:{CARD_ISSUERS})", r"(?i)card|visa|master|credit|debit|payment"),
     Kind("phone", "[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]|(?<![0-9A-Za-z.-])\(?[2-9][0-9]{2}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-         _phone_passes, rf"^\+(?:{CALLING_CODES})|^\(", r"(?i)phone|tel\b|call|mobile|cell|fax|contact"),
+         _phone_passes, r"^\(?[2-9][0-9]{2}\)?[\x20.-][2-9][0-9]{2}[\x20.-][0-9]{4}$", rf"^\+(?:{CALLING_CODES})|^\(?[2-9](?!11)[0-9]{{2}}", r"(?i)phone|tel\b|call|mobile|cell|fax|contact"),
 )
-VOTES = ("strict", "known", "context")
+VOTES = ("usual", "known", "context")
 FEATURES = (*VOTES, "apart", "grouped")
 
 
@@ -97,7 +99,7 @@ def candidate_spans(text: Column, kind: Kind, number: int) -> Column:
             passes = F.coalesce(kind.passes(m), F.lit(False))
             return F.struct(
                 F.lit(number).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"), passes.alias("base"),
-                passes.alias("strict"), m.rlike(kind.known).alias("known"),
+                m.rlike(kind.usual).alias("usual"), m.rlike(kind.known).alias("known"),
                 F.right(before, F.lit(30)).rlike(kind.context).alias("context"),
                 (~F.right(before, F.lit(1)).rlike(r"\w") & ~F.left(after, F.lit(1)).rlike(r"\w")).alias("apart"),
                 m.rlike(r"[\x20.()-]").alias("grouped"))
@@ -160,8 +162,8 @@ def fit_span_classifier(patterns: list[tuple[tuple[int, ...], float]]) -> list[f
 
 
 def train(found: DataFrame) -> dict[int, list[float]]:
-    """Classifier weights per kind, from counts of feature patterns over all candidates."""
-    counts = (found.select(F.explode("spans").alias("s")).groupBy("s.kind", *[f"s.{f}" for f in FEATURES]).count().collect())
+    """Classifier weights per kind, from counts of feature patterns over all candidates that fail their check."""
+    counts = (found.select(F.explode("spans").alias("s")).filter("not s.base").groupBy("s.kind", *[f"s.{f}" for f in FEATURES]).count().collect())
     return {i: fit_span_classifier([(tuple(int(r[f]) for f in FEATURES), r["count"]) for r in counts if r["kind"] == i])
             for i in sorted({r["kind"] for r in counts})}
 

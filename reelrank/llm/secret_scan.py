@@ -11,6 +11,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
+from collections.abc import Callable
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,89 +26,109 @@ KINDS = ("assign", "access", "hex", "key", "signed")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}")
-# Lines in either base64 alphabet, from where a DER sequence or OpenSSH's format name may begin.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?=M[A-P]|b3Blbn)([A-Za-z0-9+/_-]{40,})(?:\r?\n[A-Za-z0-9+/_-]+)*")
+# Possessive, and only from where a token can begin: a run of such characters is read once.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
+HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{30,}+")
+# In either base64 alphabet, from where a DER sequence or OpenSSH's format name may begin.
+BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=M[A-P]|b3Blbn)[A-Za-z0-9+/_-]{40,}+")
+BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)*+")
 BASE64_END = re.compile(r"(?![A-Za-z0-9+/])={0,2}")
-ARMOR = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----")
+URL_SAFE = str.maketrans("-_", "+/")
 
 
 def _decoded(text: str) -> bytes:
     """Base64 (either alphabet, padding optional) or b'' if it isn't any."""
-    text = re.sub(r"[\r\n=]", "", text).translate(str.maketrans("-_", "+/"))
+    text = text.rstrip("=").translate(URL_SAFE)
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
         return b""
 
 
-def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
-    """(tag, content) of the DER values that fill ``data`` exactly, or None."""
-    fields, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
-            return None
-        tag, length = data[at], data[at + 1]
-        at += 2
-        if length & 0x80:
-            size = length & 0x7F
-            if not 1 <= size <= 4 or at + size > len(data):
+def key_size(read: Callable[[int, int], bytes], available: int) -> int | None:
+    """Bytes of the private key that begins some data, or None if none does.
+
+    ``read(at, n)`` gives ``n`` bytes.  Only the lengths that the key states are read, not its contents: those
+    of a DER sequence of a version number and key material must fill it exactly, and OpenSSH's format must have
+    its first fields; what is missing at the end of ``available`` bytes is taken as cut off.
+    """
+    number = lambda at, n: int.from_bytes(read(at, n), "big")
+    if read(0, 15) == b"openssh-key-v1\0":
+        at = 15
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + number(at, 4)
+            if at > available:
                 return None
-            length = int.from_bytes(data[at:at + size], "big")
-            at += size
-        if at + length > len(data):
+        left, at = number(at, 4) + 1, at + 4  # public keys and the private part
+        while left and at < available:
+            at, left = at + 4 + number(at, 4), left - 1
+        return min(at, available)
+
+    def field(at: int) -> tuple[int, int, int]:
+        """Tag, start and end of the DER value at ``at``."""
+        tag, length = read(at, 2)
+        size = length & 0x7F if length & 0x80 else 0
+        if size > 4 or length == 0x80:
+            return tag, at, available + 1
+        return tag, at + 2 + size, at + 2 + size + (number(at + 2, size) if size else length)
+
+    tag, at, end = field(0)
+    if tag != 0x30 or end > available:
+        return None
+    fields = []
+    while at + 2 <= end:
+        fields.append(field(at))
+        at = fields[-1][2]
+        if len(fields) == 1 and (fields[0][0] != 0x02 or at - fields[0][1] != 1):
             return None
-        fields.append((tag, data[at:at + length]))
-        at += length
-    return fields
+    return end if at == end and len(fields) >= 3 and any(stop - start >= 16 for _, start, stop in fields[1:]) else None
 
 
 def is_key(data: bytes) -> bool:
-    """Whether ``data`` is a private key: DER with a version number and key material, or OpenSSH's format."""
-    if data.startswith(b"openssh-key-v1\0"):
-        at, fields = 15, 0
-        while fields < 3 and at + 4 <= len(data):  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at:at + 4], "big")
-            fields += 1
-        return fields == 3 and at <= len(data)
-    outer = der_fields(data) if data[:1] == b"\x30" else None
-    inner = der_fields(outer[0][1]) if outer and len(outer) == 1 else None
-    return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 and any(len(c) >= 16 for _, c in inner[1:])
-
-
-def key_size(data: bytes) -> int | None:
-    """Bytes of the key that ``data`` begins with, by the lengths it states; None if an OpenSSH key is cut off."""
-    if not data.startswith(b"openssh-key-v1\0"):
-        size = data[1] & 0x7F if data[1] & 0x80 else 0
-        return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
-    at, fields = 15, 3  # cipher, key derivation and its options; then a number of public keys, these, and the private part
-    while fields and at + 4 <= len(data):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
-        fields -= 1
-    fields, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
-    while fields and at + 4 <= len(data):
-        at += 4 + int.from_bytes(data[at:at + 4], "big")
-        fields -= 1
-    return None if fields else at
+    """Whether ``data`` is a private key and nothing else."""
+    return key_size(lambda at, n: data[at:at + n].ljust(n, b"\0"), len(data)) == len(data) > 0
+
+
+class Base64Lines:
+    """Consecutive lines of base64 in ``text`` from ``start`` on, read as one string of digits."""
+
+    def __init__(self, text: str, start: int):
+        lines = list(re.finditer(r"[^\r\n]+", BASE64_LINES.match(text, start)[0]))
+        self.starts = [start + line.start() for line in lines]
+        self.before = [0, *accumulate(len(line[0]) for line in lines)]  # digits before each line
+        self.digits = "".join(line[0] for line in lines)
+        self.end = start + lines[-1].end()
+
+    def digit(self, place: int) -> int:
+        """Number of digits before a place in the text."""
+        line = bisect_right(self.starts, place) - 1
+        return self.before[line] + place - self.starts[line]
+
+    def place(self, digit: int) -> int:
+        """Place in the text of a digit."""
+        line = min(bisect_right(self.before, digit), len(self.starts)) - 1
+        return self.starts[line] + digit - self.before[line]
+
+    def read(self, first: int, at: int, n: int) -> bytes:
+        """``n`` bytes from byte ``at`` of what is encoded from digit ``first`` on."""
+        skip = at // 3
+        return _decoded(self.digits[first + 4 * skip:first + 4 * ((at + n + 2) // 3)])[at - 3 * skip:at - 3 * skip + n].ljust(n, b"\0")
 
 
 def base64_keys(text: str) -> list[tuple[int, int]]:
     """(start, end) of every key in base64.  Where it ends is told by its own length, as text may follow on the next line."""
-    found, at = [], 0
-    while run := BASE64.search(text, at):
-        at = run.end(1)
-        digits = re.sub(r"[\r\n]", "", run[0])
-        size = key_size(_decoded(digits[:len(digits) // 4 * 4]))
-        left = len(digits) if size is None else (4 * size + 2) // 3
-        if left > len(digits) or not is_key(_decoded(digits[:left - (left % 4 == 1)])):
+    found, at, lines = [], 0, None
+    while first := BASE64_KEY.search(text, at):
+        at = first.end()
+        if lines is None or first.start() >= lines.end:
+            lines = Base64Lines(text, first.start())
+        here = lines.digit(first.start())
+        size = key_size(lambda at, n: lines.read(here, at, n), (len(lines.digits) - here) * 3 // 4)
+        if size is None:
             continue
-        for line in re.finditer(r"[^\r\n]+", run[0]):
-            if left <= len(line[0]):
-                break
-            left -= len(line[0])
-        if end := BASE64_END.match(text, run.start() + line.start() + left):
-            found.append((run.start(), end.end()))
+        end = BASE64_END.match(text, lines.place(here + (4 * size + 2) // 3 - 1) + 1)
+        if end:
+            found.append((first.start(), end.end()))
             at = end.end()
     return found
 
@@ -128,7 +151,9 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     for m in HEX.finditer(text):
         found.append((m.start(), 2, m.end()))
-    found += [(m.start(), 3, m.end()) for m in HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
+    for m in HEX_KEY.finditer(text):
+        if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
+            found.append((m.start(), 3, m.end()))
     found += [(start, 3, end) for start, end in base64_keys(text)]
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]

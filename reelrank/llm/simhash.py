@@ -101,8 +101,8 @@ def group_bits(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
-def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], distance: int) -> list[int]:
-    """The threshold of each part (-1: not searched) with the least expected number of candidates.
+def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], distance: int) -> tuple[float, list[int]]:
+    """The least expected cost, and the threshold of each part (-1: not searched) that gives it.
 
     Any pair within ``distance`` bits agrees within the threshold of some part as long as the thresholds,
     each increased by one, add up to ``distance + 1``.  A part costs its expected candidate pairs, from how
@@ -126,7 +126,7 @@ def allocate_thresholds(n: int, both: np.ndarray, groups: list[list[int]], dista
                 if used + step not in nxt or option < nxt[used + step]:
                     nxt[used + step] = option
         best = nxt
-    return best[distance + 1][1]
+    return best[distance + 1]
 
 
 def bucket_masks(groups: list[list[int]], thresholds: list[int]) -> list[int]:
@@ -155,11 +155,15 @@ def forest(members: np.ndarray, distance: int) -> list[list[int]]:
     return np.array(links, dtype=np.uint64).reshape(-1, 2).view(np.int64).tolist()
 
 
-def close_links(prints: DataFrame, distance: int = 2, parts: int | None = None) -> DataFrame:
-    """Links that join all distinct fingerprints within ``distance`` bits of each other (a forest per bucket)."""
+def close_links(prints: DataFrame, distance: int = 2) -> DataFrame:
+    """Links that join all distinct fingerprints within ``distance`` bits of each other (a forest per bucket).
+
+    The bits are split into as many parts, up to ``distance + 1``, as give the least expected cost.
+    """
     n, both = bit_statistics(prints)
-    groups = group_bits(n, both, parts or distance + 1)
-    masks = bucket_masks(groups, allocate_thresholds(n, both, groups, distance))
+    splits = [group_bits(n, both, parts) for parts in range(1, distance + 2)]
+    (_, thresholds), groups = min(((allocate_thresholds(n, both, groups, distance), groups) for groups in splits), key=lambda split: split[0][0])
+    masks = bucket_masks(groups, thresholds)
     buckets = prints.select("fingerprint", F.explode(F.array(*[F.struct(
         F.lit(i).alias("slot"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("value")) for i, m in enumerate(masks)])).alias("b")
     ).select("b.slot", "b.value", "fingerprint")
@@ -200,12 +204,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2)
     roots = component_roots(close_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    names = linked.join(named, "root").select("fingerprint", "component_id")
+    # read back, so that the join can split a fingerprint that very many documents share
+    names = staged(linked.join(named, "root").select("fingerprint", "component_id"), "fingerprint-groups")
     return found.join(names, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns."""
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``, with all its columns.
+
+    Null texts are near copies of empty ones.  Rows without ``doc_id`` stay only if no row of their group has one.
+    """
     groups = near_duplicate_groups(docs, shingle, distance)
     return with_ids(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())

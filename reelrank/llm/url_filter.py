@@ -2,8 +2,9 @@
 
 A rule names a host and the beginning of a path (``example.org/fr/``) and holds for the host and all its
 subdomains; the longest rule that fits decides.  Other URLs are blocked for one strict term or for several
-different soft terms anywhere after ``://``; search words and redirection targets count too.  Terms count only
-as whole words: ``sex`` is not found in ``essex``.
+different soft terms anywhere after ``://``; search words and redirection targets count too, and encoded
+characters (``%20``) count as what they stand for.  Terms count only as whole words: ``sex`` is not found in
+``essex``.
 """
 
 from __future__ import annotations
@@ -75,12 +76,12 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], strict: tuple[str, ...]
             automaton.add_word(term, term)
         automaton.make_automaton()
         for places, queries in batches:
-            yield pd.Series([sorted(find_terms(automaton, place) | (find_terms(automaton, unquote(query).lower()) - NOT_IN_QUERY if query else set()))
+            yield pd.Series([sorted(find_terms(automaton, unquote(place).lower()) | (find_terms(automaton, unquote(query).lower()) - NOT_IN_QUERY if query else set()))
                              for place, query in zip(places, queries)], dtype="object")
 
     host, path, query = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
-    found = parts.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules), "terms": terms_in(F.lower(F.concat("host", "path")), F.col("query"))})
+    found = parts.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), rules), "terms": terms_in(F.concat("host", "path"), F.col("query"))})
     vocabulary = F.when(F.arrays_overlap("terms", F.array(*map(F.lit, strict))) | (F.size("terms") >= soft_needed), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], vocabulary)
     return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "terms")
