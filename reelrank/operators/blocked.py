@@ -104,7 +104,9 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             better, tied = rounded > kth, valid & (rounded == kth)
             keep = better | (tied & (np.cumsum(tied, axis=1) <= kk - better.sum(axis=1, keepdims=True)))
             r, cc = np.nonzero(keep)
-            parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": scores[r, cc], "rounded": rounded[r, cc]}))
+            # summed pair by pair: the last bits of a matrix product depend on the shape of the whole block
+            exact = (qm[start + r] * cm[cc]).sum(axis=1)
+            parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": exact, "rounded": rounded[r, cc]}))
         return pd.concat(parts, ignore_index=True) if parts else empty
 
     return kernel

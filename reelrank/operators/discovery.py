@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import is_blank, unit_hash, utc_monday
 from reelrank.operators.ranking import top_k_per_key
+from reelrank.session import ensure_checkpoint_dir
 
 
 def words(c) -> F.Column:
@@ -65,6 +66,94 @@ def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20, shown: Da
             .select("seq", "hit_id", "rank", "match", *extra))
 
 
+# ---- search that forgives misspelled words ------------------------------------
+
+def allowed_errors(word: F.Column) -> F.Column:
+    """Edits that a query word may be away from a name's word: none up to 3 characters, 1 up to 7, else 2."""
+    return F.when(F.length(word) <= 3, 0).when(F.length(word) <= 7, 1).otherwise(2)
+
+
+def _with_one_deleted(word: F.Column) -> F.Column:
+    """``word`` and all that is left of it without one of its characters."""
+    return F.transform(F.sequence(F.lit(0), F.length(word)), lambda i: F.when(i == 0, word).otherwise(
+        F.concat(F.substring(word, 1, i - 1), F.substring(word, i + 1, F.length(word)))))
+
+
+def _key(kind: F.Column, piece: F.Column) -> F.Column:
+    return F.struct(kind.cast("int").alias("kind"), piece.alias("piece"))
+
+
+def _index_keys(word: F.Column) -> F.Column:
+    """Where a name's word is found: words that differ in one edit share a word with at most one character
+    deleted from each; of words cut into three parts, two edits leave a part as it was."""
+    n, third = F.length(word), F.floor(F.length(word) / 3).cast("int")
+    deleted = F.transform(_with_one_deleted(word), lambda w: _key(F.lit(0), w))
+    parts = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: _key(
+        3 * n + i, F.substring(word, i * third + 1, F.when(i == 2, n).otherwise(third))))
+    return F.concat(F.when(n <= 8, deleted).otherwise(F.array().cast("array<struct<kind:int,piece:string>>")),
+                    F.when(n >= 6, parts).otherwise(F.array().cast("array<struct<kind:int,piece:string>>")))
+
+
+def _query_keys(word: F.Column) -> F.Column:
+    """All keys under which words within the allowed edits of ``word`` are indexed."""
+    n = F.length(word)
+
+    def parts(length: F.Column) -> F.Column:
+        third = F.floor(length / 3).cast("int")
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: F.transform(
+            # what stands before a part may have lost or gained two characters
+            F.sequence(F.greatest(i * third - 1, F.lit(1)), i * third + 3),
+            lambda at: _key(3 * length + i, F.substring(word, at, F.when(i == 2, length - 2 * third).otherwise(third))))))
+
+    long_word = F.array_distinct(F.flatten(F.transform(F.sequence(n - 2, n + 2), parts)))
+    short_word = F.transform(F.when(n <= 3, F.array(word)).otherwise(_with_one_deleted(word)), lambda w: _key(F.lit(0), w))
+    return F.when(n <= 7, short_word).otherwise(long_word)
+
+
+def similar_words(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """(search_type, qword, word, df) for all ``known`` words (search_type, word, df) within the allowed edits of an asked one."""
+    left = asked.select("search_type", "qword", F.explode(_query_keys(F.col("qword"))).alias("key"))
+    right = known.select("search_type", "word", "df", F.explode(_index_keys(F.col("word"))).alias("key"))
+    near = F.levenshtein("qword", "word", 2).between(0, allowed_errors(F.col("qword")))
+    return left.join(right, ["search_type", "key"]).filter(near).select("search_type", "qword", "word", "df").distinct()
+
+
+def search_with_typos(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
+    """Up to ``k`` ranked hits per search, also when its words are misspelled: (seq, rank, hit_id, errors).
+
+    A name matches when every query word is within its allowed edits of one of the name's words; ``errors`` adds
+    up the least edits.  Hits without errors come first, in the order of ``search_catalog``, then others by errors
+    and id.  Misspelled words are looked up in an index of the names' distinct words; each distinct query then
+    meets only the names that hold a word like its rarest one.
+    """
+    q = (searches.filter((F.col("op") == "search") & ~is_blank("query"))
+         .select("seq", "search_type", words("query").alias("qwords")))
+    distinct = q.select("search_type", "qwords").distinct()
+    name_words = names.select("search_type", "id", F.explode(F.array_distinct("words")).alias("word"))
+    known = name_words.groupBy("search_type", "word").agg(F.count(F.lit(1)).alias("df"))
+    asked = distinct.select("search_type", "qwords", F.explode(F.array_distinct("qwords")).alias("qword"))
+    ensure_checkpoint_dir(searches.sparkSession)
+    similar = similar_words(asked.select("search_type", "qword").distinct(), known).checkpoint(eager=True)
+    found = similar.groupBy("search_type", "qword").agg(F.sum("df").alias("df"))
+    rarest = (asked.join(found, ["search_type", "qword"], "left").groupBy("search_type", "qwords")
+              .agg(F.count_if(F.col("df").isNull()).alias("missing"), F.min_by("qword", F.struct("df", "qword")).alias("qword"))
+              .filter("missing = 0").drop("missing"))
+    cands = (rarest.join(similar.drop("df"), ["search_type", "qword"]).join(name_words, ["search_type", "word"])
+             .select("search_type", "qwords", "id").distinct())
+
+    def least(word: F.Column) -> F.Column:
+        edits = F.transform("words", lambda w: F.levenshtein(word, w, 2))
+        return F.array_min(F.filter(edits, lambda e: e.between(0, allowed_errors(word))))
+
+    errors = F.aggregate("qwords", F.lit(0), lambda total, word: total + least(word))
+    prefix = F.slice("words", 1, F.size("qwords")) == F.col("qwords")
+    order = F.when(F.col("errors") > 0, 0).when(F.col("words") == F.col("qwords"), 0).when(prefix, 1).otherwise(2)
+    scored = (cands.join(names, ["search_type", "id"]).withColumn("errors", errors).filter("errors is not null")
+              .select("search_type", "qwords", F.col("id").alias("hit_id"), "errors", order.alias("_order")))
+    answers = top_k_per_key(scored, ["search_type", "qwords"], [F.col("errors"), F.col("_order"), F.col("hit_id")], k)
+    return q.join(answers, ["search_type", "qwords"]).select("seq", "rank", "hit_id", "errors")
+
+
 def weekly_activity(accepted: DataFrame) -> DataFrame:
     """Rate changes with the Monday (UTC) of their ``ts`` week: (week, item_id, user_id)."""
     return (accepted.filter(F.col("op") == "rate")

@@ -88,31 +88,46 @@ def route_users(rows: DataFrame, user_factors: DataFrame) -> DataFrame:
 
 # ---- fold-in -----------------------------------------------------------------
 
-def _solve_batches(rank: int, reg: float, weighted: bool):
-    iu = np.triu_indices(rank)
+def ridge_matrices(upper: pd.Series, n_used: pd.Series, rank: int, reg: float, weighted: bool = False) -> np.ndarray:
+    """V'V + lambda I of every row, from the upper triangles of V'V."""
+    m, iu, diagonal = len(upper), np.triu_indices(rank), np.arange(rank)
+    a = np.zeros((m, rank, rank))
+    a[:, iu[0], iu[1]] = np.array(upper.tolist(), dtype=np.float64)
+    a = a + np.transpose(a, (0, 2, 1))
+    a[:, diagonal, diagonal] /= 2.0
+    lam = reg * (n_used.to_numpy(np.float64) if weighted else np.ones(m))
+    a[:, diagonal, diagonal] += lam[:, None]
+    return a
 
+
+def _solve_batches(rank: int, reg: float, weighted: bool):
     def solve(batches):
         for pdf in batches:
             if len(pdf) == 0:
                 yield pd.DataFrame({"user_id": pd.Series(dtype="int64"), "features": pd.Series(dtype=object),
                                     "n_used": pd.Series(dtype="int64")})
                 continue
-            m = len(pdf)
-            upper = np.array(pdf["vv"].tolist(), dtype=np.float64)
-            rhs = np.array(pdf["rv"].tolist(), dtype=np.float64)
-            n = pdf["n_used"].to_numpy(np.int64)
-            a = np.zeros((m, rank, rank))
-            a[:, iu[0], iu[1]] = upper
-            a = a + np.transpose(a, (0, 2, 1))
-            a[:, np.arange(rank), np.arange(rank)] /= 2.0
-            lam = reg * (n.astype(np.float64) if weighted else np.ones(m))
-            a[:, np.arange(rank), np.arange(rank)] += lam[:, None]
-            x = np.linalg.solve(a, rhs[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy(np.int64), "features": list(x), "n_used": n})
+            a = ridge_matrices(pdf["vv"], pdf["n_used"], rank, reg, weighted)
+            x = np.linalg.solve(a, np.array(pdf["rv"].tolist(), dtype=np.float64)[:, :, None])[:, :, 0]
+            yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy(np.int64), "features": list(x),
+                                "n_used": pdf["n_used"].to_numpy(np.int64)})
 
     return solve
 
 
+def ridge_sums(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
+    """Per user: n_used, vv (upper triangle of V'V) and rv (V'r) over the rated items with a factor."""
+    itf = item_factors.select(F.col("id").alias("item_id"), "features")
+    rows = ratings.filter(F.col("rating").isNotNull()).join(itf, "item_id")
+    v = [F.col("features")[i].cast("double") for i in range(rank)]
+    iu = np.triu_indices(rank)
+    vv = [F.sum(v[i] * v[j]).alias(f"vv{n}") for n, (i, j) in enumerate(zip(*iu))]
+    rv = [F.sum(F.col("rating") * v[i]).alias(f"rv{i}") for i in range(rank)]
+    sums = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_used"), *vv, *rv)
+    return sums.select("user_id", "n_used", F.array(*[F.col(f"vv{n}") for n in range(len(iu[0]))]).alias("vv"),
+                       F.array(*[F.col(f"rv{i}") for i in range(rank)]).alias("rv"))
+
+
 def fold_in(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.4, weighted: bool = False,
             rank: int | None = None) -> DataFrame:
     """Factor vectors for users from their ratings, without retraining.
@@ -125,17 +140,34 @@ def fold_in(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.4, weigh
     """
     ship_package(ratings.sparkSession)
     rank = rank or factor_rank(item_factors)
-    itf = item_factors.select(F.col("id").alias("item_id"), "features")
-    rows = ratings.filter(F.col("rating").isNotNull()).join(itf, "item_id")
-    v = [F.col("features")[i].cast("double") for i in range(rank)]
-    iu = np.triu_indices(rank)
-    vv = [F.sum(v[i] * v[j]).alias(f"vv{n}") for n, (i, j) in enumerate(zip(*iu))]
-    rv = [F.sum(F.col("rating") * v[i]).alias(f"rv{i}") for i in range(rank)]
-    sums = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_used"), *vv, *rv)
-    packed = sums.select("user_id", "n_used", F.array(*[F.col(f"vv{n}") for n in range(len(iu[0]))]).alias("vv"),
-                         F.array(*[F.col(f"rv{i}") for i in range(rank)]).alias("rv"))
-    return packed.mapInPandas(_solve_batches(rank, reg, weighted),
-                              "user_id long, features array<double>, n_used long")
+    return ridge_sums(ratings, item_factors, rank).mapInPandas(_solve_batches(rank, reg, weighted),
+                                                               "user_id long, features array<double>, n_used long")
+
+
+def rating_shares(recommended: DataFrame, ratings: DataFrame, item_factors: DataFrame, reg: float = 0.4) -> DataFrame:
+    """How much each rating adds to the score of an item recommended with a folded-in vector.
+
+    The score x'u, with u = A^-1 V'r and A = V'V + reg I, is the sum over the user's ratings of r x'A^-1 v.
+    A^-1 x is worked out once per recommended item; the rest are dot products.  ``recommended`` is (user_id,
+    item_id), ``ratings`` (user_id, item_id, rating) with one row per pair.  Returns user_id, item_id,
+    rated_item_id, rating, share.
+    """
+    ship_package(ratings.sparkSession)
+    rank = factor_rank(item_factors)
+    itf = item_factors.select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("features"))
+
+    def weigh(batches):
+        for pdf in batches:
+            if len(pdf):
+                a = ridge_matrices(pdf["vv"], pdf["n_used"], rank, reg)
+                y = np.linalg.solve(a, np.array(pdf["features"].tolist(), dtype=np.float64)[:, :, None])[:, :, 0]
+                yield pd.DataFrame({"user_id": pdf["user_id"], "item_id": pdf["item_id"], "pull": list(y)})
+
+    pulls = (recommended.select("user_id", "item_id").join(itf, "item_id").join(ridge_sums(ratings, item_factors, rank).drop("rv"), "user_id")
+             .select("user_id", "item_id", "features", "vv", "n_used").mapInPandas(weigh, "user_id long, item_id long, pull array<double>"))
+    rated = ratings.filter("rating is not null").join(itf, "item_id").select("user_id", F.col("item_id").alias("rated_item_id"), "rating", "features")
+    return pulls.join(rated, "user_id").select(
+        "user_id", "item_id", "rated_item_id", "rating", (F.col("rating") * dot("pull", "features", rank or None)).alias("share"))
 
 
 # ---- recommendations -----------------------------------------------------------

@@ -20,6 +20,12 @@ def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.search_catalog(read_table(spark, data_dir, "search_log"), names)
 
 
+def search_with_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 20 ranked hits for every logged search, also when its words are misspelled."""
+    names = dv.search_names(catalog_detail_rows(spark, data_dir), read_table(spark, data_dir, "people"))
+    return dv.search_with_typos(read_table(spark, data_dir, "search_log"), names)
+
+
 def search_results_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result page of every logged search: hits with name and picture, hiding those without a picture."""
     titles, people = catalog_detail_rows(spark, data_dir), read_table(spark, data_dir, "people")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
-from reelrank.operators.ranking import score_order, top_k
+from reelrank.operators.ranking import score_order, top_k, top_k_per_key
 from reelrank.operators.serving import export_scores
 from reelrank.session import ensure_checkpoint_dir, run_folder
 from reelrank.sources.store import write_table
@@ -24,19 +24,23 @@ def known_vectors(rows: DataFrame, user_factors: DataFrame) -> DataFrame:
             .join(users, "user_id", "left_semi"))
 
 
+def new_user_ratings(rows: DataFrame, user_factors: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """(user_id, item_id, rating) of rating users the model does not know, one row per pair."""
+    new_users = rows.select("user_id").distinct().join(
+        user_factors.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    if users is not None:
+        new_users = new_users.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return (rt.dedup_rating_rows(rows).filter(F.col("rating").isNotNull())
+            .select("user_id", "item_id", "rating").join(new_users, "user_id", "left_semi"))
+
+
 def folded_vectors(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                    reg: float = FOLD_IN_REG, weighted: bool = False, users: DataFrame | None = None) -> DataFrame:
     """Folded-in factors of rating users the model does not know: (user_id, features, n_used).
 
     ``users`` (user_id) restricts the fold-in to those users.
     """
-    new_users = rows.select("user_id").distinct().join(
-        user_factors.select(F.col("id").alias("user_id")), "user_id", "left_anti")
-    if users is not None:
-        new_users = new_users.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    ratings = (rt.dedup_rating_rows(rows).filter(F.col("rating").isNotNull())
-               .select("user_id", "item_id", "rating").join(new_users, "user_id", "left_semi"))
-    return fx.fold_in(ratings, item_factors, reg=reg, weighted=weighted)
+    return fx.fold_in(new_user_ratings(rows, user_factors, users), item_factors, reg=reg, weighted=weighted)
 
 
 def recommend_for(rows: DataFrame, vectors: DataFrame, item_factors: DataFrame, k: int = TOP_N,
@@ -109,6 +113,33 @@ def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_for(rows, folded_vectors(rows, uf, itf).select("user_id", "features"), itf)
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each item that a new user rated adds to the score of each item recommended to them."""
+    rows, uf, itf = _tables(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    # at most TOP_N rows per user, joined with all of the user's ratings
+    recommended = recommend_new_users(spark, data_dir).select("user_id", "item_id").checkpoint(eager=True)
+    shares = fx.rating_shares(recommended, new_user_ratings(rows, uf), itf, FOLD_IN_REG)
+    return top_k_per_key(shares, ["user_id", "item_id"], score_order("share", "rated_item_id"), None, "reason")
+
+
+def new_item_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose top 10 gains an item that the stored model does not know, with the item's place.
+
+    Such an item's vector is folded in from its ratings by known users, as a new user's is from known items.
+    """
+    rows, uf, itf = _tables(spark, data_dir)
+    unknown = rows.select("item_id").distinct().join(itf.select(F.col("id").alias("item_id")), "item_id", "left_anti")
+    by_item = rt.dedup_rating_rows(rows).join(unknown, "item_id", "left_semi").select(
+        F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), "rating")
+    ensure_checkpoint_dir(spark)
+    new_items = fx.fold_in(by_item, uf, reg=FOLD_IN_REG).select(F.col("user_id").alias("id"), "features").checkpoint(eager=True)
+    vectors = known_vectors(rows, uf).unionByName(folded_vectors(rows, uf, itf).select("user_id", "features"))
+    items = itf.select("id", F.col("features").cast("array<double>").alias("features")).unionByName(new_items)
+    return recommend_for(rows, vectors, items).join(new_items.select(F.col("id").alias("item_id")), "item_id", "left_semi").select(
+        "user_id", "item_id", "score", "rank")
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 for every rating user, known or folded in, written as the recommendation table."""
     recs = recommend_rows(*_tables(spark, data_dir))
