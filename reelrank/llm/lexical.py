@@ -16,9 +16,12 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from reelrank.llm.text import staged, text_or_empty
 from reelrank.operators.ranking import top_k_per_key
 from reelrank.session import run_folder, ship_package
 
-BLOCK_TERMS = 400_000  # terms (with repeats) after which a block of documents is closed
+BLOCK_TERMS = 200_000  # terms (with repeats) after which a block of documents is closed
 TOGETHER = 500           # searches answered in one pass over the index
 NO_ID = -(1 << 63)       # stands for a missing id inside tasks
 UNIT = 1_000_000_000     # impacts are whole numbers below UNIT / 1000
@@ -34,8 +37,9 @@ UNIT = 1_000_000_000     # impacts are whole numbers below UNIT / 1000
 # A-Z become a-z, other ASCII characters that are no digits or letters become spaces.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
-BLOCK = ("doc_ids array<long>, terms array<string>, documents_with array<int>, term_runs array<int>, "
-         "run_stratum array<int>, run_tf array<int>, run_postings array<int>, postings array<int>, stratum_m array<long>")
+# Numbers of a block that are only used together, as bytes: Spark passes them on without looking at each one.
+PACKED = {"doc_ids": "<i8", "term_runs": "<i4", "run_stratum": "<i4", "run_tf": "<i4", "run_postings": "<i4", "postings": "<i4", "stratum_m": "<i8"}
+BLOCK = "terms array<string>, documents_with array<int>, " + ", ".join(f"{name} binary" for name in PACKED)
 
 
 def terms_of(text: bytes) -> list[bytes]:
@@ -70,10 +74,11 @@ def index_block(doc_ids: list[int], lengths: list[int], term_ids: array, terms:
     term, doc, tf = term[by], doc[by], tf[by]
     keys = np.stack([term, stratum[doc], tf])
     starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
-    return {"doc_ids": np.array(doc_ids, dtype=np.int64)[order], "terms": [terms[i].decode() for i in alphabetic],
-            "documents_with": np.bincount(term, minlength=len(terms)), "term_runs": np.bincount(term[starts], minlength=len(terms)),
-            "run_stratum": keys[1][starts], "run_tf": keys[2][starts], "run_postings": np.diff(np.append(starts, len(doc))), "postings": doc,
-            "stratum_m": strata}
+    numbers = {"doc_ids": np.array(doc_ids, dtype=np.int64)[order], "term_runs": np.bincount(term[starts], minlength=len(terms)),
+               "run_stratum": keys[1][starts], "run_tf": keys[2][starts], "run_postings": np.diff(np.append(starts, len(doc))),
+               "postings": doc, "stratum_m": strata}
+    return {"terms": [terms[i].decode() for i in alphabetic], "documents_with": np.bincount(term, minlength=len(terms)),
+            **{name: numbers[name].astype(kind).tobytes() for name, kind in PACKED.items()}}
 
 
 def build_index(docs: DataFrame, block_terms: int = BLOCK_TERMS) -> tuple[DataFrame, int]:
@@ -120,10 +125,12 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class BlockSearch:
-    """Searches in one block of the index."""
+    """Searches in one block of the index: row ``i`` of ``blocks``, whose arrays are used where they lie."""
 
-    def __init__(self, block, vocabulary: np.ndarray):
-        self.block = block
+    def __init__(self, blocks: pa.RecordBatch, i: int, vocabulary: pa.Array):
+        found = pc.fill_null(pc.index_in(vocabulary, value_set=blocks.column("terms")[i].values), -1)
+        self.place = found.to_numpy(zero_copy_only=False).astype(np.int64)
+        self.block = block = SimpleNamespace(**{name: np.frombuffer(blocks.column(name)[i].as_buffer(), dtype=kind) for name, kind in PACKED.items()})
         self.run_starts = np.cumsum(block.term_runs) - block.term_runs
         self.posting_starts = np.cumsum(block.run_postings) - block.run_postings
         self.strata, self.stratum, tf = len(block.stratum_m), block.run_stratum, block.run_tf.astype(np.int64)
@@ -131,8 +138,6 @@ class BlockSearch:
         # the last run of a term in a stratum has its highest tf
         term = np.repeat(np.arange(len(block.term_runs)), block.term_runs)
         self.highest = np.append((self.stratum[1:] != self.stratum[:-1]) | (term[1:] != term[:-1]), True)
-        at = np.minimum(np.searchsorted(block.terms, vocabulary), len(block.terms) - 1)
-        self.place = np.where(block.terms[at] == vocabulary, at, -1)
 
     def improve(self, best: tuple[np.ndarray, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best (scores, ids) of those in ``best`` and the block's documents; ``terms`` are places in the vocabulary."""
@@ -211,14 +216,14 @@ def _search(index: DataFrame, items: list, k: int) -> DataFrame:
     number = {term: i for i, term in enumerate(vocabulary)}
     asked = [(item["item_id"], np.array([number[t] for t in item["terms"]]), np.array(item["weights"], dtype=np.int64)) for item in items]
 
-    def search(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.array([], dtype=np.int64)
-        best, words = [(none, none)] * len(asked), np.array(vocabulary, dtype=object)
-        for batch in blocks:
-            for block in batch.itertuples(index=False):
-                block = BlockSearch(block, words)
+        best, words = [(none, none)] * len(asked), pa.array(vocabulary, pa.string())
+        for blocks in batches:
+            for i in range(blocks.num_rows):
+                block = BlockSearch(blocks, i, words)
                 best = [block.improve(so_far, terms, weights, k) for so_far, (_, terms, weights) in zip(best, asked)]
         for (item_id, *_), (scores, ids) in zip(asked, best):
-            yield pd.DataFrame({"item_id": pd.array([item_id] * len(ids), dtype="Int64"), "doc_id": ids, "score": scores})
+            yield pa.RecordBatch.from_arrays([pa.array([item_id] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["item_id", "doc_id", "score"])
 
-    return index.mapInPandas(search, "item_id long, doc_id long, score long")
+    return index.drop("documents_with").mapInArrow(search, "item_id long, doc_id long, score long")
