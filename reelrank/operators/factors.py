@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import rescale
 from reelrank.operators.blocked import DEFAULT_BLOCK_ROWS, blocked_top_k
-from reelrank.operators.joins import maybe_broadcast
 from reelrank.session import ship_package
 
 
@@ -205,7 +204,7 @@ def unrated_counts(rows: DataFrame, item_factors: DataFrame) -> DataFrame:
     factor_ids = item_factors.select(F.col("id").alias("item_id"), F.lit(1).alias("_f"))
     flags = pairs.select("item_id").distinct().join(factor_ids, "item_id", "left")
     totals = flags.agg(F.count(F.lit(1)).alias("all"), F.count("_f").alias("scored")).first()
-    per_user = (pairs.join(maybe_broadcast(flags, totals["all"]), "item_id")
+    per_user = (pairs.join(flags, "item_id")
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("own"), F.count("_f").alias("own_f")))
     return per_user.select("user_id", (F.lit(totals["all"]) - F.col("own")).alias("candidates"),
                            (F.lit(totals["scored"]) - F.col("own_f")).alias("scorable"))

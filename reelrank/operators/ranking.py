@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from reelrank.session import ensure_checkpoint_dir
 
 SCORE_DECIMALS = 6
-# Largest key list shipped whole to every task in rank_within_groups.
-BROADCAST_KEYS = 2_000_000
 
 
 def score_order(score: str = "score", item: str = "item_id") -> list[Column]:
@@ -88,8 +86,6 @@ def rank_within_groups(df: DataFrame, key: str, order: Sequence[Column], rank_co
     plain = Window.partitionBy(key).orderBy(*order)
     if n_heavy == 0:
         return df.withColumn(rank_col, F.row_number().over(plain).cast("int"))
-    # at most rows / max_group_rows keys; shipped whole only below the broadcast limit
-    heavy = F.broadcast(heavy) if n_heavy <= BROADCAST_KEYS else heavy
     light = df.join(heavy, key, "left_anti").withColumn(rank_col, F.row_number().over(plain).cast("int"))
     big = df.join(heavy, key, "left_semi")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
