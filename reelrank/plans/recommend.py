@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
 from reelrank.operators.ranking import score_order, top_k, top_k_per_key
 from reelrank.operators.serving import export_scores
-from reelrank.session import ensure_checkpoint_dir, run_folder
-from reelrank.sources.store import write_table
-from reelrank.sources.tables import read_table
+from reelrank.session import ensure_checkpoint_dir, run_folder, workspace
+from reelrank.sources.store import fingerprint, latest_commit, publish_version, read_version
+from reelrank.sources.tables import read_table, table_path
 
 TOP_N = 10
 FOLD_IN_REG = 0.4
+RATINGS_AND_FACTORS = ("rating_rows", "user_factors", "item_factors")
+# Bumped whenever recommendation rules change, so tables published by older rules are not reused.
+RECS_FORMAT = 3
 
 
 def known_vectors(rows: DataFrame, user_factors: DataFrame) -> DataFrame:
@@ -85,8 +90,7 @@ def recommend_rows(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
 
 
 def _tables(spark: SparkSession, data_dir: str):
-    return (read_table(spark, data_dir, "rating_rows"), read_table(spark, data_dir, "user_factors"),
-            read_table(spark, data_dir, "item_factors"))
+    return tuple(read_table(spark, data_dir, name) for name in RATINGS_AND_FACTORS)
 
 
 def recommend_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,45 @@ def new_item_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 10 for every rating user, known or folded in, written as the recommendation table."""
-    recs = recommend_rows(*_tables(spark, data_dir))
-    return write_table(recs, f"{run_folder(spark, 'recommend_all_users')}/recommendations")
+    """Top 10 for every rating user, known or folded in, published as the next version of the recommendation table."""
+    return read_version(spark, recommendation_table(spark, data_dir), publish_all(spark, data_dir))
+
+
+def recommendation_table(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the recommendation table over these ratings and factors."""
+    inputs = "|".join([*(table_path(data_dir, name) for name in RATINGS_AND_FACTORS), str(RECS_FORMAT)])
+    return workspace(spark, "tables", "recommendations", hashlib.md5(inputs.encode()).hexdigest()[:16])
+
+
+def publish_all(spark: SparkSession, data_dir: str, inputs: list[str] | None = None) -> dict:
+    """Score everyone and publish the lists; the commit record says for which ratings and factors they hold."""
+    tables = _tables(spark, data_dir)
+    folder = recommendation_table(spark, data_dir)
+    last = latest_commit(spark, folder)
+    return publish_version(recommend_rows(*tables), folder, last["version"] + 1 if last else 1,
+                           {"inputs": inputs or [fingerprint(t) for t in tables]})
+
+
+def publish_refreshed(spark: SparkSession, data_dir: str, ratings: DataFrame, touched: DataFrame) -> DataFrame:
+    """Replace the ``touched`` users' lists by ones over ``ratings``, the current ratings; returns their rows.
+
+    Everyone else keeps the list of the last full scoring, which is repeated first when the stored ratings or
+    factors have changed since.  Unchanged current ratings are not scored again.
+    """
+    rows, user_factors, item_factors = _tables(spark, data_dir)
+    folder = recommendation_table(spark, data_dir)
+    inputs = [fingerprint(t) for t in (rows, user_factors, item_factors)]
+    current = fingerprint(ratings)
+    last = latest_commit(spark, folder)
+    if last is None or last["inputs"] != inputs:
+        last = publish_all(spark, data_dir, inputs)
+    if last.get("current_ratings") != current:
+        full = last.get("full", last["data"])
+        fresh = recommend_rows(ratings, user_factors, item_factors, TOP_N, users=touched)
+        kept = spark.read.parquet(full).join(touched, "user_id", "left_anti")
+        last = publish_version(kept.unionByName(fresh), folder, last["version"] + 1,
+                               {"inputs": inputs, "full": full, "current_ratings": current})
+    return read_version(spark, folder, last).join(touched, "user_id", "left_semi")
 
 
 def recommend_one_user(spark: SparkSession, data_dir: str, user_id: int = 164788251) -> DataFrame:

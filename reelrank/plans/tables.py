@@ -63,7 +63,8 @@ def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The version's commit records fingerprints of both inputs; as long as neither
     has changed (late changes count, whatever their ``seq``), the published table
-    is returned as it is.
+    is returned as it is.  Every job that reads current ratings reads this table,
+    so a change of the log is merged once.
     """
     log_path = table_path(data_dir, "rating_log")
     table = workspace(spark, "tables", "ratings",
@@ -91,7 +92,7 @@ def catalog_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     details = catalog_detail_rows(spark, data_dir).select("item_id", "title", F.col("poster_path").alias("image"))
-    return (merged_ratings(spark, data_dir).join(details, "item_id", "left")
+    return (apply_rating_changes(spark, data_dir).join(details, "item_id", "left")
             .select("user_id", "item_id", "rating", "title", "image", "created_at", "updated_at"))
 
 
@@ -191,7 +192,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per admitted user: current ratings, mean rating, searches, history entries and last login."""
     users = accepted_users(spark, data_dir)
-    ratings = (merged_ratings(spark, data_dir).filter(F.col("rating").isNotNull()).groupBy("user_id")
+    ratings = (apply_rating_changes(spark, data_dir).filter(F.col("rating").isNotNull()).groupBy("user_id")
                .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
                .withColumnRenamed("user_id", "int_id"))
     log = read_table(spark, data_dir, "search_log")
