@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import surrogate_id
+from reelrank.session import ensure_checkpoint_dir
+
+# Ids given to accounts whose hash id is taken: above every 28-bit hash id, within 32-bit signed integers.
+FIRST_NEW_ID, LAST_NEW_ID = 2**28, 2**31 - 1
 
 
 def admit_accounts(signups: DataFrame) -> DataFrame:
@@ -57,3 +61,49 @@ def last_logins(users: DataFrame, logins: DataFrame) -> DataFrame:
     return (users.join(ok, "email", "left")
             .select("user_key", F.coalesce("_last", "created_at").alias("last_login"),
                     F.coalesce("logins", F.lit(0)).cast("bigint").alias("logins")))
+
+
+def free_ids(keys: DataFrame, taken: DataFrame, first: int = FIRST_NEW_ID, last: int = LAST_NEW_ID,
+             max_tries: int = 1000) -> DataFrame:
+    """A different id from ``first`` to ``last`` outside ``taken`` (user_id) for each distinct user_key.
+
+    Every key tries an id drawn from its hash; of keys that draw the same free id the smallest keeps it, and the
+    others draw again.  No numbering is needed, so the work spreads over all tasks; while most ids are free, a few
+    tries are enough for any number of keys.  Raises OverflowError when keys are left after ``max_tries``.
+    """
+    spark = keys.sparkSession
+    ensure_checkpoint_dir(spark)
+    left = keys.select("user_key")
+    given = spark.createDataFrame([], "user_key string, user_id long")
+    for attempt in range(max_tries):
+        drawn = left.withColumn("user_id", first + F.pmod(F.xxhash64("user_key", F.lit(attempt)), F.lit(last - first + 1)))
+        won = (drawn.groupBy("user_id").agg(F.min("user_key").alias("user_key"))
+               .join(taken.select("user_id"), "user_id", "left_anti")
+               .join(given.select("user_id"), "user_id", "left_anti"))
+        given = given.unionByName(won.select("user_key", "user_id")).checkpoint(eager=True)
+        left = keys.select("user_key").join(given, "user_key", "left_anti")
+        if left.isEmpty():
+            return given
+    raise OverflowError(f"no free id found in {max_tries} tries; the range {first} to {last} is nearly full")
+
+
+def give_ids(batch: DataFrame, stored: DataFrame, used: DataFrame) -> DataFrame:
+    """Ids of new accounts: (user_key, hash_id, user_id, kept).
+
+    ``batch`` holds accounts (user_key, created_at) without an id, ``stored`` the rows given earlier and ``used``
+    the user ids (user_id, imported) that other tables mention.  An account keeps its hash id unless an account
+    before it (by created_at, then user_key) or an imported user has it; the others get a free id.
+    """
+    rows = batch.select("user_key", surrogate_id("user_key").alias("hash_id"), F.struct("created_at", "user_key").alias("_order"))
+    claims = rows.groupBy("hash_id").agg(F.min("_order").alias("_first"))
+    lost = stored.select("hash_id").union(used.filter("imported").select("user_id")).distinct().withColumn("_lost", F.lit(True))
+    ensure_checkpoint_dir(batch.sparkSession)
+    judged = (rows.join(claims, "hash_id").join(lost, "hash_id", "left")
+              .select("user_key", "hash_id", (F.col("_lost").isNull() & (F.col("_first") == F.col("_order"))).alias("kept"))
+              .checkpoint(eager=True))
+    others = judged.filter("NOT kept")
+    kept = judged.filter("kept").select("user_key", "hash_id", F.col("hash_id").alias("user_id"), "kept")
+    if others.isEmpty():
+        return kept
+    given = free_ids(others, stored.select("user_id").union(used.select("user_id")))
+    return kept.unionByName(others.join(given, "user_key").select("user_key", "hash_id", "user_id", "kept"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.functions.columns import is_blank, utc_day
 from reelrank.operators import accounts as acc
@@ -14,9 +16,10 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import changes as ch
 from reelrank.operators import ratings as rt
 from reelrank.plans.ratings import DEDUP_RATING_ROWS_SQL
-from reelrank.session import run_folder, workspace
+from reelrank.session import ensure_checkpoint_dir, run_folder, workspace
 from reelrank.sources.store import fingerprint, latest_commit, publish_version, read_version, write_table
 from reelrank.sources.tables import read_table, table_path
+from reelrank.streaming.state import BatchTables
 
 RATED_PAGE_SIZE = 4
 # Bumped whenever the merge rules change, so tables published by older rules are not reused.
@@ -152,6 +155,37 @@ def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users
 
 
+IDS_SCHEMA = T.StructType([T.StructField("user_key", T.StringType()), T.StructField("hash_id", T.LongType()),
+                           T.StructField("user_id", T.LongType()), T.StructField("kept", T.BooleanType())])
+
+
+def assign_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 32-bit id of its own for every account, stored for good: the hash id where it is free, else a new one.
+
+    Accounts without a stored id get theirs in batches, one per UTC month of signup, oldest first.  A batch adds
+    its rows to the stored ids and never changes them, so running the job again changes nothing.
+    """
+    store = BatchTables(spark, workspace(spark, "tables", "user_ids", _key(table_path(data_dir, "accounts"))),
+                        {"ids": IDS_SCHEMA}, lambda tables: tables)
+    if store.latest() is None:
+        store.append(-1, {})
+    new = (read_table(spark, data_dir, "accounts").select("user_key", "created_at", F.trunc(utc_day("created_at"), "month").alias("month"))
+           .join(store.read("ids"), "user_key", "left_anti"))
+    months = [r.month for r in new.select("month").distinct().orderBy("month").collect()]  # one row per calendar month
+    if months:
+        ensure_checkpoint_dir(spark)
+        # only ids in the range of new ids, and imported ones, can stand in the way of an account's id
+        mentioned = [read_table(spark, data_dir, name).select(F.col(column).cast("bigint").alias("user_id"), F.lit(name == "rating_import").alias("imported"))
+                     for name, column in (("rating_import", "user_id"), ("rating_rows", "user_id"), ("rating_log", "user_id"), ("user_factors", "id"))]
+        used = (reduce(DataFrame.unionByName, mentioned).filter(F.col("imported") | (F.col("user_id") >= acc.FIRST_NEW_ID))
+                .groupBy("user_id").agg(F.max("imported").alias("imported")).checkpoint(eager=True))
+        new = new.checkpoint(eager=True)
+    for month in months:
+        batch = new.filter(F.col("month") == F.lit(month))
+        store.append(store.latest()["batch_id"] + 1, {"ids": acc.give_ids(batch, store.read("ids"), used)})
+    return store.read("ids")
+
+
 def accepted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return admitted(spark, data_dir).filter("accepted")
 
