@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import is_blank, unit_hash, utc_monday
+from reelrank.functions.columns import is_blank, unit_hash, utc_day, utc_monday
 from reelrank.operators.ranking import top_k_per_key
 from reelrank.session import ensure_checkpoint_dir
 
@@ -180,6 +182,27 @@ def trending_weekly_approx(activity: DataFrame, k: int = 20, log_nominal: int =
         "week", "item_id", "users", "rank")
 
 
+def daily_audiences(accepted: DataFrame, log_nominal: int = 14) -> DataFrame:
+    """A theta sketch of the users who rated each item on each UTC day: (day, item_id, users)."""
+    return (accepted.filter(F.col("op") == "rate").groupBy(utc_day("ts").alias("day"), "item_id")
+            .agg(F.theta_sketch_agg("user_id", log_nominal).alias("users")))
+
+
+def trending_over_spans(audiences: DataFrame, spans: Sequence[int], k: int = 20, log_nominal: int = 14) -> DataFrame:
+    """The ``k`` items with the most distinct users in each of the last ``spans`` days: (days, first_day, item_id, users, rank).
+
+    Every span ends with the latest day of ``audiences``.  Sketches of a span's days are merged, so a user who is
+    active on several days counts once; counts are exact up to ``2 ** log_nominal`` users, later about 0.8% off.
+    """
+    latest = audiences.agg(F.max("day").alias("latest"))  # one row
+    dated = audiences.crossJoin(F.broadcast(latest))
+    covering = F.filter(F.array(*map(F.lit, spans)), lambda days: F.date_add("day", days) > F.col("latest"))
+    counts = (dated.select(F.explode(covering).alias("days"), "latest", "item_id", "users").groupBy("days", "latest", "item_id")
+              .agg(F.theta_sketch_estimate(F.theta_union_agg("users", log_nominal)).cast("bigint").alias("users")))
+    return top_k_per_key(counts, "days", [F.col("users").desc(), F.col("item_id").asc()], k).select(
+        "days", F.date_add("latest", 1 - F.col("days")).alias("first_day"), "item_id", "users", "rank")
+
+
 def featured_pick(users: DataFrame, candidates: list[int], seed: int = 0) -> DataFrame:
     """One candidate per user, uniform and reproducible from (seed, user_key).
 

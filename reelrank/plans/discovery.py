@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelrank.functions.columns import ORIGINAL_BASE, first_nonempty, image_url
+from reelrank.functions.columns import ORIGINAL_BASE, first_nonempty, image_url, utc_day
 from reelrank.operators import discovery as dv
 from reelrank.plans.tables import DETAILS_SQL, LOAD_ACCOUNTS_SQL, accepted_changes, accepted_users, catalog_detail_rows
-from reelrank.sources.tables import read_table
+from reelrank.session import ensure_checkpoint_dir, workspace
+from reelrank.sources.tables import read_table, table_path
+from reelrank.streaming.state import BatchTables
 
 TRENDING_K = 20
 PICK_SEED = 0
+TRENDING_SPANS = (7, 30, 90, 365)
+# Users per item and day as sketches, and per day what they were built from; a day's newest batch counts.
+AUDIENCES = {
+    "days": T.StructType([T.StructField("day", T.DateType()), T.StructField("state", T.StringType()), T.StructField("batch", T.LongType())]),
+    "audiences": T.StructType([T.StructField("day", T.DateType()), T.StructField("item_id", T.LongType()),
+                               T.StructField("users", T.BinaryType()), T.StructField("batch", T.LongType())]),
+}
 
 
 def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +61,40 @@ def trending_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.trending_weekly_approx(dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False)), TRENDING_K)
 
 
+def stored_audiences(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each day's newest summary."""
+    days = tables["days"].groupBy("day").agg(F.max_by("state", "batch").alias("state"), F.max("batch").alias("batch"))
+    return {"days": days, "audiences": tables["audiences"].join(days.select("day", "batch"), ["day", "batch"], "left_semi")}
+
+
+def update_audiences(spark: SparkSession, data_dir: str) -> BatchTables:
+    """Bring the stored daily summaries up to date: only days whose changes differ from the last time are counted anew."""
+    store = BatchTables(spark, workspace(spark, "tables", "audiences", hashlib.md5(table_path(data_dir, "rating_log").encode()).hexdigest()[:16]),
+                        AUDIENCES, stored_audiences)
+    if store.latest() is None:
+        store.append(-1, {})
+    changes = accepted_changes(spark, data_dir, distinct=False).filter(F.col("op") == "rate")
+    hashed = F.sum(F.xxhash64("user_id", "item_id").cast("decimal(38,0)"))
+    now = changes.groupBy(utc_day("ts").alias("day")).agg(F.concat_ws("/", F.count(F.lit(1)), hashed).alias("state"))
+    known = stored_audiences({name: store.read(name) for name in AUDIENCES})["days"].select("day", F.col("state").alias("known"))
+    batch = store.latest()["batch_id"] + 1
+    ensure_checkpoint_dir(spark)
+    # one row per day; a day that lost all its changes gets an empty summary
+    differing = (now.join(known, "day", "full").filter(~F.col("state").eqNullSafe(F.col("known")))
+                 .select("day", "state", F.lit(batch).cast("bigint").alias("batch")).checkpoint(eager=True))
+    if not differing.isEmpty():
+        fresh = changes.join(differing.select("day"), utc_day("ts") == F.col("day"), "left_semi")
+        store.append(batch, {"days": differing, "audiences": dv.daily_audiences(fresh).withColumn("batch", F.lit(batch).cast("bigint"))})
+    return store
+
+
+def trending_items_any_period(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = TRENDING_SPANS) -> DataFrame:
+    """The 20 items rated by the most distinct users in each of the last ``spans`` days, from stored daily summaries."""
+    store = update_audiences(spark, data_dir)
+    audiences = stored_audiences({name: store.read(name) for name in AUDIENCES})["audiences"]
+    return dv.trending_over_spans(audiences, spans, TRENDING_K)
+
+
 def latest_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest week of the weekly trending lists; only that week's changes are counted."""
     activity = dv.weekly_activity(accepted_changes(spark, data_dir, distinct=False))
