@@ -47,6 +47,14 @@ def round_half_up(scores: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(scores) * _SCALE + 0.5 + 1e-8), scores) / _SCALE + 0.0
 
 
+def best_columns(rounded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of each row's ``k`` highest values, ties to the first columns; -inf is never taken."""
+    k = min(k, rounded.shape[1])
+    kth = -np.partition(-rounded, k - 1, axis=1)[:, k - 1:k]
+    better, tied = rounded > kth, np.isfinite(rounded) & (rounded == kth)
+    return np.nonzero(better | (tied & (np.cumsum(tied, axis=1) <= k - better.sum(axis=1, keepdims=True))))
+
+
 def _dense(part: pd.DataFrame) -> np.ndarray:
     return np.array(part["vals"].tolist(), dtype=np.float64)
 
@@ -86,7 +94,6 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             ok = ~(np.isnan(qi) | np.isnan(ci))
             excluded = np.stack([qi[ok], ci[ok]], axis=1).astype(np.int64)
             excluded = excluded[np.argsort(excluded[:, 0], kind="stable")]
-        kk = min(k, len(cids))
         parts = []
         # score the queries in chunks so memory stays at chunk_rows x candidates
         for start in range(0, len(qids), chunk_rows):
@@ -99,11 +106,7 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
                 lo, hi = np.searchsorted(excluded[:, 0], [start, stop])
                 valid[excluded[lo:hi, 0] - start, excluded[lo:hi, 1]] = False
             rounded = np.where(valid, round_half_up(np.where(valid, scores, 0.0)), -np.inf)
-            kth = -np.partition(-rounded, kk - 1, axis=1)[:, kk - 1:kk]
-            # of the candidates tied with the k-th, those with the smallest ids (they come first) fill up to k
-            better, tied = rounded > kth, valid & (rounded == kth)
-            keep = better | (tied & (np.cumsum(tied, axis=1) <= kk - better.sum(axis=1, keepdims=True)))
-            r, cc = np.nonzero(keep)
+            r, cc = best_columns(rounded, k)
             # summed pair by pair: the last bits of a matrix product depend on the shape of the whole block
             exact = (qm[start + r] * cm[cc]).sum(axis=1)
             parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": exact, "rounded": rounded[r, cc]}))
@@ -136,7 +139,7 @@ def block_counts(nq: int, nc: int, max_q: int, max_c: int, target_groups: int) -
             return bq, bc
 
 
-def _block_of(col: str, n_blocks: int):
+def block_of(col: str, n_blocks: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n_blocks)).cast("int")
 
 
@@ -163,15 +166,15 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     bq, bc = block_counts(nq, nc, block_rows, candidate_block_rows or DEFAULT_CANDIDATE_BLOCK_ROWS, target)
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
     vals = F.col("vals").cast("array<double>")
-    q_rows = queries.select(_block_of("id", bq).alias("ga"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("gb"),
+    q_rows = queries.select(block_of("id", bq).alias("ga"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("gb"),
                             F.lit(0).alias("side"), F.col("id").cast("long").alias("id"),
                             F.lit(None).cast("long").alias("other"), keys.alias("keys"), vals.alias("vals"))
-    c_rows = candidates.select(F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("ga"), _block_of("id", bc).alias("gb"),
+    c_rows = candidates.select(F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("ga"), block_of("id", bc).alias("gb"),
                                F.lit(1).alias("side"), F.col("id").cast("long").alias("id"),
                                F.lit(None).cast("long").alias("other"), keys.alias("keys"), vals.alias("vals"))
     rows = q_rows.unionByName(c_rows)
     if exclude is not None:
-        x_rows = exclude.select(_block_of("qid", bq).alias("ga"), _block_of("cid", bc).alias("gb"),
+        x_rows = exclude.select(block_of("qid", bq).alias("ga"), block_of("cid", bc).alias("gb"),
                                 F.lit(2).alias("side"), F.col("qid").cast("long").alias("id"),
                                 F.col("cid").cast("long").alias("other"),
                                 F.lit(None).cast("array<string>").alias("keys"),

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import factors as fx
 from reelrank.operators import ratings as rt
+from reelrank.operators.features import packed_unit_vectors
 from reelrank.operators.ranking import score_order, top_k, top_k_per_key
 from reelrank.operators.serving import export_scores
+from reelrank.operators.varied import varied_top_k
+from reelrank.plans.content import item_features
 from reelrank.session import ensure_checkpoint_dir, run_folder, workspace
-from reelrank.sources.store import fingerprint, latest_commit, publish_version, read_version
+from reelrank.sources.store import fingerprint, latest_commit, publish_version, read_version, write_table
 from reelrank.sources.tables import read_table, table_path
 
 TOP_N = 10
@@ -149,6 +152,15 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_version(spark, recommendation_table(spark, data_dir), publish_all(spark, data_dir))
 
 
+def varied_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated items per rating user that suit them yet differ in content, written as a recommendation table."""
+    rows, uf, itf = _tables(spark, data_dir)
+    vectors = known_vectors(rows, uf).unionByName(folded_vectors(rows, uf, itf).select("user_id", "features"))
+    picks = varied_top_k(vectors, fx.candidate_items(rows, itf), packed_unit_vectors(item_features(spark, data_dir)),
+                         rows.select("user_id", "item_id").distinct(), TOP_N)
+    return write_table(picks, f"{run_folder(spark, 'varied_recommendations')}/recommendations")
+
+
 def recommendation_table(spark: SparkSession, data_dir: str) -> str:
     """Folder of the recommendation table over these ratings and factors."""
     inputs = "|".join([*(table_path(data_dir, name) for name in RATINGS_AND_FACTORS), str(RECS_FORMAT)])
