@@ -244,6 +244,31 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     "last_login"))
 
 
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of signup, how many of its admitted users were active in each month up to the latest.
+
+    A login, an accepted rating change or a search makes a user active.
+    """
+    def monthly(df: DataFrame, user: str) -> DataFrame:
+        return df.select(user, F.trunc(utc_day("ts"), "month").alias("month")).distinct()
+
+    users = accepted_users(spark, data_dir).select(
+        "user_key", "email", "int_id", F.trunc(utc_day("created_at"), "month").alias("cohort"))
+    logins = monthly(read_table(spark, data_dir, "logins").filter("ok"), "email")
+    changes = monthly(accepted_changes(spark, data_dir, distinct=False), "user_id").withColumnRenamed("user_id", "int_id")
+    searches = monthly(read_table(spark, data_dir, "search_log").filter(F.col("op") == "search"), "user_key")
+    active = reduce(DataFrame.unionByName, [users.join(seen, key).select("user_key", "cohort", "month") for seen, key in (
+        (logins, "email"), (changes, "int_id"), (searches, "user_key"))]).filter(F.col("month") >= F.col("cohort"))
+    ensure_checkpoint_dir(spark)
+    # one row per pair of months, read twice below
+    counts = active.distinct().groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active")).checkpoint(eager=True)
+    sizes = users.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"))
+    latest = counts.select("month").union(sizes.select("cohort")).agg(F.max("month").alias("latest"))
+    months = sizes.crossJoin(latest).withColumn("month", F.explode(F.expr("sequence(cohort, latest, interval 1 month)")))
+    return months.join(counts, ["cohort", "month"], "left").select(
+        "cohort", "month", "users", F.coalesce("active", F.lit(0)).cast("bigint").alias("active"))
+
+
 # ---- reference SQL (DuckDB dialect) used by the tests to check the jobs ------
 
 _CHECKED_CHANGES = """
@@ -398,3 +423,16 @@ h AS (SELECT user_key, list({{'hit_id': hit_id, 'title': title, 'image': image,
 SELECT u.user_key, u.int_id, u.username, coalesce(r.rated, []) AS rated, coalesce(h.history, []) AS history
 FROM u LEFT JOIN r ON r.user_id = u.int_id LEFT JOIN h ON h.user_key = u.user_key
 """
+
+SIGNUP_COHORT_RETENTION_SQL = f"""
+WITH u AS (SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS cohort FROM ({_ADMISSION}) WHERE accepted),
+seen AS (
+  SELECT u.user_key, cohort, CAST(date_trunc('month', l.ts) AS DATE) AS month FROM u JOIN logins l ON l.email = u.email AND l.ok
+  UNION SELECT u.user_key, cohort, CAST(date_trunc('month', c.ts) AS DATE) FROM u JOIN ({ACCEPTED_CHANGES_SQL}) c ON c.user_id = u.int_id
+  UNION SELECT u.user_key, cohort, CAST(date_trunc('month', s.ts) AS DATE) FROM u JOIN search_log s ON s.user_key = u.user_key AND s.op = 'search'),
+latest AS (SELECT greatest((SELECT max(month) FROM seen), (SELECT max(cohort) FROM u)) AS latest),
+months AS (SELECT cohort, count(*) AS users, unnest(generate_series(cohort, any_value(latest), INTERVAL 1 MONTH))::DATE AS month
+           FROM u, latest GROUP BY cohort)
+SELECT m.cohort, m.month, m.users, count(s.user_key) AS active
+FROM months m LEFT JOIN seen s ON s.cohort = m.cohort AND s.month = m.month GROUP BY ALL
+"""
