@@ -27,19 +27,26 @@ WORD = re.compile(r"\w[\w@$!*]*")
 QUOTE_MARKS = re.compile(r"[\"“”«»„\n]")
 CLOSING = {'"': '"', "“": "”", "«": "»", "„": "“"}
 REPORTING = frozenset("said says called quoted wrote reported word term insult slur dit disait appelé sagte nannte wort dijo llamó palabra".split())
+WHOLE = "\n"  # ends a stem that is a whole word; no word contains it
 EXACT, MISSPELLED, LOOSE = 0, 1, 2  # the last: a misspelled stem inside a longer word
 UNSEEN_RATE = {EXACT: 0.9, MISSPELLED: 0.6, LOOSE: 0.1}
 
 
 class StemMatcher:
-    """Finds the stem that a word begins with, allowing one edit in stems of five or more characters."""
+    """Finds the stem that a word begins with, allowing one edit in stems of five or more characters.
+
+    A stem that ends with ``WHOLE`` matches only the word before that mark.
+    """
 
     def __init__(self, stems: list[str], remember: int = 200_000):
         self.stems, self.remember = stems, remember
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.fuzzy: set[int] = {0}  # nodes on the way to a stem that tolerates an edit
+        self.whole = {stem[:-1]: i for i, stem in enumerate(stems) if stem.endswith(WHOLE)}
         for i, stem in enumerate(stems):
+            if stem.endswith(WHOLE):
+                continue
             node = 0
             for c in stem:
                 if c not in self.children[node]:
@@ -80,6 +87,8 @@ class StemMatcher:
 
     def match(self, word: str) -> tuple[int, int] | None:
         """(stem, EXACT | MISSPELLED | LOOSE) for the best stem at the start of ``word``, or None."""
+        if (called := word.rstrip("!")) in self.whole:
+            return self.whole[called], EXACT
         if word in self.known:
             return self.known[word]
         state, best = self.start, None
@@ -152,11 +161,16 @@ def learn_stems(examples: list[tuple[bool, str]], clean_weight: float, support:
                 frequent: float = 0.02, lengths: range = range(4, 13)) -> list[str]:
     """Word beginnings that mark toxic documents, from (toxic, space-joined distinct words) examples.
 
+    Words shorter than the beginnings count as a whole, since too many longer words begin with them.
     Of all beginnings with the wanted precision, the one in most toxic documents not yet covered is taken
     first, the longest of equals, until the next would add fewer than ``support`` documents.  Others in at least
     the share ``frequent`` of the toxic documents follow, as elsewhere they may occur alone.
     """
-    beginnings = lambda words: {w[:n] for w in words.split(" ") for n in lengths if n <= len(w)}
+    def beginnings(words: str) -> set[str]:
+        split = words.split(" ")
+        return {w[:n] for w in split for n in lengths if n <= len(w)} | {
+            w + WHOLE for w in (w.rstrip("!") for w in split) if 0 < len(w) < lengths.start}
+
     toxic = [words for is_toxic, words in examples if is_toxic]
     counts: Counter[str] = Counter()
     for words in toxic:

@@ -310,6 +310,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.train_toxicity(docs, labels.limit(0)).stems == []
 
 
+def test_short_toxic_words_match_as_whole_words():
+    # invented insult of three letters; clean words begin with it
+    examples = [(True, f"gub alder{i} birch") for i in range(20)] + [(False, f"gubernator alder{i} birch elm") for i in range(200)]
+    stems = toxicity.learn_stems(examples, 1.0)
+    matcher = toxicity.StemMatcher(stems)
+    assert matcher.match("gub") == (stems.index("gub" + toxicity.WHOLE), toxicity.EXACT)
+    assert not any(matcher.match(w) for w in ("gubernator", "gu", "gube", "elm", "birch"))
+    for text in ("such a Gub, he", "You GUB!!"):
+        assert toxicity.matches(text, matcher) == {(stems.index("gub" + toxicity.WHOLE), toxicity.EXACT, False)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.find_exact_duplicates(none).count() == 0
