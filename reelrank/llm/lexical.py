@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.text import staged, text_or_empty
 from reelrank.operators.ranking import top_k_per_key
-from reelrank.session import run_folder, ship_package
+from reelrank.session import rows_per_batch, run_folder, ship_package
 
 BLOCK_TERMS = 200_000  # terms (with repeats) after which a block of documents is closed
+BLOCKS_HELD = 4          # blocks that a task writes, reads or searches at a time; one takes a few MB
 TOGETHER = 500           # searches answered in one pass over the index
 NO_ID = -(1 << 63)       # stands for a missing id inside tasks
 UNIT = 1_000_000_000     # impacts are whole numbers below UNIT / 1000
@@ -115,7 +116,7 @@ def build_index(docs: DataFrame, block_terms: int = BLOCK_TERMS) -> tuple[DataFr
         if ids:
             yield pd.DataFrame([index_block(ids, lengths, term_ids, list(numbers), documents, total)])
 
-    return staged(texts.mapInPandas(index, BLOCK), "lexical-index"), documents
+    return staged(texts.mapInPandas(index, BLOCK), "lexical-index", BLOCKS_HELD), documents
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -204,7 +205,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     hits, found = run_folder(spark, "lexical-hits"), None
     while some := list(islice(weighted, TOGETHER)):
         found = _search(index, some, k)
-        found.write.mode("append").parquet(hits)
+        with rows_per_batch(spark, BLOCKS_HELD):
+            found.write.mode("append").parquet(hits)
     hits = spark.createDataFrame([], "item_id long, doc_id long, score long") if found is None else spark.read.schema(found.schema).parquet(hits)
     ranked = top_k_per_key(hits, "item_id", [F.desc("score"), F.asc("doc_id")], k)
     return ranked.select("item_id", "rank", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score")

@@ -45,15 +45,16 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_wanted_id"]), "left_semi")
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, group_rows: int | None = None) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     Later steps then start from finished files: nothing is computed twice and a lost executor
-    costs no more than its running tasks.
+    costs no more than its running tasks.  Tasks hold a row group at a time, when writing and when
+    reading; ``group_rows`` is its highest number of rows, for tables with very large rows.
     """
     spark = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.block.row.count.limit": group_rows} if group_rows else {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

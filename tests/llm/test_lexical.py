@@ -5,7 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from reelrank.llm import lexical
+from reelrank.session import rows_per_batch
 
 DOCS, ITEMS = "doc_id long, text string, score long, m string", "item_id long, text string, rank string"
 
@@ -45,6 +49,17 @@ def test_ranks_match_a_plain_version(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == best_documents(docs, items, 5)
 
 
+def test_tasks_hold_few_blocks_at_a_time(spark):
+    docs = spark.createDataFrame([(i, "a b c d e") for i in range(60)], "doc_id long, text string").coalesce(1)
+    index, _ = lexical.build_index(docs, block_terms=10)
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in index.inputFiles()]
+    assert sum(f.num_rows for f in files) == 30
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= lexical.BLOCKS_HELD
+    with rows_per_batch(spark, lexical.BLOCKS_HELD):
+        batches = index.select("doc_ids").mapInArrow(lambda bs: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in bs), "n long").collect()
+    assert sum(b.n for b in batches) == 30 and max(b.n for b in batches) <= lexical.BLOCKS_HELD
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, "a b"), (2, "a b"), (3, "c")], "doc_id long, text string")
     items = spark.createDataFrame([(None, "a"), (1, "a"), (1, "c")], "item_id long, text string")
