@@ -3,9 +3,10 @@
 Queries and candidates are hashed into blocks.  Each query row is sent to every
 candidate block of its query block and each candidate row to every query block,
 so each (query block, candidate block) group holds about ``block_rows`` queries
-and ``candidate_block_rows`` candidates.  Inside the group, chunks of queries
-are scored against the candidates with one matrix product each, excluded pairs
-are masked, and only each query's best ``k`` leave the task.  A
+and ``candidate_block_rows`` candidates.  Inside the group, candidates with close
+vectors form tiles, and a query is scored only against tiles that can hold one of
+its best ``k``; excluded pairs are masked, and only the best ``k`` leave the task.
+Sparse vectors are scored against all candidates of the group.  A
 per-query ``row_number`` then merges the block winners.  Memory per task is
 bounded by the block size, groups are balanced by hashing, and a heavy user's
 exclusions are spread over the candidate blocks.
@@ -29,8 +30,10 @@ from reelrank.operators.ranking import SCORE_DECIMALS, top_k_per_key
 from reelrank.session import ship_package
 
 DEFAULT_BLOCK_ROWS = 16384
-DEFAULT_CANDIDATE_BLOCK_ROWS = 16384
+# Dense vectors are short, so larger blocks fit a task; each row is then copied to fewer groups.
+DENSE_BLOCK_ROWS = 131072
 MIN_BLOCK_ROWS = 256
+TILE_ROWS = 128
 
 _GROUP_SCHEMA = T.StructType([
     T.StructField("ga", T.IntegerType()), T.StructField("gb", T.IntegerType()),
@@ -55,6 +58,76 @@ def best_columns(rounded: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(better | (tied & (np.cumsum(tied, axis=1) <= k - better.sum(axis=1, keepdims=True))))
 
 
+def _tiles(vectors: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Row numbers of ``vectors`` in tiles of at most ``rows`` close rows, split in halves along the widest axis."""
+    waiting, tiles = [np.arange(len(vectors))], []
+    while waiting:
+        part = waiting.pop()
+        if len(part) <= rows:
+            tiles.append(np.sort(part))
+            continue
+        axis, half = np.argmax(np.ptp(vectors[part], axis=0)), len(part) // 2
+        part = part[np.argpartition(vectors[part, axis], half)]
+        waiting += [part[:half], part[half:]]
+    return tiles
+
+
+def best_by_tiles(q: np.ndarray, c: np.ndarray, excluded: np.ndarray, k: int, tile_rows: int = TILE_ROWS,
+                  chunk_rows: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Row, column and rounded score of each query's ``k`` best candidates, ties to the first columns.
+
+    The box around a tile bounds the scores of its candidates.  Each query starts with its most promising tile;
+    a tile whose bound lies below the ``k``-th best score so far is left out.  ``excluded`` are (row, column)
+    pairs ordered by row.  Returns None when scores are not finite or too large to be ranked as whole numbers.
+    """
+    n = len(c)
+    largest = np.linalg.norm(q, axis=1).max() * np.linalg.norm(c, axis=1).max()
+    if not largest * _SCALE * n < 2.0**61:
+        return None
+    none, slack = -(1 << 62), 1.5 / _SCALE + 1e-9 * largest
+    tiles = _tiles(c, tile_rows)
+    low, high = np.stack([c[t].min(axis=0) for t in tiles]), np.stack([c[t].max(axis=0) for t in tiles])
+    tile, place = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
+    for i, t in enumerate(tiles):
+        tile[t], place[t] = i, np.arange(len(t))
+    found = []
+    for start in range(0, len(q), chunk_rows):
+        part = q[start:start + chunk_rows]
+        bounds = high @ np.maximum(part, 0).T + low @ np.minimum(part, 0).T
+        # a score and its column as one whole number: higher scores first, then lower columns
+        best, least = np.full((len(part), k), none), np.full(len(part), -np.inf)
+        x = excluded[slice(*np.searchsorted(excluded[:, 0], [start, start + chunk_rows]))]
+        x = x[np.argsort(tile[x[:, 1]], kind="stable")]
+        x_row, x_place, x_from = x[:, 0] - start, place[x[:, 1]], np.searchsorted(tile[x[:, 1]], np.arange(len(tiles) + 1))
+
+        def visit(i: int, rows: np.ndarray) -> None:
+            scores = part[rows] @ c[tiles[i]].T
+            hidden = slice(x_from[i], x_from[i + 1])
+            at = np.searchsorted(rows, x_row[hidden])
+            known = at < len(rows)
+            known[known] = rows[at[known]] == x_row[hidden][known]
+            scores[at[known], x_place[hidden][known]] = -np.inf
+            better = scores.max(axis=1) >= least[rows]
+            rows, scores = rows[better], scores[better]
+            valid = np.isfinite(scores)
+            whole = np.rint(round_half_up(np.where(valid, scores, 0.0)) * _SCALE).astype(np.int64)
+            ranked = np.concatenate([best[rows], np.where(valid, whole * n + (n - 1 - tiles[i]), none)], axis=1)
+            best[rows] = np.partition(ranked, -k, axis=1)[:, -k:]
+            kth = best[rows, 0]
+            least[rows] = np.where(kth == none, -np.inf, kth // n / _SCALE - slack)
+
+        first = bounds.argmax(axis=0)
+        for i in np.unique(first):
+            visit(i, np.flatnonzero(first == i))
+        for i in np.argsort(-bounds.mean(axis=1)):
+            rows = np.flatnonzero((bounds[i] >= least) & (first != i))
+            if len(rows):
+                visit(i, rows)
+        row, at = np.nonzero(best != none)
+        found.append((start + row, n - 1 - best[row, at] % n, best[row, at] // n / _SCALE))
+    return tuple(np.concatenate(columns) for columns in zip(*found))
+
+
 def _dense(part: pd.DataFrame) -> np.ndarray:
     return np.array(part["vals"].tolist(), dtype=np.float64)
 
@@ -94,6 +167,9 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             ok = ~(np.isnan(qi) | np.isnan(ci))
             excluded = np.stack([qi[ok], ci[ok]], axis=1).astype(np.int64)
             excluded = excluded[np.argsort(excluded[:, 0], kind="stable")]
+        if not sparse and not exclude_self and (found := best_by_tiles(qm, cm, excluded, k)):
+            r, cc, rounded = found
+            return pd.DataFrame({"qid": qids[r], "cid": cids[cc], "score": (qm[r] * cm[cc]).sum(axis=1), "rounded": rounded})
         parts = []
         # score the queries in chunks so memory stays at chunk_rows x candidates
         for start in range(0, len(qids), chunk_rows):
@@ -144,7 +220,7 @@ def block_of(col: str, n_blocks: int):
 
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None = None,
-                  exclude_self: bool = False, sparse: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
+                  exclude_self: bool = False, sparse: bool = False, block_rows: int | None = None,
                   n_queries: int | None = None, n_candidates: int | None = None,
                   candidate_block_rows: int | None = None, chunk_rows: int = 256) -> DataFrame:
     """Top ``k`` candidates per query by dot product.
@@ -163,7 +239,8 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     if nq == 0 or nc == 0:
         return spark.createDataFrame([], _OUT_SCHEMA).drop("rounded").withColumn("rank", F.lit(0).cast("int"))
     target = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bq, bc = block_counts(nq, nc, block_rows, candidate_block_rows or DEFAULT_CANDIDATE_BLOCK_ROWS, target)
+    largest = DEFAULT_BLOCK_ROWS if sparse or exclude_self else DENSE_BLOCK_ROWS
+    bq, bc = block_counts(nq, nc, block_rows or largest, candidate_block_rows or largest, target)
     keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
     vals = F.col("vals").cast("array<double>")
     q_rows = queries.select(block_of("id", bq).alias("ga"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("gb"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import rescale
-from reelrank.operators.blocked import DEFAULT_BLOCK_ROWS, blocked_top_k
+from reelrank.operators.blocked import blocked_top_k
 from reelrank.session import ship_package
 
 
@@ -172,7 +172,7 @@ def rating_shares(recommended: DataFrame, ratings: DataFrame, item_factors: Data
 # ---- recommendations -----------------------------------------------------------
 
 def recommend(user_vectors: DataFrame, item_vectors: DataFrame, exclude: DataFrame, k: int = 10,
-              block_rows: int = DEFAULT_BLOCK_ROWS, n_users: int | None = None,
+              block_rows: int | None = None, n_users: int | None = None,
               n_items: int | None = None) -> DataFrame:
     """Top ``k`` items per user by dot product, never an excluded (user, item) pair.
 
