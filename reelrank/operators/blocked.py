@@ -22,6 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +32,11 @@ from reelrank.session import ship_package
 
 DEFAULT_BLOCK_ROWS = 16384
 # Dense vectors are short, so larger blocks fit a task; each row is then copied to fewer groups.
-DENSE_BLOCK_ROWS = 131072
+DENSE_BLOCK_ROWS = 262144
 MIN_BLOCK_ROWS = 256
 TILE_ROWS = 128
+# Empty rather than null: handing a row to Python takes time in proportion to the null arrays just before it.
+NO_KEYS, NO_VALUES = "cast(array() AS array<string>)", "cast(array() AS array<double>)"
 
 _GROUP_SCHEMA = T.StructType([
     T.StructField("ga", T.IntegerType()), T.StructField("gb", T.IntegerType()),
@@ -42,6 +45,7 @@ _GROUP_SCHEMA = T.StructType([
     T.StructField("vals", T.ArrayType(T.DoubleType())),
 ])
 _OUT_SCHEMA = "qid long, cid long, score double, rounded double"
+_WINNERS = pa.schema({"qid": pa.int64(), "cid": pa.int64(), "score": pa.float64(), "rounded": pa.float64()})
 _SCALE = 10.0 ** SCORE_DECIMALS
 
 
@@ -77,8 +81,9 @@ def best_by_tiles(q: np.ndarray, c: np.ndarray, excluded: np.ndarray, k: int, ti
     """Row, column and rounded score of each query's ``k`` best candidates, ties to the first columns.
 
     The box around a tile bounds the scores of its candidates.  Each query starts with its most promising tile;
-    a tile whose bound lies below the ``k``-th best score so far is left out.  ``excluded`` are (row, column)
-    pairs ordered by row.  Returns None when scores are not finite or too large to be ranked as whole numbers.
+    a tile whose bound lies below the ``k``-th best score so far is left out.  Queries of close directions need the same
+    tiles, so they are scored together, at most ``chunk_rows`` at a time.  ``excluded`` are (row, column)
+    pairs.  Returns None when scores are not finite or too large to be ranked as whole numbers.
     """
     n = len(c)
     largest = np.linalg.norm(q, axis=1).max() * np.linalg.norm(c, axis=1).max()
@@ -90,15 +95,20 @@ def best_by_tiles(q: np.ndarray, c: np.ndarray, excluded: np.ndarray, k: int, ti
     tile, place = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
     for i, t in enumerate(tiles):
         tile[t], place[t] = i, np.arange(len(t))
+    groups = _tiles(q / np.maximum(np.linalg.norm(q, axis=1, keepdims=True), np.finfo(float).tiny), chunk_rows)
+    group, at_row = np.empty(len(q), dtype=np.int64), np.empty(len(q), dtype=np.int64)
+    for i, g in enumerate(groups):
+        group[g], at_row[g] = i, np.arange(len(g))
+    excluded = excluded[np.lexsort((tile[excluded[:, 1]], group[excluded[:, 0]]))]
+    ends = np.searchsorted(group[excluded[:, 0]], np.arange(len(groups) + 1))
     found = []
-    for start in range(0, len(q), chunk_rows):
-        part = q[start:start + chunk_rows]
+    for number, members in enumerate(groups):
+        part = q[members]
         bounds = high @ np.maximum(part, 0).T + low @ np.minimum(part, 0).T
         # a score and its column as one whole number: higher scores first, then lower columns
         best, least = np.full((len(part), k), none), np.full(len(part), -np.inf)
-        x = excluded[slice(*np.searchsorted(excluded[:, 0], [start, start + chunk_rows]))]
-        x = x[np.argsort(tile[x[:, 1]], kind="stable")]
-        x_row, x_place, x_from = x[:, 0] - start, place[x[:, 1]], np.searchsorted(tile[x[:, 1]], np.arange(len(tiles) + 1))
+        x = excluded[ends[number]:ends[number + 1]]
+        x_row, x_place, x_from = at_row[x[:, 0]], place[x[:, 1]], np.searchsorted(tile[x[:, 1]], np.arange(len(tiles) + 1))
 
         def visit(i: int, rows: np.ndarray) -> None:
             scores = part[rows] @ c[tiles[i]].T
@@ -124,52 +134,57 @@ def best_by_tiles(q: np.ndarray, c: np.ndarray, excluded: np.ndarray, k: int, ti
             if len(rows):
                 visit(i, rows)
         row, at = np.nonzero(best != none)
-        found.append((start + row, n - 1 - best[row, at] % n, best[row, at] // n / _SCALE))
+        found.append((members[row], n - 1 - best[row, at] % n, best[row, at] // n / _SCALE))
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
-def _dense(part: pd.DataFrame) -> np.ndarray:
-    return np.array(part["vals"].tolist(), dtype=np.float64)
+def _dense(vectors: pa.ListArray) -> np.ndarray:
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    if (lengths != lengths[0]).any():
+        raise ValueError("vectors differ in length")
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), int(lengths[0]))
 
 
-def _sparse_pair(q: pd.DataFrame, c: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.asarray(k, dtype=object) for k in q["keys"]] + [np.asarray(k, dtype=object) for k in c["keys"]]
-    vals = [np.asarray(v, dtype=np.float64) for v in q["vals"]] + [np.asarray(v, dtype=np.float64) for v in c["vals"]]
-    lens = np.array([len(k) for k in keys])
-    flat_keys = np.concatenate(keys) if len(keys) else np.array([], dtype=object)
-    vocab, col = np.unique(flat_keys.astype(str), return_inverse=True)
-    row = np.repeat(np.arange(len(keys)), lens)
+def _sparse_pair(q_keys: pa.ListArray, q_vals: pa.ListArray, c_keys: pa.ListArray, c_vals: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    keys, vals = pa.concat_arrays([q_keys, c_keys]), pa.concat_arrays([q_vals, c_vals])
+    coded = keys.flatten().dictionary_encode()
+    vocab, order = np.unique(np.array(coded.dictionary.to_pylist(), dtype=str), return_inverse=True)
+    row = np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
     m = np.zeros((len(keys), len(vocab)), dtype=np.float64)
-    np.add.at(m, (row, col), np.concatenate(vals) if len(vals) else np.array([]))
-    return m[: len(q)], m[len(q):]
+    np.add.at(m, (row, order[coded.indices.to_numpy()]), vals.flatten().to_numpy(zero_copy_only=False))
+    return m[: len(q_keys)], m[len(q_keys):]
 
 
 def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256):
-    empty = pd.DataFrame({"qid": pd.Series(dtype="int64"), "cid": pd.Series(dtype="int64"),
-                          "score": pd.Series(dtype="float64"), "rounded": pd.Series(dtype="float64")})
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+    def side(rows: pa.Table, number: int) -> pa.Table:
         # in order of their ids, so that products round alike however the rows arrived
-        q = pdf[pdf["side"] == 0].sort_values("id")
-        c = pdf[pdf["side"] == 1].sort_values("id")
+        part = rows.filter(pa.array(rows["side"].to_numpy() == number))
+        return part.take(np.argsort(part["id"].to_numpy(), kind="stable")).combine_chunks()
+
+    def one(rows: pa.Table, column: str) -> pa.Array:
+        return pa.concat_arrays(rows[column].chunks)
+
+    def kernel(rows: pa.Table) -> pa.Table:
+        q, c, x = (side(rows, number) for number in range(3))
         if len(q) == 0 or len(c) == 0:
-            return empty
-        qids = q["id"].to_numpy(np.int64)
-        cids = c["id"].to_numpy(np.int64)
-        qm, cm = _sparse_pair(q, c) if sparse else (_dense(q), _dense(c))
-        x = pdf[pdf["side"] == 2]
+            return _WINNERS.empty_table()
+        qids, cids = q["id"].to_numpy(), c["id"].to_numpy()
+        if sparse:
+            qm, cm = _sparse_pair(one(q, "keys"), one(q, "vals"), one(c, "keys"), one(c, "vals"))
+        else:
+            qm, cm = _dense(one(q, "vals")), _dense(one(c, "vals"))
         excluded = np.zeros((0, 2), dtype=np.int64)
         if len(x):
             qpos = pd.Series(np.arange(len(qids)), index=qids)
             cpos = pd.Series(np.arange(len(cids)), index=cids)
-            qi = qpos.reindex(x["id"].to_numpy(np.int64)).to_numpy()
-            ci = cpos.reindex(x["other"].to_numpy(np.int64)).to_numpy()
+            qi = qpos.reindex(x["id"].to_numpy()).to_numpy()
+            ci = cpos.reindex(x["other"].to_numpy()).to_numpy()
             ok = ~(np.isnan(qi) | np.isnan(ci))
             excluded = np.stack([qi[ok], ci[ok]], axis=1).astype(np.int64)
             excluded = excluded[np.argsort(excluded[:, 0], kind="stable")]
         if not sparse and not exclude_self and (found := best_by_tiles(qm, cm, excluded, k)):
             r, cc, rounded = found
-            return pd.DataFrame({"qid": qids[r], "cid": cids[cc], "score": (qm[r] * cm[cc]).sum(axis=1), "rounded": rounded})
+            return pa.table([qids[r], cids[cc], (qm[r] * cm[cc]).sum(axis=1), rounded], schema=_WINNERS)
         parts = []
         # score the queries in chunks so memory stays at chunk_rows x candidates
         for start in range(0, len(qids), chunk_rows):
@@ -185,8 +200,8 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             r, cc = best_columns(rounded, k)
             # summed pair by pair: the last bits of a matrix product depend on the shape of the whole block
             exact = (qm[start + r] * cm[cc]).sum(axis=1)
-            parts.append(pd.DataFrame({"qid": qids[start + r], "cid": cids[cc], "score": exact, "rounded": rounded[r, cc]}))
-        return pd.concat(parts, ignore_index=True) if parts else empty
+            parts.append(pa.table([qids[start + r], cids[cc], exact, rounded[r, cc]], schema=_WINNERS))
+        return pa.concat_tables(parts)
 
     return kernel
 
@@ -241,7 +256,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     target = int(spark.conf.get("spark.sql.shuffle.partitions"))
     largest = DEFAULT_BLOCK_ROWS if sparse or exclude_self else DENSE_BLOCK_ROWS
     bq, bc = block_counts(nq, nc, block_rows or largest, candidate_block_rows or largest, target)
-    keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
+    keys = F.col("keys").cast("array<string>") if sparse else F.expr(NO_KEYS)
     vals = F.col("vals").cast("array<double>")
     q_rows = queries.select(block_of("id", bq).alias("ga"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("gb"),
                             F.lit(0).alias("side"), F.col("id").cast("long").alias("id"),
@@ -254,11 +269,11 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
         x_rows = exclude.select(block_of("qid", bq).alias("ga"), block_of("cid", bc).alias("gb"),
                                 F.lit(2).alias("side"), F.col("qid").cast("long").alias("id"),
                                 F.col("cid").cast("long").alias("other"),
-                                F.lit(None).cast("array<string>").alias("keys"),
-                                F.lit(None).cast("array<double>").alias("vals"))
+                                F.expr(NO_KEYS).alias("keys"),
+                                F.expr(NO_VALUES).alias("vals"))
         rows = rows.unionByName(x_rows)
     kernel = _make_kernel(k, exclude_self, sparse, chunk_rows)
-    winners = rows.groupBy("ga", "gb").applyInPandas(kernel, _OUT_SCHEMA)
+    winners = rows.groupBy("ga", "gb").applyInArrow(kernel, _OUT_SCHEMA)
     return top_k_per_key(winners, "qid", [F.col("rounded").desc(), F.col("cid").asc()], k).drop("rounded")
 
 
@@ -278,7 +293,7 @@ def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int,
                          F.ceil(F.col("nc") / block_rows).cast("int").alias("bc"))
     # one row per group: bounded by the number of groups the caller defines (tables * 2^bits for SimHash)
     sizes = F.broadcast(sizes)
-    keys = F.col("keys").cast("array<string>") if sparse else F.lit(None).cast("array<string>")
+    keys = F.col("keys").cast("array<string>") if sparse else F.expr(NO_KEYS)
     vals = F.col("vals").cast("array<double>")
 
     def block(n: str):
@@ -293,4 +308,4 @@ def grouped_top_k(queries: DataFrame, candidates: DataFrame, group: str, k: int,
         F.lit(1).alias("side"), F.col("id").cast("long").alias("id"), F.lit(None).cast("long").alias("other"),
         keys.alias("keys"), vals.alias("vals"))
     kernel = _make_kernel(k, exclude_self, sparse)
-    return q_rows.unionByName(c_rows).groupBy(group, "ga", "gb").applyInPandas(kernel, _OUT_SCHEMA)
+    return q_rows.unionByName(c_rows).groupBy(group, "ga", "gb").applyInArrow(kernel, _OUT_SCHEMA)

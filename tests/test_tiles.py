@@ -36,3 +36,19 @@ def test_scores_beyond_whole_numbers_are_left_to_the_plain_way():
     none = np.zeros((0, 2), dtype=np.int64)
     assert blocked.best_by_tiles(np.array([[1e30]]), np.array([[1.0]]), none, 1) is None
     assert blocked.best_by_tiles(np.array([[np.nan]]), np.array([[1.0]]), none, 1) is None
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_no_null_arrays_are_handed_to_python(spark, monkeypatch, sparse):
+    def count_nulls(*_):
+        def kernel(rows):
+            import pyarrow as pa
+
+            return pa.table({"qid": [rows["keys"].null_count + rows["vals"].null_count], "cid": [0], "score": [0.0], "rounded": [0.0]})
+
+        return kernel
+
+    monkeypatch.setattr(blocked, "_make_kernel", count_nulls)
+    rows = spark.createDataFrame([(i, ["a"], [float(i)]) for i in range(9)], "id long, keys array<string>, vals array<double>")
+    found = blocked.blocked_top_k(rows, rows, 3, exclude=rows.select(rows.id.alias("qid"), rows.id.alias("cid")), sparse=sparse)
+    assert {r.qid for r in found.collect()} == {0}
