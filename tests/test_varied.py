@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelrank.operators import varied
 from reelrank.operators.varied import varied_top_k
 
 
@@ -55,3 +56,20 @@ def test_every_user_gets_ten_and_the_best_item_first(spark, sf_tiny):
         assert r.rank == len(lists[r.user_id]) and (r.similarity is None) == (r.rank == 1)
     assert {u: items[0] for u, items in lists.items()} == best
     assert all(len(set(items)) == len(items) <= 10 for items in lists.values())
+
+
+def test_no_null_arrays_are_handed_to_python(spark, monkeypatch):
+    def count_nulls(*_):
+        def kernel(rows):
+            nulls = int(rows[["factors", "keys", "vals"]].isna().sum().sum())
+            if nulls:
+                raise ValueError(f"{nulls} null arrays")
+            return rows.head(0).assign(user_id=0, item_id=0, score=0.0, similarity=0.0, value=0.0)[["user_id", "item_id", "score", "similarity", "value"]]
+
+        return kernel
+
+    monkeypatch.setattr(varied, "_value_block", count_nulls)
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "user_id long, features array<double>")
+    content = spark.createDataFrame([(1, ["a"], [1.0])], "id long, keys array<string>, vals array<double>")
+    items = vectors.withColumnRenamed("user_id", "item_id")
+    assert varied.varied_top_k(vectors, items, content, vectors.select("user_id", vectors.user_id.alias("item_id")), 3).count() == 0
