@@ -6,8 +6,7 @@ so each (query block, candidate block) group holds about ``block_rows`` queries
 and ``candidate_block_rows`` candidates.  Inside the group, candidates with close
 vectors form tiles, and a query is scored only against tiles that can hold one of
 its best ``k``; excluded pairs are masked, and only the best ``k`` leave the task.
-Sparse vectors are scored against all candidates of the group.  A
-per-query ``row_number`` then merges the block winners.  Memory per task is
+A per-query ``row_number`` then merges the block winners.  Memory per task is
 bounded by the block size, groups are balanced by hashing, and a heavy user's
 exclusions are spread over the candidate blocks.
 
@@ -182,7 +181,12 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             ok = ~(np.isnan(qi) | np.isnan(ci))
             excluded = np.stack([qi[ok], ci[ok]], axis=1).astype(np.int64)
             excluded = excluded[np.argsort(excluded[:, 0], kind="stable")]
-        if not sparse and not exclude_self and (found := best_by_tiles(qm, cm, excluded, k)):
+        if exclude_self:
+            at = np.minimum(np.searchsorted(cids, qids), len(cids) - 1)
+            own = np.flatnonzero(cids[at] == qids)
+            excluded = np.concatenate([excluded, np.stack([own, at[own]], axis=1)])
+            excluded = excluded[np.argsort(excluded[:, 0], kind="stable")]
+        if found := best_by_tiles(qm, cm, excluded, k):
             r, cc, rounded = found
             return pa.table([qids[r], cids[cc], (qm[r] * cm[cc]).sum(axis=1), rounded], schema=_WINNERS)
         parts = []
@@ -191,8 +195,6 @@ def _make_kernel(k: int, exclude_self: bool, sparse: bool, chunk_rows: int = 256
             stop = min(start + chunk_rows, len(qids))
             scores = qm[start:stop] @ cm.T
             valid = np.isfinite(scores)
-            if exclude_self:
-                valid &= qids[start:stop, None] != cids[None, :]
             if len(excluded):
                 lo, hi = np.searchsorted(excluded[:, 0], [start, stop])
                 valid[excluded[lo:hi, 0] - start, excluded[lo:hi, 1]] = False

@@ -1,6 +1,7 @@
 """Best candidates found through tiles against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.operators import blocked
@@ -52,3 +53,17 @@ def test_no_null_arrays_are_handed_to_python(spark, monkeypatch, sparse):
     rows = spark.createDataFrame([(i, ["a"], [float(i)]) for i in range(9)], "id long, keys array<string>, vals array<double>")
     found = blocked.blocked_top_k(rows, rows, 3, exclude=rows.select(rows.id.alias("qid"), rows.id.alias("cid")), sparse=sparse)
     assert {r.qid for r in found.collect()} == {0}
+
+
+def test_similar_items_found_through_tiles_are_those_of_all_pairs():
+    rng = np.random.default_rng(2)
+    sets = [sorted(rng.choice(20, 3, replace=False).tolist()) for _ in range(4000)]
+    side = pa.table({"id": range(4000), "other": pa.nulls(4000, pa.int64()), "keys": [[f"t{t}" for t in s] for s in sets],
+                     "vals": [[3 ** -0.5] * 3] * 4000})
+    rows = pa.concat_tables([side.append_column("side", pa.array([n] * 4000)) for n in (0, 1)])
+    found = blocked._make_kernel(5, True, True)(rows).to_pydict()
+    m = np.zeros((4000, 20))
+    for i, s in enumerate(sets):
+        m[i, s] = 3 ** -0.5
+    expected = plain(m, m, np.stack([np.arange(4000)] * 2, axis=1), 5)
+    assert sorted(zip(found["qid"], found["cid"], found["rounded"])) == expected
