@@ -26,14 +26,39 @@ def search_names(movie_titles: DataFrame, people: DataFrame) -> DataFrame:
     return movies.unionByName(persons).filter(F.size("words") > 0)
 
 
+def word_pairs(names: DataFrame) -> DataFrame:
+    """(search_type, id, word, other) for every two distinct words of a name, ``word`` first in the alphabet, and each word with itself."""
+    each = names.select("search_type", "id", F.array_distinct("words").alias("words")).select("*", F.explode("words").alias("word"))
+    return each.select("search_type", "id", "word", F.explode(F.filter("words", lambda w: w >= F.col("word"))).alias("other"))
+
+
+def _two_rarest(word: str) -> list[F.Column]:
+    """Of a query's words and their ``df``, the two in the fewest names as ``word`` and ``other``, in alphabetical order; a lone word twice."""
+    by_df = F.array_sort(F.collect_list(F.struct("df", word)))[word]
+    pair = F.array_sort(F.slice(by_df, 1, 2))
+    return [F.element_at(pair, 1).alias("word"), F.element_at(pair, -1).alias("other")]
+
+
+def names_to_check(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """(search_type, qwords, id) of the names that hold the two rarest words of a query (search_type, qwords)."""
+    name_words = names.select("search_type", "id", F.explode(F.array_distinct("words")).alias("word"))
+    df = name_words.groupBy("search_type", "word").agg(F.count(F.lit(1)).alias("df"))
+    qw = queries.select("search_type", "qwords", F.explode(F.array_distinct("qwords")).alias("word"))
+    rarest = (qw.join(df, ["search_type", "word"], "left")
+              .groupBy("search_type", "qwords")
+              .agg(F.count_if(F.col("df").isNull()).alias("missing"), *_two_rarest("word"))
+              .filter(F.col("missing") == 0).drop("missing"))
+    return rarest.join(word_pairs(names), ["search_type", "word", "other"]).select("search_type", "qwords", "id")
+
+
 def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20, shown: DataFrame | None = None) -> DataFrame:
     """Up to ``k`` ranked hits per search: every query word must be a word of the name.
 
     Searches are first reduced to distinct (type, word list) queries, so a query
     typed by many users is answered once.  Each distinct query is joined to the
-    names containing its rarest word only (an inverted index), then checked for
-    the remaining words, so a common word never pairs every query with every
-    name.  Match classes: exact (same word list), prefix (name starts with the
+    names containing its two rarest words only (an inverted index of word pairs),
+    then checked for the remaining words: few names share two words, however many
+    hold each of them.  Match classes: exact (same word list), prefix (name starts with the
     query's words), words (all present).  Answers (at most ``k`` per query) are
     then joined back to the searches.
 
@@ -43,15 +68,7 @@ def search_catalog(searches: DataFrame, names: DataFrame, k: int = 20, shown: Da
     q = (searches.filter((F.col("op") == "search") & ~is_blank("query"))
          .select("seq", "search_type", words("query").alias("qwords")))
     distinct = q.select("search_type", "qwords").distinct()
-    name_words = names.select("search_type", "id", F.explode(F.array_distinct("words")).alias("word"))
-    df = name_words.groupBy("search_type", "word").agg(F.count(F.lit(1)).alias("df"))
-    qw = distinct.select("search_type", "qwords", F.explode(F.array_distinct("qwords")).alias("word"))
-    rarest = (qw.join(df, ["search_type", "word"], "left")
-              .groupBy("search_type", "qwords")
-              .agg(F.count_if(F.col("df").isNull()).alias("missing"),
-                   F.min_by("word", F.struct("df", "word")).alias("word"))
-              .filter(F.col("missing") == 0).drop("missing"))
-    cands = rarest.join(name_words, ["search_type", "word"]).select("search_type", "qwords", "id")
+    cands = names_to_check(distinct, names)
     checked = (cands.join(names, ["search_type", "id"])
                .filter(F.size(F.array_except("qwords", "words")) == 0))
     prefix = F.slice("words", 1, F.size("qwords")) == F.col("qwords")

@@ -2,6 +2,7 @@ from collections import Counter
 
 from sqlcheck import assert_same_rows, duck
 
+from reelrank.operators import discovery as operators
 from reelrank.plans import discovery as dv
 from reelrank.plans import tables as tb
 
@@ -83,3 +84,12 @@ def test_weeks_and_days_ignore_the_session_time_zone(spark):
             assert [tuple(r) for r in rows] == [("2024-01-07", "2024-01-01"), ("2024-01-08", "2024-01-08"), ("1969-12-31", "1969-12-29")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_queries_of_common_words_meet_few_names(spark):
+    names = spark.createDataFrame([("movie", 100 * a + b, ["the", f"a{a}", f"b{b}"]) for a in range(30) for b in range(30)],
+                                  "search_type string, id long, words array<string>")
+    queries = spark.createDataFrame([("movie", ["b2", "the", "a1"]), ("movie", ["a3", "a3"]), ("movie", ["a1", "a2"]), ("movie", ["the", "b40"])],
+                                    "search_type string, qwords array<string>")
+    found = operators.names_to_check(queries, names).collect()
+    assert sorted((r.qwords[0], r.id) for r in found) == [("a3", 300 + b) for b in range(30)] + [("b2", 102)]
