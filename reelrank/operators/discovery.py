@@ -137,28 +137,41 @@ def similar_words(asked: DataFrame, known: DataFrame) -> DataFrame:
     return left.join(right, ["search_type", "key"]).filter(near).select("search_type", "qword", "word", "df").distinct()
 
 
+def similar_names_to_check(queries: DataFrame, names: DataFrame) -> DataFrame:
+    """As ``names_to_check``, with words within the allowed edits of the query's."""
+    name_words = names.select("search_type", "id", F.explode(F.array_distinct("words")).alias("word"))
+    known = name_words.groupBy("search_type", "word").agg(F.count(F.lit(1)).alias("df"))
+    asked = queries.select("search_type", "qwords", F.explode(F.array_distinct("qwords")).alias("qword"))
+    ensure_checkpoint_dir(queries.sparkSession)
+    similar = similar_words(asked.select("search_type", "qword").distinct(), known).checkpoint(eager=True)
+    found = similar.groupBy("search_type", "qword").agg(F.sum("df").alias("df"))
+    rarest = (asked.join(found, ["search_type", "qword"], "left").groupBy("search_type", "qwords")
+              .agg(F.count_if(F.col("df").isNull()).alias("missing"), *_two_rarest("qword"))
+              .filter("missing = 0").select("search_type", "qwords", F.col("word").alias("first"), F.col("other").alias("second")))
+    like_first, like_second = (similar.select("search_type", F.col("qword").alias(asked_word), F.col("word").alias(f"like_{asked_word}"))
+                               for asked_word in ("first", "second"))
+    # both words may be like the same word of a name
+    spelled = (rarest.select("search_type", "first", "second").distinct()
+               .join(like_first, ["search_type", "first"]).join(like_second, ["search_type", "second"])
+               .filter("first <> second OR like_first = like_second")
+               .select("search_type", "first", "second", F.least("like_first", "like_second").alias("word"),
+                       F.greatest("like_first", "like_second").alias("other")))
+    holding = spelled.join(word_pairs(names), ["search_type", "word", "other"]).select("search_type", "first", "second", "id").distinct()
+    return rarest.join(holding, ["search_type", "first", "second"]).select("search_type", "qwords", "id")
+
+
 def search_with_typos(searches: DataFrame, names: DataFrame, k: int = 20) -> DataFrame:
     """Up to ``k`` ranked hits per search, also when its words are misspelled: (seq, rank, hit_id, errors).
 
     A name matches when every query word is within its allowed edits of one of the name's words; ``errors`` adds
     up the least edits.  Hits without errors come first, in the order of ``search_catalog``, then others by errors
     and id.  Misspelled words are looked up in an index of the names' distinct words; each distinct query then
-    meets only the names that hold a word like its rarest one.
+    meets only the names that hold words like its two rarest ones.
     """
     q = (searches.filter((F.col("op") == "search") & ~is_blank("query"))
          .select("seq", "search_type", words("query").alias("qwords")))
     distinct = q.select("search_type", "qwords").distinct()
-    name_words = names.select("search_type", "id", F.explode(F.array_distinct("words")).alias("word"))
-    known = name_words.groupBy("search_type", "word").agg(F.count(F.lit(1)).alias("df"))
-    asked = distinct.select("search_type", "qwords", F.explode(F.array_distinct("qwords")).alias("qword"))
-    ensure_checkpoint_dir(searches.sparkSession)
-    similar = similar_words(asked.select("search_type", "qword").distinct(), known).checkpoint(eager=True)
-    found = similar.groupBy("search_type", "qword").agg(F.sum("df").alias("df"))
-    rarest = (asked.join(found, ["search_type", "qword"], "left").groupBy("search_type", "qwords")
-              .agg(F.count_if(F.col("df").isNull()).alias("missing"), F.min_by("qword", F.struct("df", "qword")).alias("qword"))
-              .filter("missing = 0").drop("missing"))
-    cands = (rarest.join(similar.drop("df"), ["search_type", "qword"]).join(name_words, ["search_type", "word"])
-             .select("search_type", "qwords", "id").distinct())
+    cands = similar_names_to_check(distinct, names)
 
     def least(word: F.Column) -> F.Column:
         edits = F.transform("words", lambda w: F.levenshtein(word, w, 2))

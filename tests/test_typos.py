@@ -63,3 +63,14 @@ def test_logged_searches(spark, sf_tiny):
     got = discovery.search_with_typos(spark, sf_tiny)
     assert got.columns == ["seq", "rank", "hit_id", "errors"]
     assert sorted(map(tuple, got.collect())) == expected([tuple(r) for r in log if r.w], [tuple(r) for r in names])
+
+
+def test_misspelled_common_words_meet_few_names(spark):
+    names = spark.createDataFrame([("movie", 100 * a + b, [f"first{a:02}", f"second{b:02}"]) for a in range(30) for b in range(30)],
+                                  "search_type string, id long, words array<string>")
+    queries = spark.createDataFrame([("movie", ["first07x", "second11"]), ("movie", ["second30", "first30"])], "search_type string, qwords array<string>")
+    found = dv.similar_names_to_check(queries, names)
+    near = sum(distance("first07x", f"first{a:02}") <= 2 for a in range(30)) * sum(distance("second11", f"second{b:02}") <= 2 for b in range(30))
+    assert found.filter("qwords[0] = 'first07x'").count() == near
+    exact = dv.search_with_typos(spark.createDataFrame([(1, "movie", "search", "second11 first07")], "seq long, search_type string, op string, query string"), names)
+    assert exact.orderBy("rank").first()[2:] == (711, 0)
