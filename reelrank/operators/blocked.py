@@ -75,21 +75,22 @@ def _tiles(vectors: np.ndarray, rows: int) -> list[np.ndarray]:
     return tiles
 
 
-def best_by_tiles(q: np.ndarray, c: np.ndarray, excluded: np.ndarray, k: int, tile_rows: int = TILE_ROWS,
+def best_by_tiles(q: np.ndarray, c: np.ndarray, excluded: np.ndarray, k: int, tile_rows: int | None = None,
                   chunk_rows: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Row, column and rounded score of each query's ``k`` best candidates, ties to the first columns.
 
     The box around a tile bounds the scores of its candidates.  Each query starts with its most promising tile;
     a tile whose bound lies below the ``k``-th best score so far is left out.  Queries of close directions need the same
-    tiles, so they are scored together, at most ``chunk_rows`` at a time.  ``excluded`` are (row, column)
-    pairs.  Returns None when scores are not finite or too large to be ranked as whole numbers.
+    tiles, so they are scored together, at most ``chunk_rows`` at a time.  Every query is held against every tile's
+    bound, so tiles grow with the square root of the candidates unless ``tile_rows`` is given.  ``excluded`` are
+    (row, column) pairs.  Returns None when scores are not finite or too large to be ranked as whole numbers.
     """
     n = len(c)
     largest = np.linalg.norm(q, axis=1).max() * np.linalg.norm(c, axis=1).max()
     if not largest * _SCALE * n < 2.0**61:
         return None
     none, slack = -(1 << 62), 1.5 / _SCALE + 1e-9 * largest
-    tiles = _tiles(c, tile_rows)
+    tiles = _tiles(c, tile_rows or max(TILE_ROWS, math.isqrt(n)))
     low, high = np.stack([c[t].min(axis=0) for t in tiles]), np.stack([c[t].max(axis=0) for t in tiles])
     tile, place = np.empty(n, dtype=np.int64), np.empty(n, dtype=np.int64)
     for i, t in enumerate(tiles):

@@ -33,6 +33,15 @@ def test_tiles_leave_most_candidates_out(monkeypatch):
     assert sum(scored) < q.shape[0] * c.shape[0] / 5
 
 
+def test_bounds_grow_slower_than_the_candidates(monkeypatch):
+    rng, counts, tiles_of = np.random.default_rng(3), [], blocked._tiles
+    monkeypatch.setattr(blocked, "_tiles", lambda *args: counts.append(len(tiles_of(*args))) or tiles_of(*args))
+    for n in (40_000, 160_000):
+        blocked.best_by_tiles(rng.normal(size=(9, 4)), rng.normal(size=(n, 4)), np.zeros((0, 2), dtype=np.int64), 10)
+    small, _, large, _ = counts
+    assert large <= 2 * small
+
+
 def test_scores_beyond_whole_numbers_are_left_to_the_plain_way():
     none = np.zeros((0, 2), dtype=np.int64)
     assert blocked.best_by_tiles(np.array([[1e30]]), np.array([[1.0]]), none, 1) is None
