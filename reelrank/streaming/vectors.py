Vector stream: store a user's first ratings together

Symptom: stream_new_user_vectors spent most of its CPU in Python, 2072 seconds per GB of input out of 2482 in all.
Evidence: the batch with the starting ratings took 64 of about 112 task seconds; each rating cost two calls to the state store, which runs in another process.
Fix: the ratings of a user's first batch are written as one value and looked up there until a later change replaces them; later changes keep an entry per item. The largest such value has one entry per item that the model knows.
Effect: at 1 GB of input CPU 2468 -> 2080 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 9784 -> 6471 s, shuffle 5.32 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.59 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2195 -> 2081 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -31,18 +31,24 @@ ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class FoldInProcessor(StatefulProcessor):
-    """Per user: V'V and V'r over the ratings that count, updated change by change."""
+    """Per user: V'V and V'r over the ratings that count, updated change by change.
+
+    Each access to the state store is a call to another process.  So the ratings of a user's first batch, which holds
+    the starting ratings, are stored together, once.  Later changes have an entry per item and replace those in ``first``.
+    """
 
     def __init__(self, rank: int, reg: float):
         self.rank, self.reg = rank, reg
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "items array<long>, seqs array<long>, ratings array<double>")
         self.counting = handle.getMapState("counting", "item_id long", "seq long, rating double")
         self.sums = handle.getValueState("sums", "vv array<double>, rv array<double>, n long")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        k = self.rank
-        if self.sums.exists():
+        k, first = self.rank, None
+        known = self.sums.exists()
+        if known:
             vv, rv, n = self.sums.get()
             vv, rv = np.array(vv).reshape(k, k), np.array(rv)
         else:
@@ -52,7 +58,15 @@ class FoldInProcessor(StatefulProcessor):
             if row.item_id not in latest or latest[row.item_id].seq < row.seq:
                 latest[row.item_id] = row
         for item, row in latest.items():
-            seq, old = self.counting.getValue((item,)) if self.counting.containsKey((item,)) else (None, None)
+            if not known:
+                seq, old = None, None
+            elif self.counting.containsKey((item,)):
+                seq, old = self.counting.getValue((item,))
+            else:
+                if first is None:
+                    items, seqs, ratings = self.first.get() or ([], [], [])
+                    first = dict(zip(items, zip(seqs, ratings)))
+                seq, old = first.get(item, (None, None))
             if seq is not None and seq >= row.seq:
                 continue  # late, or delivered again
             v = np.array(row.features)
@@ -60,7 +74,10 @@ class FoldInProcessor(StatefulProcessor):
                 vv, rv, n = vv - np.outer(v, v), rv - old * v, n - 1
             if row.rating is not None:
                 vv, rv, n = vv + np.outer(v, v), rv + row.rating * v, n + 1
-            self.counting.updateValue((item,), (row.seq, row.rating))
+            if known:
+                self.counting.updateValue((item,), (row.seq, row.rating))
+        if not known:
+            self.first.update((list(latest), [row.seq for row in latest.values()], [row.rating for row in latest.values()]))
         if not n:  # no trace of rounding stays behind
             vv, rv = np.zeros((k, k)), np.zeros(k)
         self.sums.update((vv.ravel().tolist(), rv.tolist(), n))
